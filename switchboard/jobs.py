@@ -90,6 +90,24 @@ def _t(spark, base) -> Tables:
     return Tables(spark, base)
 
 
+def _stored(spark: SparkSession, root: str):
+    """A ``store(df, name)`` that writes ``df`` under ``root`` and reads it back.
+
+    Jobs that read a table several times store it once, which also cuts the
+    lineage a lost executor would otherwise replay.
+    """
+    def store(df: DataFrame, name: str) -> DataFrame:
+        path = f"{root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return store
+
+
+def _stored_cleans(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
+    store = _stored(spark, work_path(spark, "clean"))
+    return {name: store(df, name) for name, df in t.clean_by_table_name.items()}
+
+
 def _union(frames):
     return reduce(DataFrame.unionByName, frames)
 
@@ -418,7 +436,8 @@ def clean_interactions_resumable(spark: SparkSession, base: str) -> DataFrame:
 
 def export_clean_csv(spark: SparkSession, base: str) -> DataFrame:
     """Export the four clean tables as quoted CSV and verify the round trip."""
-    return publish.export_clean_csv(_t(spark, base).clean_by_table_name, work_path(spark, "export"))
+    cleans = _stored_cleans(spark, _t(spark, base))
+    return publish.export_clean_csv(cleans, work_path(spark, "export"))
 
 
 def publish_final_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -760,5 +779,7 @@ def inject_orphan_keys(spark, base, seed: int = SEED, p: float = 0.20):
 
 def fault_roundtrip(spark, base, seed: int = SEED):
     """Dirty the clean tables, clean them again, and report the checks."""
-    t = _t(spark, base)
-    return validation.fault_roundtrip(t.ci, t.cs, t.cp, t.cw, seed)
+    c = _stored_cleans(spark, _t(spark, base))
+    return validation.fault_roundtrip(c["interaction_clean"], c["survey_clean"], c["performance_clean"],
+                                      c["schedule_adherence_clean"], seed,
+                                      store=_stored(spark, work_path(spark, "roundtrip")))

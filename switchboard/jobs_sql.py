@@ -1,3 +1,501 @@
-"""DuckDB SQL stating what the jobs return, over views named after the raw tables."""
+"""DuckDB SQL stating what the jobs return, over views named after the raw tables.
+
+Each constant is one query's result written independently of the Spark code,
+used by the tests as a second opinion.  The clean tables appear as common
+table expressions that later queries build on.  Fills use the same keyed
+draw as the library (first 32 bits of an MD5 over seed, column and row key),
+so filled values agree exactly.
+"""
+
+from __future__ import annotations
+
+SEED = "42"
+MANAGER = "Unassigned Manager"
+SURVEY_MANAGER = "Unlisted Manager"
+
+
+def _u(name: str, *keys: str) -> str:
+    parts = ", ".join([f"'{SEED}'", f"'{name}'"] + [f"coalesce(CAST({k} AS VARCHAR), '\\N')" for k in keys])
+    return f"(('0x' || substr(md5(concat_ws('|', {parts})), 1, 8))::BIGINT / 4294967296.0)"
+
+
+def _rhu(x: str, places: int = 2) -> str:
+    s = 10 ** places
+    return f"(floor(CAST({x} AS DOUBLE) * {s} + 0.5) / {s})"
+
+
+def _dates(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({c}, '\\d{{1,2}}-\\d{{2}}-\\d{{4}}') THEN CAST(try_strptime({c}, '%d-%m-%Y') AS DATE) "
+            f"WHEN regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) "
+            f"WHEN regexp_full_match({c}, '[A-Za-z]{{3}} \\d{{2}} \\d{{4}}') THEN CAST(try_strptime({c}, '%b %d %Y') AS DATE) END")
+
+
+def _months(c: str) -> str:
+    return (f"strftime(CASE WHEN regexp_full_match({c}, '\\d{{2}}-\\d{{4}}') THEN try_strptime({c}, '%m-%Y') "
+            f"WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}') THEN try_strptime({c}, '%Y-%m') "
+            f"WHEN regexp_full_match({c}, '[A-Za-z]{{3}} \\d{{4}}') THEN try_strptime({c}, '%b %Y') END, '%Y-%m')")
+
+
+def _fu(x: str) -> str:
+    return f"(upper(substr({x}, 1, 1)) || lower(substr({x}, 2)))"
+
+
+def _sentence(c: str) -> str:
+    return f"nullif({_fu(f'trim({c})')}, '')"
+
+
+def _title(c: str) -> str:
+    return (f"CASE WHEN {c} IS NOT NULL THEN array_to_string(list_transform("
+            f"regexp_extract_all(trim({c}), '(\\p{{L}}+|\\P{{L}}+)'), lambda x: upper(substr(x, 1, 1)) || lower(substr(x, 2))), '') END")
+
+
+def _blank(c: str) -> str:
+    return f"nullif(trim({c}), '')"
+
+
+def _merge(first: str, last: str, fb: tuple[str, str, str]) -> str:
+    f, l = _blank(first), _blank(last)
+    return (f"CASE WHEN {f} IS NULL AND {l} IS NULL THEN '{fb[2]}' "
+            f"WHEN {f} IS NULL THEN '{fb[0]} ' || {_fu(l)} "
+            f"WHEN {l} IS NULL THEN {_fu(f)} || ' {fb[1]}' "
+            f"ELSE {_fu(f)} || ' ' || {_fu(l)} END")
+
+
+def _map(c: str, mapping: list[tuple[str, list[str]]], other: str) -> str:
+    k = f"lower(trim({c}))"
+    whens = " ".join(f"WHEN {k} IN ({', '.join(repr(w) for w in ws)}) THEN '{lab}'" for lab, ws in mapping)
+    return f"CASE {whens} ELSE '{other}' END"
+
+
+IXN_COUNTRY = [("U.S.", ["usa", "united states", "u.s.", "us"]), ("Canada", ["canada", "can"])]
+SVY_COUNTRY = [("United States", ["usa", "united states", "u.s.", "us", "u.s.a"]), ("Canada", ["canada", "can", "ca"])]
+CHANNEL = [("Chat", ["chat"]), ("Call", ["call"])]
+DISPOSITION = [("Abandoned", ["abandoned"]), ("Resolved", ["resolved"]), ("Escalated", ["escalated"]),
+               ("Appreciation", ["follow-up required"]), ("Follow-Up", ["follow-up", "follow up"]),
+               ("Transferred", ["transferred"]), ("Voicemail", ["voice mail", "voicemail"])]
+CALLBACK = [("Yes", ["yes", "1", "y", "true"]), ("No", ["no", "0", "n", "false"])]
+DSAT = [("Yes", ["yes"])]
+SHIFT = [("Morning", ["morning"]), ("Afternoon", ["afternoon"]), ("Night", ["night"])]
+
+
+def _band(team: str) -> str:
+    t = f"upper(trim({team}))"
+    return (f"coalesce(CASE WHEN contains({t}, 'ALPHA') THEN 0 WHEN contains({t}, 'BETA') THEN 1 "
+            f"WHEN contains({t}, 'GAMMA') THEN 2 WHEN contains({t}, 'DELTA') THEN 3 ELSE 4 END, 4)")
+
+
+def _band_value(u: str, band: str, bands) -> str:
+    whens = " ".join(f"WHEN {band} = {i} THEN {_rhu(f'{float(lo)} + {u} * {float(hi - lo)}')}"
+                     for i, (lo, hi) in enumerate(bands))
+    return f"CASE {whens} END"
+
+
+def _dec(x: str, p: int = 10, s: int = 2) -> str:
+    return f"TRY_CAST({x} AS DECIMAL({p},{s}))"
+
+
+IXN_TIE = ["agent_id", "agent_first_name", "agent_last_name", "agent_location", "person_id",
+           "employee_first_name", "employee_last_name", "country", "channel", "interaction_date",
+           "interaction_time", "handle_time_seconds", "hold_time_seconds", "wrap_time_seconds",
+           "call_disposition", "callback_flag", "manager_name", "team_name", "shift", "domain"]
+
+
+def _asc(cols) -> str:
+    return ", ".join(f"{c} ASC NULLS LAST" for c in cols)
+
+
+def _interaction_select(src: str, fill: bool = True) -> str:
+    iid = "trim(interaction_id)"
+    date = _dates("interaction_date")
+    if fill:
+        date = f"coalesce({date}, DATE '2024-01-01' + CAST(floor({_u('interaction_date', iid)} * 820) AS INTEGER))"
+    dur = ", ".join(f"{_dec(f'CASE WHEN {c} < 0 THEN NULL ELSE {c} END')} AS {c}"
+                    for c in ("handle_time_seconds", "hold_time_seconds", "wrap_time_seconds"))
+    return f"""SELECT {iid} AS interaction_id, trim(agent_id) AS agent_id,
+  {_merge('agent_first_name', 'agent_last_name', ('Alex', 'Smith', 'James Carter'))} AS agent_name,
+  trim(agent_location) AS agent_location, TRY_CAST(round(person_id) AS BIGINT) AS person_id,
+  {_merge('employee_first_name', 'employee_last_name', ('Sam', 'Brown', 'Maria Johnson'))} AS employee_name,
+  {_map('country', IXN_COUNTRY, 'Other')} AS country, {_map('channel', CHANNEL, 'Portal')} AS channel,
+  {date} AS interaction_date, trim(interaction_time) AS interaction_time, {dur},
+  {_map('call_disposition', DISPOSITION, 'Follow-Up')} AS call_disposition,
+  {_map('callback_flag', CALLBACK, 'Yes')} AS callback_flag,
+  coalesce({_blank('manager_name')}, '{MANAGER}') AS manager_name,
+  coalesce({_blank('team_name')}, 'Team Eta') AS team_name,
+  {_map('shift', SHIFT, 'Evening')} AS shift,
+  coalesce(nullif(lower(trim(domain)), ''), 'IT Concern') AS domain
+FROM {src}"""
+
+
+_IXN_RANKED = f"""(SELECT * REPLACE (CASE WHEN rn > 1 THEN interaction_id || '_' || CAST(rn AS VARCHAR) ELSE interaction_id END AS interaction_id)
+  FROM (SELECT *, row_number() OVER (PARTITION BY interaction_id ORDER BY handle_time_seconds DESC NULLS LAST, {_asc(IXN_TIE)}) AS rn
+        FROM interaction WHERE agent_id IS NOT NULL AND person_id IS NOT NULL AND interaction_date IS NOT NULL))"""
+
+_IXN_FIRST = f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY interaction_id ORDER BY handle_time_seconds DESC NULLS LAST, {_asc(IXN_TIE)}) AS rn
+        FROM interaction WHERE agent_id IS NOT NULL AND person_id IS NOT NULL AND interaction_date IS NOT NULL) WHERE rn = 1)"""
+
+CLEAN_INTERACTIONS_SQL = _interaction_select(_IXN_RANKED)
+INTERACTION_KEEP_FIRST_SQL = _interaction_select(_IXN_FIRST)
+
+AGENT_DONOR_SQL = """SELECT agent_id, interaction_id AS donor_interaction_id, trim(agent_name) AS agent_name,
+  trim(manager_name) AS manager_name, trim(team_name) AS team_name
+FROM (SELECT *, row_number() OVER (PARTITION BY agent_id ORDER BY interaction_id) AS rn
+      FROM ci WHERE agent_id IS NOT NULL) WHERE rn = 1"""
+
+PERF_BANDS = {
+    "schedule_adherence_pct": [(85, 97), (78, 92), (68, 84), (82, 95), (75, 90)],
+    "resource_utilization_pct": [(80, 93), (72, 88), (62, 80), (78, 92), (70, 85)],
+    "comms_audit_score": [(80, 98), (68, 85), (55, 75), (72, 90), (60, 80)],
+    "nice_evaluation_score": [(78, 96), (65, 84), (52, 74), (70, 90), (60, 80)],
+    "kc_quiz_score": [(75, 95), (62, 82), (48, 70), (68, 88), (55, 75)],
+}
+AHT_BANDS = [(300, 700), (500, 1000), (800, 1800), (400, 900), (500, 1100)]
+
+
+def _perf_score(c: str) -> str:
+    u = _u(c, "p.employee_id", "p.month")
+    return (f"CAST(CASE WHEN p.{c} IS NULL OR p.{c} < 0 THEN {_band_value(u, _band('p.team_name'), PERF_BANDS[c])} "
+            f"WHEN p.{c} > 100 THEN 100 ELSE CAST({_dec('p.' + c)} AS DOUBLE) END AS DECIMAL(10,2)) AS {c}")
+
+
+def _perf_one_band(c: str, lo: float, hi: float) -> str:
+    u = _u(c, "p.employee_id", "p.month")
+    return (f"CAST(CASE WHEN p.{c} IS NULL OR p.{c} < 0 THEN {_rhu(f'{float(lo)} + {u} * {float(hi - lo)}')} "
+            f"ELSE CAST({_dec('p.' + c)} AS DOUBLE) END AS DECIMAL(10,2)) AS {c}")
+
+
+_AHT = (f"CAST(CASE WHEN p.aht_seconds IS NULL OR p.aht_seconds < 0 OR p.aht_seconds = 9999 THEN "
+        f"{_band_value(_u('aht_seconds', 'p.employee_id', 'p.month'), _band('p.team_name'), AHT_BANDS)} "
+        f"ELSE CAST({_dec('p.aht_seconds')} AS DOUBLE) END AS DECIMAL(10,2)) AS aht_seconds")
+
+CLEAN_PERFORMANCE_SQL = f"""SELECT trim(p.employee_id) AS employee_id,
+  coalesce({_blank('p.agent_name')}, d.agent_name, 'Alex Smith') AS agent_name,
+  coalesce({_sentence('p.manager_name')}, d.manager_name, '{MANAGER}') AS manager_name,
+  coalesce({_sentence('p.team_name')}, d.team_name, 'Team Eta') AS team_name,
+  p.__month AS month,
+  {', '.join(_perf_score(c) for c in PERF_BANDS)},
+  {_AHT},
+  TRY_CAST(round(p.total_callbacks) AS BIGINT) AS total_callbacks,
+  {_perf_one_band('callback_rate_pct', 2, 12)},
+  {_perf_one_band('average_hold_time_seconds', 60, 300)}
+FROM (SELECT *, {_months('month')} AS __month FROM performance
+      WHERE employee_id IS NOT NULL AND agent_name IS NOT NULL) p
+LEFT JOIN donors d ON trim(p.employee_id) = d.agent_id
+WHERE p.__month IS NOT NULL"""
+
+SVY_TIE = ["interaction_id", "employee_id", "employee_name", "agent_id", "agent_name", "channel", "survey_date",
+           "csat_score", "dsat_flag", "verbatim_comment", "country", "manager_name"]
+
+
+def _survey_select(donor_join: str) -> str:
+    sid = "trim(s.survey_id)"
+    date = f"coalesce({_dates('s.survey_date')}, DATE '2024-01-01' + CAST(floor({_u('survey_date', sid)} * 851) AS INTEGER))"
+    return f"""SELECT {sid} AS survey_id, trim(s.interaction_id) AS interaction_id,
+  TRY_CAST(round(s.employee_id) AS BIGINT) AS employee_id,
+  coalesce({_sentence('s.employee_name')}, 'Maria Johnson') AS employee_name, trim(s.agent_id) AS agent_id,
+  coalesce({_sentence('s.agent_name')}, d.agent_name, 'Alex Smith') AS agent_name,
+  {_map('s.channel', CHANNEL, 'Portal')} AS channel, {date} AS survey_date,
+  {_dec('s.csat_score', 5, 2)} AS csat_score, {_map('s.dsat_flag', DSAT, 'No')} AS dsat_flag,
+  trim(s.verbatim_comment) AS verbatim_comment, {_map('s.country', SVY_COUNTRY, 'Other')} AS country,
+  coalesce({_sentence('s.manager_name')}, d.manager_name, '{SURVEY_MANAGER}') AS manager_name
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY survey_id ORDER BY {_asc(SVY_TIE)}) AS rn
+        FROM survey_report WHERE employee_id IS NOT NULL AND agent_id IS NOT NULL AND csat_score IS NOT NULL
+          AND csat_score <> 0) WHERE rn = 1) s
+{donor_join}"""
+
+
+CLEAN_SURVEYS_SQL = _survey_select("LEFT JOIN donors d ON trim(s.agent_id) = d.agent_id")
+SURVEY_SCALAR_FILL_SQL = _survey_select(
+    "CROSS JOIN (SELECT trim(agent_name) AS agent_name, trim(manager_name) AS manager_name FROM ci "
+    "ORDER BY interaction_id LIMIT 1) d")
+
+SCHED_BANDS = {
+    "actual_hours": [(7.5, 9), (7, 8.5), (6.5, 8), (7.2, 8.8), (7, 8.5)],
+    "adherence_pct": [(85, 97), (78, 92), (68, 84), (82, 95), (75, 90)],
+    "shrinkage_pct": [(8, 15), (12, 20), (18, 28), (10, 18), (12, 22)],
+}
+SCHED_TIE = ["date", "team_name", "manager_name", "scheduled_hours", "actual_hours", "adherence_pct",
+             "shrinkage_pct", "agents_scheduled", "agents_present"]
+
+
+def _sk(name: str) -> str:
+    return _u(name, "date", "lower(team_name)")
+
+
+def _bad(c: str) -> str:
+    return f"({c} IS NULL OR {c} < 0)"
+
+
+_PRESENT = (f"CASE WHEN {_bad('agents_present')} THEN CASE WHEN {_band('team_name')} = 0 THEN 5 + floor({_sk('agents_present')} * 4) "
+            f"WHEN {_band('team_name')} = 2 THEN 4 + floor({_sk('agents_present')} * 4) "
+            f"ELSE 4 + floor({_sk('agents_present')} * 5) END ELSE TRY_CAST(round(agents_present) AS BIGINT) END")
+
+CLEAN_SCHEDULE_SQL = f"""SELECT
+  coalesce({_dates('date')}, DATE '2024-01-01' + CAST(floor({_sk('date')} * 851) AS INTEGER)) AS date,
+  coalesce({_sentence('team_name')}, 'Team Eta') AS team_name,
+  coalesce({_sentence('manager_name')}, '{SURVEY_MANAGER}') AS manager_name,
+  CAST(CASE WHEN {_bad('scheduled_hours')} THEN 8.0 + floor({_sk('scheduled_hours')} * 3) * 0.5
+       ELSE CAST({_dec('scheduled_hours')} AS DOUBLE) END AS DECIMAL(10,2)) AS scheduled_hours,
+  CAST(CASE WHEN {_bad('actual_hours')} THEN {_band_value(_sk('actual_hours'), _band('team_name'), SCHED_BANDS['actual_hours'])}
+       ELSE CAST({_dec('actual_hours')} AS DOUBLE) END AS DECIMAL(10,2)) AS actual_hours,
+  CAST(CASE WHEN {_bad('adherence_pct')} THEN {_band_value(_sk('adherence_pct'), _band('team_name'), SCHED_BANDS['adherence_pct'])}
+       ELSE CAST({_dec('CASE WHEN adherence_pct > 100 THEN 100 ELSE adherence_pct END', 5, 2)} AS DOUBLE) END AS DECIMAL(5,2)) AS adherence_pct,
+  CAST(CASE WHEN {_bad('shrinkage_pct')} THEN {_band_value(_sk('shrinkage_pct'), _band('team_name'), SCHED_BANDS['shrinkage_pct'])}
+       ELSE CAST({_dec('shrinkage_pct', 5, 2)} AS DOUBLE) END AS DECIMAL(5,2)) AS shrinkage_pct,
+  CAST(CASE WHEN {_bad('agents_scheduled')} THEN 6 + floor({_sk('agents_scheduled')} * 5)
+       ELSE TRY_CAST(round(agents_scheduled) AS BIGINT) END AS BIGINT) AS agents_scheduled,
+  CAST({_PRESENT} AS BIGINT) AS agents_present
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, lower(team_name) ORDER BY {_asc(SCHED_TIE)}) AS rn
+      FROM schedule_adherence) WHERE rn = 1)"""
+
+BASE_CTES = {
+    "ci": CLEAN_INTERACTIONS_SQL,
+    "donors": AGENT_DONOR_SQL,
+    "cs": CLEAN_SURVEYS_SQL,
+    "cp": CLEAN_PERFORMANCE_SQL,
+    "cw": CLEAN_SCHEDULE_SQL,
+}
+DEPENDS = {"ci": [], "donors": ["ci"], "cs": ["ci", "donors"], "cp": ["ci", "donors"], "cw": []}
+
+
+def with_clean(body: str, *need: str, extra: dict[str, str] | None = None) -> str:
+    """``body`` preceded by the clean-table CTEs it names (and their inputs)."""
+    order, seen = [], set()
+
+    def add(n):
+        if n in seen:
+            return
+        for d in DEPENDS.get(n, []):
+            add(d)
+        seen.add(n)
+        order.append(n)
+    for n in need:
+        add(n)
+    ctes = [f"{n} AS ({BASE_CTES[n]})" for n in order]
+    ctes += [f"{k} AS ({v})" for k, v in (extra or {}).items()]
+    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
+
+
+def _mean(c: str, scale: int = 2) -> str:
+    return f"(CAST(sum(CAST({c} AS DECIMAL(28,{scale}))) AS DOUBLE) / nullif(count({c}), 0))"
+
+
+def _rate(num: str, den: str) -> str:
+    return f"(CAST({num} AS DOUBLE) / nullif({den}, 0) * 100)"
+
+
+def _cnt_if(pred: str) -> str:
+    return f"CAST(count_if({pred}) AS BIGINT)"
+
+
+IXN_COLS = ("interaction_id, agent_id, agent_name, agent_location, person_id, employee_name, country, channel, "
+            "interaction_date, interaction_time, handle_time_seconds, hold_time_seconds, wrap_time_seconds, "
+            "call_disposition, callback_flag, manager_name, team_name, shift, domain")
 
 ORACLE_SQL: dict[str, str] = {}
+
+
+def _reg(name: str, sql: str) -> None:
+    ORACLE_SQL[name] = sql
+
+
+_reg("clean_interactions", with_clean(f"SELECT {IXN_COLS} FROM ci", "ci"))
+_reg("stream_clean_interactions", ORACLE_SQL["clean_interactions"])
+_reg("clean_interactions_resumable", ORACLE_SQL["clean_interactions"])
+_reg("interaction_keep_first", INTERACTION_KEEP_FIRST_SQL)
+_reg("clean_surveys", with_clean("SELECT * FROM cs", "cs"))
+_reg("stream_clean_surveys", ORACLE_SQL["clean_surveys"])
+_reg("survey_scalar_fill", with_clean(SURVEY_SCALAR_FILL_SQL, "ci"))
+_reg("clean_performance", with_clean("SELECT * FROM cp", "cp"))
+_reg("clean_schedule", with_clean("SELECT * FROM cw", "cw"))
+_reg("agent_donor_lookup", with_clean("SELECT * FROM donors", "donors"))
+
+# ---- KPIs
+_IXN_HEAD = f"""SELECT CAST(count(*) AS BIGINT) AS total_interactions, {_mean('handle_time_seconds')} AS avg_aht,
+  {_mean('hold_time_seconds')} AS avg_hold, {_mean('wrap_time_seconds')} AS avg_wrap,
+  {_rhu(_rate("count_if(call_disposition = 'Abandoned')", 'count(*)'))} AS abandonment_rate,
+  {_rhu(_rate("count_if(call_disposition = 'Escalated')", 'count(*)'))} AS escalation_rate,
+  {_rhu(_rate("count_if(call_disposition = 'Resolved')", 'count(*)'))} AS resolution_rate,
+  {_rhu(_rate("count_if(call_disposition = 'Transferred')", 'count(*)'))} AS transfer_rate,
+  {_rhu(_rate("count_if(callback_flag = 'Yes')", 'count(*)'))} AS callback_rate
+FROM ci"""
+_reg("interaction_kpis", with_clean(
+    f"SELECT total_interactions, avg_aht, avg_hold, avg_wrap, {_rhu('avg_aht / 60', 1)} AS avg_aht_min, "
+    f"{_rhu('avg_hold / 60', 1)} AS avg_hold_min, {_rhu('avg_wrap / 60', 1)} AS avg_wrap_min FROM ih", "ci",
+    extra={"ih": _IXN_HEAD}))
+_reg("disposition_rates", with_clean(
+    "SELECT abandonment_rate, escalation_rate, resolution_rate, transfer_rate FROM ih", "ci", extra={"ih": _IXN_HEAD}))
+_reg("callback_rate", with_clean("SELECT callback_rate FROM ih", "ci", extra={"ih": _IXN_HEAD}))
+_reg("channel_split", with_clean(
+    f"SELECT channel, CAST(count(*) AS BIGINT) AS interactions, "
+    f"{_rhu(_rate('count(*)', '(SELECT count(*) FROM ci)'))} AS share_pct FROM ci GROUP BY channel", "ci"))
+_MONTHLY_IXN = f"""SELECT strftime(interaction_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS total_interactions,
+  {_mean('handle_time_seconds')} AS avg_aht, {_mean('hold_time_seconds')} AS avg_hold, {_mean('wrap_time_seconds')} AS avg_wrap
+FROM ci GROUP BY 1"""
+_MOM = f"{_rhu('(CAST(total_interactions AS DOUBLE) / nullif(lag(total_interactions) OVER (ORDER BY month), 0) - 1) * 100')}"
+_reg("monthly_interactions", with_clean(f"SELECT *, {_MOM} AS mom_growth FROM mi", "ci", extra={"mi": _MONTHLY_IXN}))
+_reg("stream_monthly_interactions", ORACLE_SQL["monthly_interactions"])
+
+_SVY_HEAD = f"""SELECT CAST(count(*) AS BIGINT) AS total_surveys, {_rhu(_mean('csat_score'))} AS avg_csat,
+  {_rhu(_rate('count_if(csat_score >= 4)', 'count(*)'))} AS csat_pct,
+  {_rhu(_rate("count_if(dsat_flag = 'Yes')", 'count(*)'))} AS dsat_rate, {_mean('csat_score')} AS avg_csat_raw FROM cs"""
+_reg("survey_kpis", with_clean("SELECT total_surveys, avg_csat, csat_pct, dsat_rate FROM sh", "cs", extra={"sh": _SVY_HEAD}))
+for _by in ("channel", "country"):
+    _reg(f"csat_by_{_by}", with_clean(
+        f"SELECT {_by}, {_rhu(_mean('csat_score'))} AS avg_csat, CAST(count(csat_score) AS BIGINT) AS total_surveys "
+        f"FROM cs GROUP BY {_by}", "cs"))
+_DSAT = (f"{_rhu(_mean('csat_score'))} AS avg_csat, CAST(count(*) AS BIGINT) AS total_surveys, "
+         f"{_cnt_if(chr(39).join(['dsat_flag = ', 'Yes', '']))} AS dsat_count, "
+         f"{_rhu(_rate(chr(39).join(['count_if(dsat_flag = ', 'Yes', ')']), 'count(*)'))} AS dsat_rate_pct")
+_reg("csat_by_manager", with_clean(
+    f"SELECT min(manager_name) AS manager_name, {_DSAT} FROM cs GROUP BY lower(manager_name)", "cs"))
+_reg("monthly_csat", with_clean(
+    f"SELECT strftime(survey_date, '%Y-%m') AS month, {_mean('csat_score')} AS avg_csat, CAST(count(*) AS BIGINT) AS total_surveys, "
+    f"{_cnt_if(chr(39).join(['dsat_flag = ', 'Yes', '']))} AS dsat_count, "
+    f"{_rhu(_rate(chr(39).join(['count_if(dsat_flag = ', 'Yes', ')']), 'count(*)'))} AS dsat_rate FROM cs GROUP BY 1", "cs"))
+
+PERF = [("avg_adherence", "schedule_adherence_pct"), ("avg_util", "resource_utilization_pct"),
+        ("avg_nice", "nice_evaluation_score"), ("avg_kc", "kc_quiz_score"), ("avg_comms", "comms_audit_score"),
+        ("avg_aht", "aht_seconds"), ("avg_callback", "callback_rate_pct")]
+
+
+def _perf(names) -> str:
+    d = dict(PERF)
+    return ", ".join(f"{_rhu(_mean(d[n]))} AS {n}" for n in names)
+
+
+_ALL7 = [n for n, _ in PERF]
+_reg("performance_kpis", with_clean(
+    f"SELECT {_perf(_ALL7)}, {_rhu(_mean('aht_seconds') + ' / 60', 1)} AS avg_aht_min FROM cp", "cp"))
+_reg("agent_performance", with_clean(
+    f"SELECT employee_id, agent_name, team_name, manager_name, {_perf(_ALL7)}, "
+    f"CAST(coalesce(sum(total_callbacks), 0) AS BIGINT) AS total_callbacks "
+    f"FROM (SELECT * REPLACE ({_title('team_name')} AS team_name) FROM cp) GROUP BY ALL", "cp"))
+_TEAM6 = _ALL7[:6]
+_TEAM_PERF = (f"SELECT team_name, {_perf(_TEAM6)} FROM (SELECT * REPLACE ({_title('team_name')} AS team_name) FROM cp) "
+              f"GROUP BY team_name")
+_reg("team_performance", with_clean(_TEAM_PERF, "cp"))
+_reg("monthly_performance", with_clean(
+    f"SELECT month, {_perf(['avg_adherence', 'avg_util', 'avg_nice', 'avg_aht'])} FROM cp GROUP BY month", "cp"))
+_reg("team_ranking", with_clean(
+    "SELECT team_name, avg_adherence, CAST(rank() OVER (ORDER BY avg_adherence DESC) AS INTEGER) AS rank "
+    "FROM tp WHERE team_name NOT IN ('Team Eta')", "cp", extra={"tp": _TEAM_PERF}))
+
+_WR = ("SELECT *, (CAST(agents_scheduled AS DOUBLE) - CAST(agents_present AS DOUBLE)) / nullif(CAST(agents_scheduled AS DOUBLE), 0) * 100 "
+       "AS absenteeism_rate, CAST(actual_hours AS DOUBLE) / nullif(CAST(scheduled_hours AS DOUBLE), 0) * 100 AS utilization_pct FROM cw")
+
+
+def _sched(util: bool = True) -> str:
+    s = (f"{_rhu(_mean('adherence_pct'))} AS avg_adherence, {_rhu(_mean('shrinkage_pct'))} AS avg_shrinkage, "
+         f"{_rhu('avg(absenteeism_rate)')} AS avg_absenteeism")
+    return s + (f", {_rhu('avg(utilization_pct)')} AS avg_utilization" if util else "")
+
+
+_reg("workforce_ratios", with_clean(
+    "SELECT date, team_name, agents_scheduled, agents_present, actual_hours, scheduled_hours, absenteeism_rate, "
+    "utilization_pct FROM wr", "cw", extra={"wr": _WR}))
+_reg("schedule_kpis", with_clean(f"SELECT {_sched()} FROM wr", "cw", extra={"wr": _WR}))
+_reg("team_schedule", with_clean(f"SELECT team_name, {_sched()} FROM wr GROUP BY team_name", "cw", extra={"wr": _WR}))
+_reg("monthly_schedule", with_clean(
+    f"SELECT strftime(date, '%Y-%m') AS month, {_sched(False)} FROM wr GROUP BY 1", "cw", extra={"wr": _WR}))
+_reg("team_schedule_check", with_clean(
+    f"SELECT min(team_name) AS team_name, {_rhu(_mean('adherence_pct'))} AS avg_adherence, "
+    f"{_rhu(_mean('shrinkage_pct'))} AS avg_shrinkage, {_rhu(_mean('actual_hours'))} AS avg_actual_hrs, "
+    f"{_rhu(_mean('agents_present', 0))} AS avg_agents_present, CAST(count(*) AS BIGINT) AS total_records "
+    f"FROM cw GROUP BY lower(team_name)", "cw"))
+
+
+def _unpivot(src: str, section: str, cols: list[str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{section}' AS section, '{c}' AS kpi, CAST({c} AS DOUBLE) AS value FROM {src}"
+                              for c in cols)
+
+
+_reg("kpi_summary", with_clean(
+    " UNION ALL ".join([
+        _unpivot("ih", "interaction", ["total_interactions", "avg_aht", "avg_hold", "avg_wrap", "abandonment_rate",
+                                       "escalation_rate", "resolution_rate", "transfer_rate", "callback_rate"]),
+        _unpivot("sh", "survey", ["total_surveys", "avg_csat", "csat_pct", "dsat_rate"]),
+        _unpivot("ph", "performance", _ALL7),
+        _unpivot("wh", "schedule", ["avg_adherence", "avg_shrinkage", "avg_absenteeism", "avg_utilization"])]),
+    "ci", "cs", "cp", "cw",
+    extra={"ih": _IXN_HEAD, "sh": _SVY_HEAD, "ph": f"SELECT {_perf(_ALL7)} FROM cp", "wr": _WR,
+           "wh": f"SELECT {_sched()} FROM wr"}))
+
+# ---- reports
+_reg("category_share", with_clean(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, CAST(count(*) AS BIGINT) AS rows, "
+        f"{_rhu(_rate('count(*)', '(SELECT count(*) FROM ci)'))} AS share_pct FROM ci GROUP BY {c}"
+        for c in ("channel", "call_disposition", "shift")), "ci"))
+_reg("aht_by_team", with_clean(
+    f"SELECT team_name, CAST(count(*) AS BIGINT) AS interactions, {_mean('handle_time_seconds')} AS avg_aht, "
+    f"{_rhu(_mean('handle_time_seconds') + ' / 60', 1)} AS avg_aht_min "
+    f"FROM (SELECT * REPLACE ({_title('team_name')} AS team_name) FROM ci) GROUP BY team_name", "ci"))
+_reg("callback_by_channel", with_clean(
+    f"SELECT channel, CAST(count(*) AS BIGINT) AS interactions, {_cnt_if(chr(39).join(['callback_flag = ', 'Yes', '']))} AS callbacks, "
+    f"{_rhu(_rate(chr(39).join(['count_if(callback_flag = ', 'Yes', ')']), 'count(*)'))} AS callback_rate FROM ci GROUP BY channel", "ci"))
+_reg("dsat_breakdown", with_clean(
+    " UNION ALL ".join(f"SELECT '{d}' AS dimension, {d} AS value, {_DSAT} FROM cs GROUP BY {d}"
+                       for d in ("country", "channel")), "cs"))
+_reg("quality_trend", with_clean(
+    f"SELECT month, {_rhu(_mean('kc_quiz_score'))} AS avg_kc, {_rhu(_mean('nice_evaluation_score'))} AS avg_nice, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM cp GROUP BY month", "cp"))
+_reg("staffing_summary", with_clean(
+    "SELECT team_name, CAST(sum(agents_scheduled) AS BIGINT) AS scheduled, CAST(sum(agents_present) AS BIGINT) AS present, "
+    "CAST(sum(agents_scheduled) - sum(agents_present) AS BIGINT) AS gap, CAST(count(*) AS BIGINT) AS days "
+    "FROM cw GROUP BY team_name", "cw"))
+_reg("survey_rate", with_clean(
+    f"SELECT s.n AS surveys, i.n AS interactions, {_rhu(_rate('s.n', 'i.n'))} AS survey_rate_pct "
+    f"FROM (SELECT CAST(count(*) AS BIGINT) AS n FROM cs) s, (SELECT CAST(count(*) AS BIGINT) AS n FROM ci) i", "cs"))
+
+_TARGETS = [("resolution_rate", 70.0, 75.0), ("csat_of_max", 75.0, None), ("dsat_rate", None, 15.0),
+            ("aht_min", 6.0, 8.0), ("callback_rate", None, 10.0), ("abandonment_rate", None, 5.0),
+            ("perf_adherence", 85.0, None), ("schedule_adherence", 85.0, None), ("kc", 80.0, None),
+            ("shrinkage", 20.0, 35.0), ("absenteeism", 5.0, 10.0)]
+
+
+def _lit(v):
+    return "CAST(NULL AS DOUBLE)" if v is None else f"CAST({v} AS DOUBLE)"
+
+
+_TG = " UNION ALL ".join(f"SELECT '{k}' AS kpi, {_lit(lo)} AS target_low, {_lit(hi)} AS target_high" for k, lo, hi in _TARGETS)
+_VALS = " UNION ALL ".join([
+    "SELECT 'resolution_rate' AS kpi, CAST(resolution_rate AS DOUBLE) AS value FROM ih",
+    "SELECT 'csat_of_max', avg_csat_raw / 6 * 100 FROM sh",
+    "SELECT 'dsat_rate', dsat_rate FROM sh",
+    "SELECT 'aht_min', avg_aht / 60 FROM ih",
+    "SELECT 'callback_rate', callback_rate FROM ih",
+    "SELECT 'abandonment_rate', abandonment_rate FROM ih",
+    "SELECT 'perf_adherence', avg_adherence FROM ph",
+    "SELECT 'schedule_adherence', avg_adherence FROM wh",
+    "SELECT 'kc', avg_kc FROM ph",
+    "SELECT 'shrinkage', avg_shrinkage FROM wh",
+    "SELECT 'absenteeism', avg_absenteeism FROM wh"])
+_reg("benchmark_scorecard", with_clean(
+    "SELECT v.kpi, v.value, t.target_low, t.target_high, CASE WHEN t.target_low IS NOT NULL AND v.value < t.target_low "
+    "THEN 'below' WHEN t.target_high IS NOT NULL AND v.value > t.target_high THEN 'above' ELSE 'within' END AS status "
+    "FROM vals v LEFT JOIN tg t USING (kpi)", "ci", "cs", "cp", "cw",
+    extra={"ih": _IXN_HEAD, "sh": _SVY_HEAD, "ph": f"SELECT {_perf(_ALL7)} FROM cp", "wr": _WR,
+           "wh": f"SELECT {_sched()} FROM wr", "vals": _VALS, "tg": _TG}))
+
+_reg("monthly_trend_board", with_clean(
+    "SELECT month, mi.total_interactions, mi.avg_aht, mi.mom_growth, mc.avg_csat, mc.dsat_rate, "
+    "mp.avg_adherence AS perf_adherence, ms.avg_adherence AS schedule_adherence, ms.avg_absenteeism "
+    "FROM mi2 mi FULL JOIN mc USING (month) FULL JOIN mp USING (month) FULL JOIN ms USING (month)",
+    "ci", "cs", "cp", "cw",
+    extra={"mi": _MONTHLY_IXN, "mi2": f"SELECT *, {_MOM} AS mom_growth FROM mi",
+           "mc": f"SELECT strftime(survey_date, '%Y-%m') AS month, {_mean('csat_score')} AS avg_csat, "
+                 f"{_rhu(_rate(chr(39).join(['count_if(dsat_flag = ', 'Yes', ')']), 'count(*)'))} AS dsat_rate FROM cs GROUP BY 1",
+           "mp": f"SELECT month, {_perf(['avg_adherence'])} FROM cp GROUP BY month",
+           "wr": _WR,
+           "ms": f"SELECT strftime(date, '%Y-%m') AS month, {_sched(False)} FROM wr GROUP BY 1"}))
+
+_reg("agent_scorecard", with_clean(
+    "SELECT agent_id, CAST(coalesce(i.interactions, 0) AS BIGINT) AS interactions, i.avg_aht, "
+    "CAST(coalesce(s.surveys, 0) AS BIGINT) AS surveys, s.avg_csat, CAST(coalesce(p.perf_rows, 0) AS BIGINT) AS perf_rows, "
+    "p.avg_adherence FROM ia i FULL JOIN sa s USING (agent_id) FULL JOIN pa p USING (agent_id)",
+    "ci", "cs", "cp",
+    extra={"ia": f"SELECT agent_id, count(*) AS interactions, {_mean('handle_time_seconds')} AS avg_aht FROM ci GROUP BY agent_id",
+           "sa": f"SELECT agent_id, count(*) AS surveys, {_mean('csat_score')} AS avg_csat FROM cs GROUP BY agent_id",
+           "pa": f"SELECT employee_id AS agent_id, count(*) AS perf_rows, {_mean('schedule_adherence_pct')} AS avg_adherence "
+                 f"FROM cp GROUP BY employee_id"}))
