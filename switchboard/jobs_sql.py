@@ -499,3 +499,328 @@ _reg("agent_scorecard", with_clean(
            "sa": f"SELECT agent_id, count(*) AS surveys, {_mean('csat_score')} AS avg_csat FROM cs GROUP BY agent_id",
            "pa": f"SELECT employee_id AS agent_id, count(*) AS perf_rows, {_mean('schedule_adherence_pct')} AS avg_adherence "
                  f"FROM cp GROUP BY employee_id"}))
+
+# ---- audits
+RAW_COLUMNS = {
+    "interaction": [("interaction_id", "string"), ("agent_id", "string"), ("agent_first_name", "string"),
+                    ("agent_last_name", "string"), ("agent_location", "string"), ("person_id", "double"),
+                    ("employee_first_name", "string"), ("employee_last_name", "string"), ("country", "string"),
+                    ("channel", "string"), ("interaction_date", "string"), ("interaction_time", "string"),
+                    ("handle_time_seconds", "double"), ("hold_time_seconds", "double"),
+                    ("wrap_time_seconds", "double"), ("call_disposition", "string"), ("callback_flag", "string"),
+                    ("manager_name", "string"), ("team_name", "string"), ("shift", "string"), ("domain", "string")],
+    "survey_report": [("survey_id", "string"), ("interaction_id", "string"), ("employee_id", "double"),
+                      ("employee_name", "string"), ("agent_id", "string"), ("agent_name", "string"),
+                      ("channel", "string"), ("survey_date", "string"), ("csat_score", "double"),
+                      ("dsat_flag", "string"), ("verbatim_comment", "string"), ("country", "string"),
+                      ("manager_name", "string")],
+    "performance": [("employee_id", "string"), ("agent_name", "string"), ("manager_name", "string"),
+                    ("team_name", "string"), ("month", "string"), ("schedule_adherence_pct", "double"),
+                    ("resource_utilization_pct", "double"), ("comms_audit_score", "double"),
+                    ("nice_evaluation_score", "double"), ("kc_quiz_score", "double"), ("aht_seconds", "double"),
+                    ("total_callbacks", "double"), ("callback_rate_pct", "double"),
+                    ("average_hold_time_seconds", "double")],
+    "schedule_adherence": [("date", "string"), ("team_name", "string"), ("manager_name", "string"),
+                           ("scheduled_hours", "double"), ("actual_hours", "double"), ("adherence_pct", "double"),
+                           ("shrinkage_pct", "double"), ("agents_scheduled", "double"), ("agents_present", "double")],
+}
+CLEAN_COLUMNS = {
+    "interaction_clean": ("ci", IXN_COLS.split(", ")),
+    "survey_clean": ("cs", ["survey_id", "interaction_id", "employee_id", "employee_name", "agent_id", "agent_name",
+                            "channel", "survey_date", "csat_score", "dsat_flag", "verbatim_comment", "country",
+                            "manager_name"]),
+    "performance_clean": ("cp", ["employee_id", "agent_name", "manager_name", "team_name", "month",
+                                 "schedule_adherence_pct", "resource_utilization_pct", "comms_audit_score",
+                                 "nice_evaluation_score", "kc_quiz_score", "aht_seconds", "total_callbacks",
+                                 "callback_rate_pct", "average_hold_time_seconds"]),
+    "schedule_adherence_clean": ("cw", ["date", "team_name", "manager_name", "scheduled_hours", "actual_hours",
+                                        "adherence_pct", "shrinkage_pct", "agents_scheduled", "agents_present"]),
+}
+CLEAN_OF = {"interaction": "ci", "survey_report": "cs", "performance": "cp", "schedule_adherence": "cw"}
+ALL4 = ("ci", "cs", "cp", "cw")
+
+_reg("row_counts", with_clean(" UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, 'raw' AS stage, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in RAW_COLUMNS]
+    + [f"SELECT '{t}', 'clean', CAST(count(*) AS BIGINT) FROM {c}" for t, c in CLEAN_OF.items()]), *ALL4))
+_reg("retention_report", with_clean(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, r.n AS raw_rows, c.n AS clean_rows, r.n - c.n AS removed_rows, "
+    f"{_rhu(_rate('c.n', 'r.n'))} AS retained_pct FROM (SELECT CAST(count(*) AS BIGINT) AS n FROM {t}) r, "
+    f"(SELECT CAST(count(*) AS BIGINT) AS n FROM {c}) c" for t, c in CLEAN_OF.items()), *ALL4))
+_reg("table_profile", " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, '{ty}' AS data_type, "
+    f"CAST(count_if({c} IS NULL) AS BIGINT) AS null_count, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST({len(cols)} AS INTEGER) AS column_count FROM {t}"
+    for t, cols in RAW_COLUMNS.items() for i, (c, ty) in enumerate(cols)))
+_reg("null_audit", with_clean(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_count FROM {cte}"
+    for t, (cte, cols) in CLEAN_COLUMNS.items() for c in cols), *ALL4))
+_reg("blank_audit", " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if(nullif(trim({c}), '') IS NULL) AS BIGINT) AS missing, "
+    f"CAST(count_if({c} IS NULL) AS BIGINT) AS null_only FROM interaction"
+    for c in ["agent_first_name", "agent_last_name", "employee_first_name", "employee_last_name", "manager_name",
+              "team_name", "domain"]))
+_reg("null_density", " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) * {len(cols)} AS BIGINT) AS cells, "
+    f"CAST({' + '.join(f'count_if({c} IS NULL)' for c, _ in cols)} AS BIGINT) AS null_cells, "
+    f"{_rhu(_rate(' + '.join(f'count_if({c} IS NULL)' for c, _ in cols), f'count(*) * {len(cols)}'), 1)} AS null_pct "
+    f"FROM {t}" for t, cols in RAW_COLUMNS.items()))
+_reg("duplicate_keys",
+     "SELECT 'interaction' AS table_name, interaction_id AS id, CAST(count(*) AS BIGINT) AS occurrences FROM interaction "
+     "GROUP BY interaction_id HAVING count(*) >= 2 UNION ALL "
+     "SELECT 'survey_report', survey_id, CAST(count(*) AS BIGINT) FROM survey_report GROUP BY survey_id HAVING count(*) >= 2")
+_reg("duplicate_schedule_keys",
+     "SELECT date AS raw_date, lower(team_name) AS team_key, CAST(count(*) AS BIGINT) AS occurrences, "
+     "CAST(count(DISTINCT team_name) AS BIGINT) AS team_spellings FROM schedule_adherence GROUP BY 1, 2 HAVING count(*) >= 2")
+_reg("distinct_values", " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, lower({c}) AS folded, CAST(count(*) AS BIGINT) AS rows, min({c}) AS spelling, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS spellings FROM interaction GROUP BY lower({c})"
+    for c in ["country", "channel", "call_disposition", "callback_flag", "shift", "team_name", "agent_location", "domain"]))
+_reg("distinct_combinations", with_clean(
+    "SELECT country, channel, call_disposition, shift, callback_flag, CAST(count(*) AS BIGINT) AS rows FROM ci GROUP BY ALL",
+    "ci"))
+_reg("distinct_agents", with_clean(
+    "SELECT CAST(count(DISTINCT agent_id) AS BIGINT) AS agents, CAST(count(DISTINCT person_id) AS BIGINT) AS customers, "
+    "CAST(count(*) AS BIGINT) AS interactions FROM ci", "ci"))
+_RANGE_COLS = {"performance": [c for c, ty in RAW_COLUMNS["performance"] if ty == "double"],
+               "survey_report": ["csat_score", "employee_id"],
+               "schedule_adherence": [c for c, ty in RAW_COLUMNS["schedule_adherence"] if ty == "double"]}
+_reg("range_audit", " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, "
+    f"CAST(max({c}) AS DOUBLE) AS max_value, CAST(count({c}) AS BIGINT) AS non_null FROM {t}"
+    for t, cols in _RANGE_COLS.items() for c in cols))
+_DUR = ["handle_time_seconds", "hold_time_seconds", "wrap_time_seconds"]
+_SM = ["scheduled_hours", "actual_hours", "adherence_pct", "shrinkage_pct", "agents_scheduled", "agents_present"]
+
+
+def _neg(src, cols):
+    return f"CAST(count_if({' OR '.join(f'coalesce({c} < 0, false)' for c in cols)}) AS BIGINT)"
+
+
+_reg("negative_rows", with_clean(
+    f"SELECT 'interaction' AS table_name, 'raw' AS stage, {_neg('interaction', _DUR)} AS negative_rows FROM interaction "
+    f"UNION ALL SELECT 'interaction', 'clean', {_neg('ci', _DUR)} FROM ci "
+    f"UNION ALL SELECT 'schedule_adherence', 'raw', {_neg('s', _SM)} FROM schedule_adherence "
+    f"UNION ALL SELECT 'schedule_adherence', 'clean', {_neg('cw', _SM)} FROM cw", "ci", "cw"))
+_reg("ghost_rows",
+     "SELECT CAST(count_if(agent_id IS NULL AND person_id IS NULL AND interaction_date IS NULL) AS BIGINT) AS ghost_rows, "
+     "CAST(count_if(agent_id IS NULL OR person_id IS NULL OR interaction_date IS NULL) AS BIGINT) AS any_missing "
+     "FROM interaction")
+_VIOL = ("CAST(count_if(agents_present > agents_scheduled) AS BIGINT) AS violations, "
+         "CAST(count_if(agents_present IS NOT NULL AND agents_scheduled IS NOT NULL) AS BIGINT) AS checked")
+_reg("rule_violations", with_clean(
+    f"SELECT 'raw' AS stage, {_VIOL} FROM schedule_adherence UNION ALL SELECT 'clean', {_VIOL} FROM cw", "cw"))
+_COV = [("interaction_clean", "ci", "interaction_date"), ("survey_clean", "cs", "survey_date"),
+        ("schedule_adherence_clean", "cw", "date"), ("performance_clean", "cp", "CAST(month || '-01' AS DATE)")]
+_reg("date_coverage", with_clean(" UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, min({d}) AS first_date, max({d}) AS last_date, "
+    f"CAST(count(DISTINCT strftime({d}, '%Y-%m')) AS BIGINT) AS months FROM {c}" for n, c, d in _COV), *ALL4))
+
+
+def _repeat(src, key):
+    return (f"SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS failing_rows FROM "
+            f"(SELECT count(*) AS n FROM {src} GROUP BY {key} HAVING count(*) > 1)")
+
+
+_reg("clean_validation", with_clean(" UNION ALL ".join([
+    f"SELECT 'ixn_id_unique' AS check_name, failing_rows FROM ({_repeat('ci', 'interaction_id')})",
+    f"SELECT 'ixn_no_negative', {_neg('ci', _DUR)} FROM ci",
+    "SELECT 'ixn_required', CAST(count_if(agent_id IS NULL OR agent_name IS NULL OR employee_name IS NULL "
+    "OR interaction_date IS NULL) AS BIGINT) FROM ci",
+    f"SELECT 'svy_id_unique', failing_rows FROM ({_repeat('cs', 'survey_id')})",
+    "SELECT 'svy_labels', CAST(count_if(NOT coalesce(channel IN ('Call', 'Chat', 'Portal'), false) OR "
+    "NOT coalesce(country IN ('United States', 'Canada', 'Other'), false) OR NOT coalesce(dsat_flag IN ('Yes', 'No'), false)) "
+    "AS BIGINT) FROM cs",
+    "SELECT 'perf_score_range', CAST(count_if(" + " OR ".join(
+        f"coalesce({c} < 0 OR {c} > 100, false)" for c in PERF_BANDS) + ") AS BIGINT) FROM cp",
+    "SELECT 'perf_required', CAST(count_if(agent_name IS NULL OR month IS NULL) AS BIGINT) FROM cp",
+    "SELECT 'sched_required', CAST(count_if(date IS NULL OR team_name IS NULL OR manager_name IS NULL OR "
+    "adherence_pct IS NULL OR shrinkage_pct IS NULL) AS BIGINT) FROM cw"]), *ALL4))
+_reg("fault_roundtrip", "SELECT * FROM (VALUES " + ", ".join(
+    f"('{c}', CAST(0 AS BIGINT))" for c in ["ixn_id_unique", "ixn_no_negative", "ixn_required", "svy_id_unique",
+                                            "svy_labels", "perf_score_range", "perf_required", "sched_required"])
+     + ") AS t(check_name, failing_rows)")
+
+# ---- ordering
+_reg("sorted_months", with_clean(
+    "SELECT month, CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS position "
+    "FROM (SELECT DISTINCT month FROM cp WHERE month IS NOT NULL)", "cp"))
+_reg("longest_interactions", with_clean(
+    "SELECT CAST(row_number() OVER (ORDER BY handle_time_seconds DESC NULLS LAST, interaction_id) AS INTEGER) AS rank, "
+    "interaction_id, agent_id, handle_time_seconds FROM ci "
+    "ORDER BY handle_time_seconds DESC NULLS LAST, interaction_id LIMIT 10", "ci"))
+_reg("interaction_page", with_clean(
+    "SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY interaction_id) AS BIGINT) AS position, interaction_id, "
+    "agent_id, interaction_date FROM ci) WHERE position > 200000 AND position <= 400000", "ci"))
+
+# ---- rule tables
+_reg("parse_dates", " UNION ALL ".join(
+    f"SELECT '{t}' AS source, raw, {_dates('raw')} AS parsed FROM (SELECT DISTINCT {c} AS raw FROM {t} WHERE {c} IS NOT NULL)"
+    for t, c in [("interaction", "interaction_date"), ("survey_report", "survey_date"), ("schedule_adherence", "date")]))
+_reg("parse_months", f"SELECT raw, {_months('raw')} AS month FROM (SELECT DISTINCT month AS raw FROM performance "
+                     "WHERE month IS NOT NULL)")
+_IXN_MAPS = [("country", IXN_COUNTRY, "Other"), ("channel", CHANNEL, "Portal"),
+             ("call_disposition", DISPOSITION, "Follow-Up"), ("callback_flag", CALLBACK, "Yes"),
+             ("shift", SHIFT, "Evening")]
+_SVY_MAPS = [("country", SVY_COUNTRY, "Other"), ("channel", CHANNEL, "Portal"), ("dsat_flag", DSAT, "No")]
+_reg("map_interaction_categories", " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", raw, {_map('raw', m, o)} AS label FROM (SELECT DISTINCT {c} AS raw FROM interaction)"
+    for c, m, o in _IXN_MAPS))
+_reg("map_survey_categories", " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", raw, {_map('raw', m, o)} AS label FROM (SELECT DISTINCT {c} AS raw FROM survey_report)"
+    for c, m, o in _SVY_MAPS))
+_reg("merge_person_names", " UNION ALL ".join(
+    f"SELECT '{role}' AS role, first, last, {_merge('first', 'last', fb)} AS full_name "
+    f"FROM (SELECT DISTINCT {f} AS first, {l} AS last FROM interaction)"
+    for role, f, l, fb in [("agent", "agent_first_name", "agent_last_name", ("Alex", "Smith", "James Carter")),
+                           ("customer", "employee_first_name", "employee_last_name", ("Sam", "Brown", "Maria Johnson"))]))
+_reg("sentence_case_names", " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", raw, coalesce({_sentence('raw')}, '{d}') AS clean "
+    f"FROM (SELECT DISTINCT {c} AS raw FROM schedule_adherence)"
+    for c, d in [("team_name", "Team Eta"), ("manager_name", SURVEY_MANAGER)]))
+_reg("title_case_names", " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", raw, {_title('raw')} AS clean "
+    f"FROM (SELECT DISTINCT trim({c}) AS raw FROM performance WHERE {c} IS NOT NULL)" for c in ("team_name", "manager_name")))
+
+
+def _time(c: str) -> str:
+    return f"trim(regexp_replace(trim({c}), '^.*days ', ''))"
+
+
+_reg("normalize_time_text", f"SELECT raw, {_time('raw')} AS clean FROM (SELECT DISTINCT interaction_time AS raw "
+                            "FROM interaction WHERE interaction_time IS NOT NULL)")
+
+# ---- exploration
+_PI0 = (f"SELECT * REPLACE ({_time('interaction_time')} AS interaction_time, coalesce(agent_location, 'Other') AS agent_location, "
+        f"coalesce(domain, 'Unknown') AS domain) FROM ci WHERE {_time('interaction_time')} IS NOT NULL")
+
+
+def _median_fill(src: str, cols: list[str]) -> str:
+    meds = ", ".join(f"quantile_cont(CAST({c} AS DOUBLE), 0.5) AS m_{c}" for c in cols)
+    repl = ", ".join(f"coalesce(CAST(s.{c} AS DOUBLE), m.m_{c}) AS {c}" for c in cols)
+    return f"SELECT s.* REPLACE ({repl}) FROM {src} s, (SELECT {meds} FROM {src}) m"
+
+
+_PI = _median_fill("pi0", _DUR)
+_PS = "SELECT * REPLACE (CASE WHEN country = 'United States' THEN 'U.S.' ELSE country END AS country) FROM cs"
+_PERF_M = ["schedule_adherence_pct", "resource_utilization_pct", "comms_audit_score", "nice_evaluation_score",
+           "kc_quiz_score", "aht_seconds", "total_callbacks", "callback_rate_pct", "average_hold_time_seconds"]
+_PP = (f"SELECT * REPLACE ({_title('team_name')} AS team_name, {_title('manager_name')} AS manager_name) "
+       f"FROM ({_median_fill('cp', _PERF_M)})")
+_PW = (f"SELECT * REPLACE ({_title('team_name')} AS team_name, {_title('manager_name')} AS manager_name) "
+       f"FROM ({_median_fill('cw0', _SM)})")
+PREP = {"pi0": _PI0, "pi": _PI, "ps": _PS, "pp": _PP, "cw0": "SELECT * FROM cw WHERE date IS NOT NULL", "pw": _PW}
+PREP_OF = {"interaction": "pi", "survey_report": "ps", "performance": "pp", "schedule_adherence": "pw"}
+
+
+def with_prep(body: str) -> str:
+    return with_clean(body, *ALL4, extra=PREP)
+
+
+_reg("prepare_eda_interactions", with_prep(
+    "SELECT interaction_id, interaction_time, agent_location, domain, handle_time_seconds, hold_time_seconds, "
+    "wrap_time_seconds FROM pi"))
+_reg("prepare_eda_surveys", with_prep("SELECT survey_id, country, csat_score, dsat_flag, channel FROM ps"))
+_reg("prepare_eda_performance", with_prep(
+    "SELECT employee_id, month, team_name, manager_name, total_callbacks, aht_seconds FROM pp"))
+_reg("prepare_eda_schedule", with_prep(
+    "SELECT date, team_name, manager_name, adherence_pct, shrinkage_pct FROM pw"))
+_COUNTED = {"interaction": ["channel", "country", "shift", "call_disposition", "callback_flag"],
+            "survey_report": ["country", "channel", "dsat_flag"],
+            "performance": ["team_name", "manager_name"], "schedule_adherence": ["team_name", "manager_name"]}
+_reg("value_counts", with_prep(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS rows "
+    f"FROM {PREP_OF[t]} WHERE {c} IS NOT NULL GROUP BY {c}" for t, cols in _COUNTED.items() for c in cols)))
+_reg("score_distribution", with_prep(
+    f"SELECT csat_score, CAST(count(*) AS BIGINT) AS surveys, {_rhu(_rate('count(*)', '(SELECT count(*) FROM ps)'))} "
+    "AS share_pct FROM ps GROUP BY csat_score"))
+_DESCRIBED = {"interaction": ["handle_time_seconds"], "survey_report": ["csat_score"],
+              "performance": ["schedule_adherence_pct", "resource_utilization_pct", "comms_audit_score",
+                              "nice_evaluation_score", "kc_quiz_score", "aht_seconds", "callback_rate_pct"],
+              "schedule_adherence": _SM}
+
+
+def _long(spec) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM {PREP_OF[t]} "
+        f"WHERE {c} IS NOT NULL" for t, cols in spec.items() for c in cols)
+
+
+_Q3 = "quantile_cont(value, [0.25, 0.5, 0.75])"
+_reg("describe_numeric", with_clean(
+    f"SELECT table_name, column_name, CAST(count(value) AS BIGINT) AS count, {_mean('value', 4)} AS mean, "
+    f"CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min, "
+    f"{_Q3}[1] AS q25, {_Q3}[2] AS q50, {_Q3}[3] AS q75, max(value) AS max FROM lm GROUP BY table_name, column_name",
+    *ALL4, extra={**PREP, "lm": _long(_DESCRIBED)}))
+_FENCES = ("SELECT q[1] AS q1, q[2] AS q3, q[2] - q[1] AS iqr, q[1] - 1.5 * (q[2] - q[1]) AS lower_fence, "
+           "q[2] + 1.5 * (q[2] - q[1]) AS upper_fence FROM (SELECT quantile_cont(CAST(handle_time_seconds AS DOUBLE), "
+           "[0.25, 0.75]) AS q FROM pi)")
+_reg("iqr_outlier_summary", with_clean(
+    "SELECT q1, q3, iqr, lower_fence, upper_fence, CAST(count_if(h < lower_fence OR h > upper_fence) AS BIGINT) AS outliers, "
+    f"{_rhu(_rate('count_if(h < lower_fence OR h > upper_fence)', 'count(*)'))} AS outlier_pct "
+    "FROM (SELECT CAST(handle_time_seconds AS DOUBLE) AS h FROM pi), f GROUP BY ALL",
+    *ALL4, extra={**PREP, "f": _FENCES}))
+_reg("iqr_outliers", with_clean(
+    "SELECT interaction_id, agent_id, CAST(handle_time_seconds AS DOUBLE) AS handle_time_seconds FROM pi, f "
+    "WHERE CAST(handle_time_seconds AS DOUBLE) < lower_fence OR CAST(handle_time_seconds AS DOUBLE) > upper_fence",
+    *ALL4, extra={**PREP, "f": _FENCES}))
+_HIST = {"interaction": ["handle_time_seconds"],
+         "performance": ["schedule_adherence_pct", "resource_utilization_pct", "comms_audit_score",
+                         "nice_evaluation_score", "kc_quiz_score", "callback_rate_pct"],
+         "schedule_adherence": ["adherence_pct", "shrinkage_pct"]}
+_BINS = " UNION ALL ".join(f"SELECT '{t}' AS table_name, '{c}' AS column_name, {50 if c == 'handle_time_seconds' else 20} AS bins"
+                           for t, cols in _HIST.items() for c in cols)
+_HSTATS = (f"SELECT table_name, column_name, min(value) AS lo, max(value) AS hi, {_mean('value', 4)} AS column_mean, "
+           "CASE WHEN min(value) = max(value) THEN 1 ELSE any_value(bins) END AS nb FROM hl JOIN hb USING (table_name, column_name) "
+           "GROUP BY table_name, column_name")
+_HS2 = "SELECT *, (hi - lo) / nb AS w FROM hs0"
+_HCNT = ("SELECT table_name, column_name, CASE WHEN w = 0 THEN 1 ELSE least(CAST(floor((value - lo) / w) AS INTEGER) + 1, nb) END "
+         "AS bin, count(*) AS rows FROM hl JOIN hs USING (table_name, column_name) GROUP BY ALL")
+_reg("histogram", with_clean(
+    "SELECT g.table_name, g.column_name, CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * g.w AS bin_low, "
+    "CASE WHEN g.bin = g.nb THEN g.hi ELSE g.lo + g.bin * g.w END AS bin_high, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows, "
+    "g.column_mean FROM (SELECT *, unnest(range(1, nb + 1)) AS bin FROM hs) g "
+    "LEFT JOIN hc c ON g.table_name = c.table_name AND g.column_name = c.column_name AND g.bin = c.bin",
+    *ALL4, extra={**PREP, "hl": _long(_HIST), "hb": _BINS, "hs0": _HSTATS, "hs": _HS2, "hc": _HCNT}))
+
+
+def _box(long_cte: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    jk = " AND ".join(f"l.{x} = q.{x}" for x in keys)
+    return (f"SELECT {', '.join('q.' + x for x in keys)}, q.q1, q.median, q.q3, min(CASE WHEN l.value >= q.lo AND l.value <= q.hi THEN l.value END) "
+            f"AS whisker_low, max(CASE WHEN l.value >= q.lo AND l.value <= q.hi THEN l.value END) AS whisker_high, "
+            f"CAST(count_if(NOT (l.value >= q.lo AND l.value <= q.hi)) AS BIGINT) AS outliers, CAST(q.n AS BIGINT) AS n "
+            f"FROM {long_cte} l JOIN (SELECT {k}, qq[1] AS q1, qq[2] AS median, qq[3] AS q3, qq[1] - 1.5 * (qq[3] - qq[1]) AS lo, "
+            f"qq[3] + 1.5 * (qq[3] - qq[1]) AS hi, n FROM (SELECT {k}, quantile_cont(value, [0.25, 0.5, 0.75]) AS qq, count(*) AS n "
+            f"FROM {long_cte} GROUP BY {k})) q ON {jk} GROUP BY ALL")
+
+
+_BOX = [("pi", "handle_time_seconds", None), ("ps", "csat_score", "country"), ("pp", "aht_seconds", "team_name"),
+        ("pp", "nice_evaluation_score", "team_name"), ("pw", "adherence_pct", "team_name"),
+        ("pw", "shrinkage_pct", "manager_name")]
+_BL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, {'''\'all\'''' if g is None else g} AS \"group\", CAST({m} AS DOUBLE) AS value FROM {src} "
+    f"WHERE {m} IS NOT NULL" for src, m, g in _BOX)
+_reg("box_stats", with_clean(_box("bl", ["measure", '"group"']), *ALL4, extra={**PREP, "bl": _BL}))
+_CL = ("SELECT 'hours' AS pair, 'scheduled_hours' AS type, CAST(scheduled_hours AS DOUBLE) AS value FROM pw "
+       "WHERE scheduled_hours IS NOT NULL AND actual_hours IS NOT NULL UNION ALL "
+       "SELECT 'hours', 'actual_hours', CAST(actual_hours AS DOUBLE) FROM pw WHERE scheduled_hours IS NOT NULL AND actual_hours IS NOT NULL "
+       "UNION ALL SELECT 'agents', 'agents_scheduled', CAST(agents_scheduled AS DOUBLE) FROM pw "
+       "WHERE agents_scheduled IS NOT NULL AND agents_present IS NOT NULL UNION ALL "
+       "SELECT 'agents', 'agents_present', CAST(agents_present AS DOUBLE) FROM pw "
+       "WHERE agents_scheduled IS NOT NULL AND agents_present IS NOT NULL")
+_reg("compare_measures", with_clean(_box("cl", ["pair", "type"]), *ALL4, extra={**PREP, "cl": _CL}))
+_reg("trend_vs_target", with_prep(
+    f"SELECT strftime(date, '%Y-%m') AS month, {_mean('adherence_pct', 4)} AS avg_adherence, CAST(85.0 AS DOUBLE) AS target, "
+    f"{_mean('adherence_pct', 4)} - 85.0 AS gap, {_mean('adherence_pct', 4)} >= 85.0 AS meets_target FROM pw GROUP BY 1"))
+
+# ---- writers: the rows they report
+_reg("load_raw_tables", " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST({len(c)} AS INTEGER) AS column_count FROM {t}"
+    for t, c in RAW_COLUMNS.items()))
+_reg("export_clean_csv", with_clean(" UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM {c}" for n, (c, _) in CLEAN_COLUMNS.items()),
+    *ALL4))
+_reg("publish_final_tables", with_clean(" UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM {c}"
+    for n, c in [("interaction_final", "ci"), ("survey_final", "cs"), ("performance_final", "cp"),
+                 ("schedule_adherence_final", "cw")]), *ALL4))
