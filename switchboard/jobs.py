@@ -30,11 +30,18 @@ SEED = rules.DEFAULT_SEED
 
 
 class Tables:
-    """Raw tables of one folder and the clean tables derived from them (lazy)."""
+    """Raw tables of one folder and the clean tables derived from them (lazy).
 
-    def __init__(self, spark: SparkSession, base: str, seed: int = SEED):
+    With ``stored=True`` each clean table is written once under the shared
+    work folder and read back, for jobs that read a clean table several
+    times (medians, box statistics): the cleaning then runs once, and a lost
+    executor replays a Parquet scan instead of the whole cleaning lineage.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, seed: int = SEED, stored: bool = False):
         self.spark, self.base, self.seed = spark, base, seed
         self._cache: dict[str, DataFrame] = {}
+        self._store = _stored(spark, work_path(spark, "clean")) if stored else None
 
     def raw(self, name: str) -> DataFrame:
         key = f"raw:{name}"
@@ -48,7 +55,10 @@ class Tables:
 
     def _get(self, key, build):
         if key not in self._cache:
-            self._cache[key] = build()
+            df = build()
+            if self._store is not None and key in ("ci", "cs", "cp", "cw"):
+                df = self._store(df, key)
+            self._cache[key] = df
         return self._cache[key]
 
     @property
@@ -77,19 +87,35 @@ class Tables:
         return {CLEAN_TABLE_NAMES[k]: v for k, v in self.cleans.items()}
 
     @property
-    def prepared(self) -> dict[str, DataFrame]:
-        return self._get("prep", lambda: {
-            "interaction": eda.prepare_eda_interactions(self.ci),
-            "survey_report": eda.prepare_eda_surveys(self.cs),
-            "performance": eda.prepare_eda_performance(self.cp),
-            "schedule_adherence": eda.prepare_eda_schedule(self.cw),
-        })
+    def prepared(self) -> "_Prepared":
+        return _Prepared(self)
+
+
+class _Prepared:
+    """Exploration-ready tables, each built only when first asked for."""
+
+    BUILD = {
+        "interaction": lambda t: eda.prepare_eda_interactions(t.ci),
+        "survey_report": lambda t: eda.prepare_eda_surveys(t.cs),
+        "performance": lambda t: eda.prepare_eda_performance(t.cp),
+        "schedule_adherence": lambda t: eda.prepare_eda_schedule(t.cw),
+    }
+
+    def __init__(self, tables: Tables):
+        self._t = tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._t._get(f"prep:{name}", lambda: self.BUILD[name](self._t))
 
 
 def _t(spark, base) -> Tables:
     return Tables(spark, base)
 
 
+def _ts(spark, base) -> Tables:
+    return Tables(spark, base, stored=True)
+
+
 def _stored(spark: SparkSession, root: str):
     """A ``store(df, name)`` that writes ``df`` under ``root`` and reads it back.
 
@@ -252,7 +278,7 @@ def date_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_validation(spark: SparkSession, base: str) -> DataFrame:
     """After-cleaning checks over the four clean tables; the job fails on any failure."""
-    t = _t(spark, base)
+    t = _ts(spark, base)
     return validation.clean_validation(t.ci, t.cs, t.cp, t.cw, fail=True)
 
 
@@ -630,19 +656,19 @@ def approx_distinct_customers(spark, base):
 
 def prepare_eda_interactions(spark, base):
     """Clean interactions prepared for exploration."""
-    return _t(spark, base).prepared["interaction"].select(
+    return _ts(spark, base).prepared["interaction"].select(
         "interaction_id", "interaction_time", "agent_location", "domain", *DURATIONS)
 
 
 def prepare_eda_surveys(spark, base):
     """Clean surveys with the exploration country label."""
-    return _t(spark, base).prepared["survey_report"].select("survey_id", "country", "csat_score", "dsat_flag",
+    return _ts(spark, base).prepared["survey_report"].select("survey_id", "country", "csat_score", "dsat_flag",
                                                             "channel")
 
 
 def prepare_eda_performance(spark, base):
     """Clean performance median-filled and title-cased."""
-    return _t(spark, base).prepared["performance"].select(
+    return _ts(spark, base).prepared["performance"].select(
         "employee_id", "month", "team_name", "manager_name",
         F.col("total_callbacks").cast("double").alias("total_callbacks"),
         F.col("aht_seconds").cast("double").alias("aht_seconds"))
@@ -650,42 +676,42 @@ def prepare_eda_performance(spark, base):
 
 def prepare_eda_schedule(spark, base):
     """Clean schedule median-filled and title-cased."""
-    return _t(spark, base).prepared["schedule_adherence"].select(
+    return _ts(spark, base).prepared["schedule_adherence"].select(
         "date", "team_name", "manager_name", F.col("adherence_pct").cast("double").alias("adherence_pct"),
         F.col("shrinkage_pct").cast("double").alias("shrinkage_pct"))
 
 
 def value_counts(spark, base):
     """Frequencies of the explored categorical columns."""
-    p = _t(spark, base).prepared
+    p = _ts(spark, base).prepared
     return stats.value_counts({n: (p[n], cols) for n, cols in eda.COUNTED.items()})
 
 
 def score_distribution(spark, base):
     """Frequency of each CSAT score."""
-    return stats.score_distribution(_t(spark, base).prepared["survey_report"], "csat_score")
+    return stats.score_distribution(_ts(spark, base).prepared["survey_report"], "csat_score")
 
 
 def describe_numeric(spark, base):
     """Summary statistics of every explored measure."""
-    p = _t(spark, base).prepared
+    p = _ts(spark, base).prepared
     return stats.describe_numeric(stats.long_measures({n: (p[n], cols) for n, cols in eda.DESCRIBED.items()}))
 
 
 def iqr_outlier_summary(spark, base, k: float = 1.5):
     """IQR fences and outlier count of prepared handle time."""
-    return stats.iqr_outlier_summary(_t(spark, base).prepared["interaction"], "handle_time_seconds", k)
+    return stats.iqr_outlier_summary(_ts(spark, base).prepared["interaction"], "handle_time_seconds", k)
 
 
 def iqr_outliers(spark, base, k: float = 1.5):
     """Prepared interactions outside the handle-time fences."""
-    return stats.iqr_outliers(_t(spark, base).prepared["interaction"], "handle_time_seconds", k).select(
+    return stats.iqr_outliers(_ts(spark, base).prepared["interaction"], "handle_time_seconds", k).select(
         "interaction_id", "agent_id", F.col("handle_time_seconds").cast("double").alias("handle_time_seconds"))
 
 
 def histogram(spark, base):
     """Equal-width histograms of the explored measures."""
-    p = _t(spark, base).prepared
+    p = _ts(spark, base).prepared
     tables = {}
     for (t, c) in eda.HISTOGRAM_BINS:
         tables.setdefault(t, (p[t], []))[1].append(c)
@@ -694,17 +720,17 @@ def histogram(spark, base):
 
 def box_stats(spark, base):
     """Box statistics of the explored series."""
-    return stats.box_stats(eda.box_long(_t(spark, base).prepared), ["measure", "group"])
+    return stats.box_stats(eda.box_long(_ts(spark, base).prepared), ["measure", "group"])
 
 
 def compare_measures(spark, base):
     """Box statistics of scheduled against actual hours and agents."""
-    return stats.box_stats(eda.compare_long(_t(spark, base).prepared["schedule_adherence"]), ["pair", "type"])
+    return stats.box_stats(eda.compare_long(_ts(spark, base).prepared["schedule_adherence"]), ["pair", "type"])
 
 
 def trend_vs_target(spark, base, target: float = rules.ADHERENCE_TARGET):
     """Monthly mean schedule adherence against the target."""
-    return stats.trend_vs_target(_t(spark, base).prepared["schedule_adherence"], "date", "adherence_pct", target)
+    return stats.trend_vs_target(_ts(spark, base).prepared["schedule_adherence"], "date", "adherence_pct", target)
 
 
 # ---------------------------------------------------------------- fault injection

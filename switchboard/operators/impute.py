@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchboard import rules
-from switchboard.functions import band_draw, discrete_draw, keyed_uniform
+from switchboard.functions import band_draw, discrete_draw, keyed_uniform, round_half_up
 
 
 def band_index(team: Column, groups=rules.BAND_GROUPS) -> Column:
@@ -24,30 +24,36 @@ def band_index(team: Column, groups=rules.BAND_GROUPS) -> Column:
     return F.coalesce(out.otherwise(F.lit(len(groups))), F.lit(len(groups)))
 
 
+def _pick(values, band: Column) -> Column:
+    """The ``band``-th (0-based) of a list of literals."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), band + 1)
+
+
 def group_band_value(u: Column, band: Column, bands: list[tuple[float, float]],
                      places: int = 2) -> Column:
-    """Draw from the band of ``band`` (an index into ``bands``)."""
-    out = None
-    for i, (lo, hi) in enumerate(bands):
-        v = band_draw(u, lo, hi, places)
-        out = F.when(band == i, v) if out is None else out.when(band == i, v)
-    return out
+    """Draw from the band of ``band`` (an index into ``bands``).
+
+    The bounds are looked up by index, so the draw appears once in the
+    expression rather than once per band.
+    """
+    lo = _pick([float(lo) for lo, _ in bands], band)
+    width = _pick([float(hi - lo) for lo, hi in bands], band)
+    return round_half_up(lo + u * width, places)
 
 
 def group_grid_value(u: Column, band: Column, grids: list[tuple[float, int, float]]) -> Column:
     """Draw from the discrete grid of ``band``."""
-    out = None
-    for i, (lo, n, step) in enumerate(grids):
-        v = discrete_draw(u, lo, n, step)
-        out = F.when(band == i, v) if out is None else out.when(band == i, v)
-    return out
+    lo = _pick([lo for lo, _, _ in grids], band)
+    n = _pick([n for _, n, _ in grids], band)
+    step = _pick([step for _, _, step in grids], band)
+    return lo + F.floor(u * n) * step
 
 
-def impute_group_band(c: Column, invalid: Column, team: Column, bands, seed: int, name: str,
+def impute_group_band(c: Column, invalid: Column, band: Column, bands, seed: int, name: str,
                       keys: list[Column], places: int = 2) -> Column:
-    """``c`` where valid, else a draw from the band picked by the raw team name."""
+    """``c`` where valid, else a draw from the band with index ``band`` (see :func:`band_index`)."""
     u = keyed_uniform(seed, name, *keys)
-    return F.when(invalid, group_band_value(u, band_index(team), bands, places)).otherwise(c)
+    return F.when(invalid, group_band_value(u, band, bands, places)).otherwise(c)
 
 
 def impute_band(c: Column, invalid: Column, lo: float, hi: float, seed: int, name: str,
@@ -57,14 +63,14 @@ def impute_band(c: Column, invalid: Column, lo: float, hi: float, seed: int, nam
 
 
 def impute_discrete(c: Column, invalid: Column, grid, seed: int, name: str, keys: list[Column],
-                    team: Column | None = None) -> Column:
-    """``c`` where valid, else a grid value; ``grid`` is one grid or one per band."""
+                    band: Column | None = None) -> Column:
+    """``c`` where valid, else a grid value; ``grid`` is one grid, or one per band index."""
     u = keyed_uniform(seed, name, *keys)
-    if team is None:
+    if band is None:
         lo, n, step = grid
         v = discrete_draw(u, lo, n, step)
     else:
-        v = group_grid_value(u, band_index(team), grid)
+        v = group_grid_value(u, band, grid)
     return F.when(invalid, v).otherwise(c)
 
 

@@ -19,7 +19,7 @@ from switchboard.functions import (
 )
 from switchboard.operators.dedup import dedup_composite, dedup_keep_first, dedup_suffix
 from switchboard.operators.impute import (
-    impute_band, impute_date, impute_discrete, impute_group_band,
+    band_index, impute_band, impute_date, impute_discrete, impute_group_band,
 )
 from switchboard.operators.lookup import donor_rows, lookup_fill, scalar_donor, scalar_fill
 from switchboard.schemas import (
@@ -126,7 +126,8 @@ def clean_performance(raw: DataFrame, clean_interactions_df: DataFrame,
     j = lookup_fill(kept, donors, F.trim(F.col("employee_id")), "agent_id",
                     {c: c for c in DONOR_COLUMNS})
     keys = [F.col("employee_id"), F.col("month")]
-    team = F.col("team_name")
+    j = j.withColumn("__band", band_index(F.col("team_name")))
+    team = F.col("__band")
 
     def score(c):
         bad = F.col(c).isNull() | (F.col(c) < 0)
@@ -223,8 +224,9 @@ def clean_schedule(raw: DataFrame, seed: int = rules.DEFAULT_SEED,
                    mgr_default: str = rules.SURVEY_MANAGER_DEFAULT) -> DataFrame:
     """One row per raw team-day key, parsed dates, names, banded fills."""
     kept = dedup_composite(raw, ["date", "team_name"], fold_case=["team_name"])
+    kept = kept.withColumn("__band", band_index(F.col("team_name")))
     keys = [F.col("date"), F.lower(F.col("team_name"))]
-    team = F.col("team_name")
+    team = F.col("__band")
 
     def bad(c):
         return F.col(c).isNull() | (F.col(c) < 0)
@@ -248,6 +250,6 @@ def clean_schedule(raw: DataFrame, seed: int = rules.DEFAULT_SEED,
                         rules.AGENTS_SCHEDULED_GRID, seed, "agents_scheduled", keys).alias("agents_scheduled"),
         impute_discrete(_whole(F.col("agents_present")), bad("agents_present"),
                         rules.AGENTS_PRESENT_GRIDS, seed, "agents_present", keys,
-                        team=team).alias("agents_present"),
+                        band=team).alias("agents_present"),
     )
     return _typed(out, CLEAN_SCHEDULE)
