@@ -149,24 +149,29 @@ def typed_append(df: DataFrame, path: str, schema: T.StructType,
     w.save(path)
 
 
-def export_quoted_csv(df: DataFrame, path: str, null_value: str = "") -> None:
+NULL_MARKER = "\\N"
+
+
+def export_quoted_csv(df: DataFrame, path: str, null_value: str = NULL_MARKER) -> None:
     """Headerless CSV, every field in double quotes, ``\\n`` line ends.
 
-    NULL is written as an empty unquoted field, so it reads back as NULL while
-    an empty string reads back as ``""``.
+    NULL is written as the quoted marker ``null_value`` (``\\N`` by default)
+    so an empty string stays distinct from NULL when read back with
+    :func:`read_quoted_csv` and the same marker.
     """
     (df.write.mode("overwrite")
        .option("header", False).option("quoteAll", True).option("escape", '"')
        .option("lineSep", "\n").option("nullValue", null_value)
-       .option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("dateFormat", "yyyy-MM-dd")
        .csv(path))
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType,
+                    null_value: str = NULL_MARKER) -> DataFrame:
     """Read a folder written by :func:`export_quoted_csv` with its schema."""
     return (spark.read.schema(schema).option("header", False).option("escape", '"')
+            .option("nullValue", null_value)
             .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).option("dateFormat", "yyyy-MM-dd")
             .csv(path))

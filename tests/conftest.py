@@ -27,6 +27,7 @@ def spark():
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", work)
+         .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
          .getOrCreate())
     s.sparkContext.setCheckpointDir(work)
     s.sparkContext.setLogLevel("ERROR")
