@@ -472,6 +472,24 @@ def publish_final_tables(spark: SparkSession, base: str) -> DataFrame:
     return publish.publish_final_tables(publish.final_tables(t.ci, t.cs, t.cp, t.cw), work_path(spark, "final"))
 
 
+def publish_to_database(spark: SparkSession, base: str, url: str | None = None,
+                        properties: dict | None = None) -> DataFrame:
+    """Write the four clean tables to a relational database over JDBC and read them back.
+
+    ``url`` names the database.  Without one, a local session uses an
+    in-memory embedded Derby database that lives inside this Spark process
+    (no server, no port); a cluster session needs a real ``url``, since
+    executors in other processes cannot see that database.
+    """
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("publish_to_database needs a JDBC url on a cluster")
+        url = f"jdbc:derby:memory:{work_path(spark).rsplit('/', 1)[-1].replace('-', '_')};create=true"
+        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})}
+    cleans = _stored_cleans(spark, _t(spark, base))
+    return publish.publish_to_database(cleans, url, properties)
+
+
 def load_raw_tables(spark: SparkSession, base: str) -> DataFrame:
     """Read the four raw files with declared schemas, normalise headers, write raw tables."""
     srcs = {n: spark.read.schema(RAW_SCHEMAS[n]).parquet(f"{base.rstrip('/')}/{n}.parquet") for n in RAW_SCHEMAS}

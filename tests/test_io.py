@@ -57,3 +57,16 @@ def test_load_tables_replaces(spark, root):
         out = io.load_tables(spark, {"performance": path}, "raw_test")
     assert out["performance"].count() == src.count()
     assert out["performance"].columns == RAW_PERFORMANCE.fieldNames()
+
+
+def test_database_round_trip_keeps_rows_and_nulls(spark, root):
+    cp = cleaning.clean_performance(read_raw(spark, f"{root}/sf0.001", "performance"),
+                                    cleaning.clean_interactions(read_raw(spark, f"{root}/sf0.001", "interaction")))
+    cp = cp.union(cp.limit(1).withColumn("employee_id", F.lit("NULLS")).withColumn("kc_quiz_score", F.lit(None)))
+    url = "jdbc:derby:memory:roundtrip_test;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    out = publish.publish_to_database({"performance_clean": cp}, url, props).collect()
+    assert out[0]["rows_read"] == cp.count()
+    back = io.jdbc_read(spark, url, "performance_clean", props)
+    back = back.toDF(*[c.lower() for c in back.columns]).select(*cp.columns)
+    assert diff([tuple(r) for r in back.collect()], [tuple(r) for r in cp.collect()]) is None
