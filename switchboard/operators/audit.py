@@ -34,9 +34,9 @@ def retention_report(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) ->
     """Rows removed by cleaning and the share of raw rows kept, per table."""
     frames = []
     for name in raw:
-        r = raw[name].agg(F.count(F.lit(1)).alias("raw_rows"))
-        c = clean[name].agg(F.count(F.lit(1)).alias("clean_rows"))
-        frames.append(r.crossJoin(c).select(
+        clean_rows = clean[name].agg(F.count(F.lit(1))).scalar()
+        r = raw[name].agg(F.count(F.lit(1)).alias("raw_rows")).select("raw_rows", clean_rows.alias("clean_rows"))
+        frames.append(r.select(
             F.lit(name).alias("table_name"), "raw_rows", "clean_rows",
             (F.col("raw_rows") - F.col("clean_rows")).alias("removed_rows"),
             round_half_up(rate_pct(F.col("clean_rows"), F.col("raw_rows")), 2).alias("retained_pct")))

@@ -88,15 +88,16 @@ def impute_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
 def impute_median(df: DataFrame, cols: list[str], as_double: bool = True) -> DataFrame:
     """Fill NULLs with each column's exact median (mean of the two middle values).
 
-    The medians come from one aggregate row that is broadcast back; exact
-    ``percentile`` keeps a count per distinct value, so its state grows with
-    the number of distinct values, not with the rows.
+    The medians come from one aggregate, used as scalar subqueries (Spark
+    computes the aggregate once); exact ``percentile`` keeps a count per
+    distinct value, so its state grows with the number of distinct values,
+    not with the rows.
     """
     if not cols:
         return df
     meds = df.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(f"__med_{c}") for c in cols])
-    out = df.crossJoin(F.broadcast(meds))
+    out = df
     for c in cols:
         v = F.col(c).cast("double") if as_double else F.col(c)
-        out = out.withColumn(c, F.coalesce(v, F.col(f"__med_{c}")))
-    return out.drop(*[f"__med_{c}" for c in cols])
+        out = out.withColumn(c, F.coalesce(v, meds.select(f"__med_{c}").scalar()))
+    return out

@@ -43,6 +43,9 @@ def scalar_donor(donor: DataFrame, order: str, cols: list[str]) -> DataFrame:
 
 def scalar_fill(df: DataFrame, donor_row: DataFrame, cols: dict[str, str],
                 prefix: str = "donor_") -> DataFrame:
-    """Attach the single donor row's values to every row (a one-row broadcast)."""
-    d = donor_row.select(*[F.col(c).alias(prefix + n) for c, n in cols.items()])
-    return df.crossJoin(F.broadcast(d))
+    """Attach the single donor row's values to every row as scalar subqueries.
+
+    ``donor_row`` must be a one-row aggregate; Spark evaluates it once and
+    uses its values as constants in the scan of ``df``.
+    """
+    return df.select("*", *[donor_row.select(c).scalar().alias(prefix + n) for c, n in cols.items()])

@@ -63,9 +63,9 @@ def staffing_summary(cw: DataFrame) -> DataFrame:
 
 def survey_rate(cs: DataFrame, ci: DataFrame) -> DataFrame:
     """Surveys per hundred interactions, a plain ratio of two counts."""
-    s = cs.agg(F.count(F.lit(1)).alias("surveys"))
-    i = ci.agg(F.count(F.lit(1)).alias("interactions"))
-    return s.crossJoin(i).withColumn(
+    interactions = ci.agg(F.count(F.lit(1))).scalar()
+    s = cs.agg(F.count(F.lit(1)).alias("surveys")).select("surveys", interactions.alias("interactions"))
+    return s.withColumn(
         "survey_rate_pct", round_half_up(rate_pct(F.col("surveys"), F.col("interactions")), 2))
 
 
@@ -93,7 +93,7 @@ def headline_values(ci, cs, cp, cw) -> DataFrame:
     w = kpi.schedule_kpis(cw).select(F.col("avg_adherence").alias("schedule_adherence"),
                                      F.col("avg_shrinkage").alias("shrinkage"),
                                      F.col("avg_absenteeism").alias("absenteeism"))
-    return i.crossJoin(s).crossJoin(p).crossJoin(w)
+    return i.select("*", *[t.select(c).scalar().alias(c) for t in (s, p, w) for c in t.columns])
 
 
 def benchmark_scorecard(ci, cs, cp, cw, targets=rules.TARGETS) -> DataFrame:

@@ -45,10 +45,9 @@ def value_counts(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
 
 def score_distribution(df: DataFrame, col: str, count_name: str = "surveys") -> DataFrame:
     """Frequency and share of each value, in value order."""
-    total = df.agg(F.count(F.lit(1)).alias("__n"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     g = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    return (g.crossJoin(F.broadcast(total))
-             .select(col, count_name, round_half_up(rate_pct(F.col(count_name), F.col("__n")), 2).alias("share_pct"))
+    return (g.select(col, count_name, round_half_up(rate_pct(F.col(count_name), total), 2).alias("share_pct"))
              .orderBy(col))
 
 
@@ -74,25 +73,28 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
         (F.col("q3") + k * F.col("iqr")).alias("upper_fence"))
 
 
-def _outside(col: str):
+def _fence_values(df: DataFrame, col: str, k: float) -> dict:
+    """Each column of the one-row fences as a scalar subquery (computed once, before the scan)."""
+    f = iqr_fences(df, col, k)
+    return {c: f.select(c).scalar() for c in f.columns}
+
+
+def _outside(col: str, fences: dict):
     v = F.col(col).cast("double")
-    return (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
+    return (v < fences["lower_fence"]) | (v > fences["upper_fence"])
 
 
 def iqr_outlier_summary(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Fences, the number of rows strictly outside them and their share of all rows."""
-    f = iqr_fences(df, col, k)
-    j = df.select(col).crossJoin(F.broadcast(f))
-    out = j.groupBy("q1", "q3", "iqr", "lower_fence", "upper_fence").agg(
-        F.count_if(_outside(col)).alias("outliers"), F.count(F.lit(1)).alias("__n"))
-    return out.select("q1", "q3", "iqr", "lower_fence", "upper_fence", "outliers",
-                      round_half_up(rate_pct(F.col("outliers"), F.col("__n")), 2).alias("outlier_pct"))
+    fences = _fence_values(df, col, k)
+    out = df.agg(F.count_if(_outside(col, fences)).alias("outliers"), F.count(F.lit(1)).alias("__n"))
+    return out.select(*[fences[c].alias(c) for c in ("q1", "q3", "iqr", "lower_fence", "upper_fence")],
+                      "outliers", round_half_up(rate_pct(F.col("outliers"), F.col("__n")), 2).alias("outlier_pct"))
 
 
 def iqr_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
-    """Rows strictly outside the IQR fences of ``col`` (one-row fences, broadcast)."""
-    f = iqr_fences(df, col, k).select("lower_fence", "upper_fence")
-    return df.crossJoin(F.broadcast(f)).where(_outside(col)).drop("lower_fence", "upper_fence")
+    """Rows strictly outside the IQR fences of ``col``; the fences are a scalar subquery."""
+    return df.where(_outside(col, _fence_values(df, col, k)))
 
 
 def histogram(long: DataFrame, bins: dict[tuple[str, str], int]) -> DataFrame:
