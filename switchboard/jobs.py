@@ -827,3 +827,13 @@ def fault_roundtrip(spark, base, seed: int = SEED):
     return validation.fault_roundtrip(c["interaction_clean"], c["survey_clean"], c["performance_clean"],
                                       c["schedule_adherence_clean"], seed,
                                       store=_stored(spark, work_path(spark, "roundtrip")))
+
+
+def hourly_contact_volume(spark, base):
+    """Contacts and mean handle time per hour of day and channel."""
+    return kpi.hourly_contact_volume(_t(spark, base).ci)
+
+
+def repeat_contacts(spark, base, days: int = 7):
+    """Monthly repeat-contact rate: customers contacting again within ``days`` days."""
+    return kpi.repeat_contacts(_t(spark, base).ci, days)

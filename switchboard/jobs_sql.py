@@ -824,3 +824,19 @@ _reg("publish_final_tables", with_clean(" UNION ALL ".join(
     f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM {c}"
     for n, c in [("interaction_final", "ci"), ("survey_final", "cs"), ("performance_final", "cp"),
                  ("schedule_adherence_final", "cw")]), *ALL4))
+
+_HOUR = "TRY_CAST(nullif(regexp_extract(" + _time("interaction_time") + ", '^(\\d{1,2}):', 1), '') AS INTEGER)"
+_reg("hourly_contact_volume", with_clean(
+    f"SELECT CASE WHEN h BETWEEN 0 AND 23 THEN h END AS hour, channel, CAST(count(*) AS BIGINT) AS contacts, "
+    f"{_mean('handle_time_seconds')} AS avg_aht FROM (SELECT *, {_HOUR} AS h FROM ci) GROUP BY 1, 2", "ci"))
+
+# Repeat contacts by brute force: each contact looks for a later one of the same customer.
+_REPEAT = """SELECT c.d, (c.rn < c.n OR EXISTS (SELECT 1 FROM ci s WHERE s.person_id = c.person_id
+    AND s.interaction_date > c.d AND s.interaction_date <= c.d + 7)) AS rep
+  FROM (SELECT person_id, interaction_date AS d,
+          row_number() OVER (PARTITION BY person_id, interaction_date ORDER BY interaction_id) AS rn,
+          count(*) OVER (PARTITION BY person_id, interaction_date) AS n FROM ci) c"""
+_reg("repeat_contacts", with_clean(
+    f"SELECT strftime(d, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS contacts, "
+    f"CAST(count_if(rep) AS BIGINT) AS repeat_contacts, {_rhu(_rate('count_if(rep)', 'count(*)'))} AS repeat_rate_pct "
+    f"FROM rc GROUP BY 1", "ci", extra={"rc": _REPEAT}))

@@ -257,3 +257,43 @@ def team_ranking(team_perf: DataFrame, exclude=("Team Eta",)) -> DataFrame:
     kept = team_perf.where(~F.col("team_name").isin(*exclude)) if exclude else team_perf
     w = Window.orderBy(F.desc("avg_adherence"))
     return kept.select("team_name", "avg_adherence", F.rank().over(w).cast("int").alias("rank"))
+
+
+def hourly_contact_volume(ci: DataFrame) -> DataFrame:
+    """Per hour of day (0-23) and channel: contacts and mean handle time.
+
+    The hour is read from the time text after dropping any day-count prefix;
+    time text without a readable hour gives a NULL hour, kept as its own row
+    so every contact is counted.  Staffing plans use this arrival profile.
+    """
+    t = F.trim(F.substring_index(F.trim(F.col("interaction_time")), "days ", -1))
+    hour = F.regexp_extract(t, r"^(\d{1,2}):", 1)
+    hour = F.when(hour != "", hour.cast("int"))
+    hour = F.when((hour >= 0) & (hour <= 23), hour)
+    return (ci.groupBy(hour.alias("hour"), F.col("channel"))
+              .agg(F.count(F.lit(1)).alias("contacts"),
+                   exact_mean("handle_time_seconds").alias("avg_aht"))
+              .orderBy(F.col("hour").asc_nulls_last(), "channel"))
+
+
+def repeat_contacts(ci: DataFrame, days: int = 7) -> DataFrame:
+    """Per month: contacts, repeat contacts and the repeat-contact rate.
+
+    A contact is a repeat contact when the same customer (``person_id``)
+    contacts again within ``days`` days after it; of several contacts on one
+    day, all but the last are followed on that day.  A high rate means issues
+    are not solved on first contact.
+
+    Contacts are first counted per customer and day (a partial aggregate),
+    so even a customer holding a third of all contacts reaches the window
+    as at most one row per day; the window then looks one day ahead.
+    """
+    per_day = ci.groupBy("person_id", "interaction_date").agg(F.count(F.lit(1)).alias("__n"))
+    nxt = F.lead("interaction_date").over(Window.partitionBy("person_id").orderBy("interaction_date"))
+    follow = F.coalesce(F.datediff(nxt, F.col("interaction_date")) <= days, F.lit(False))
+    rep = per_day.select(_month("interaction_date").alias("month"), "__n",
+                         (F.col("__n") - 1 + follow.cast("int")).alias("__r"))
+    g = rep.groupBy("month").agg(F.sum("__n").alias("contacts"), F.sum("__r").alias("repeat_contacts"))
+    return g.select("month", "contacts", "repeat_contacts",
+                    round_half_up(rate_pct(F.col("repeat_contacts"), F.col("contacts")), 2)
+                    .alias("repeat_rate_pct")).orderBy("month")
