@@ -1,9 +1,10 @@
 """Window-based deduplication.
 
-Each operator partitions by the key so only rows sharing a key meet; keys
-repeat only through copies, so no partition is hot.  Rows with equal order
-values are broken by every other column, which makes the kept row independent
-of partitioning.
+Each operator partitions by the key so only rows sharing a key meet.  Keeping
+one row per key thins each key on the map side before the shuffle; ranking
+every copy of a key splits keys with very many rows over several tasks.
+Rows with equal order values are broken by every other column, which makes
+the result independent of partitioning.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from switchboard.session import checkpoint_dir
+
 
 def _tie_break(df: DataFrame, used: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
@@ -35,15 +38,79 @@ def dedup_composite(df: DataFrame, keys: list[str], fold_case: list[str] = ()) -
     return dedup_keep_first(df, key_cols)
 
 
-def suffix_rank(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """Add ``__rank``: the row's position within its key by ``order`` (1-based)."""
+# A key with more rows than this is ranked by the split path of suffix_rank.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are listed; any other key takes the window path.
+MAX_HOT_KEYS = 1000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
+             limit: int = MAX_HOT_KEYS) -> list:
+    """The non-NULL keys with more than ``min_rows`` rows, busiest first.
+
+    A one-column scan with a partial count per key; only the listed keys (at
+    most ``limit``) reach the driver.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__kc"))
+    rows = counts.where(F.col("__kc") > min_rows).orderBy(F.desc("__kc")).limit(limit).collect()
+    return [r[key] for r in rows]
+
+
+def _split_rank(df: DataFrame, key: str, order: list[Column], parts: int) -> DataFrame:
+    """``__rank`` for rows of a few very large keys, spread over ``parts`` tasks.
+
+    Rows are range-partitioned on (key, order, tie-break, row tag) and sorted
+    inside each partition, so a key's rows form consecutive runs across
+    neighbouring partitions.  A row's rank is the rows of its key in earlier
+    partitions plus its place in its own run.  The row tag only separates
+    rows that are equal in every column, whose relative order cannot change
+    the result.  The numbered rows are checkpointed so the run counts and
+    the rows they number come from one evaluation.
+    """
+    ties = _tie_break(df, [key])
+    tagged = df.withColumn("__tag", F.monotonically_increasing_id())
+    sort_cols = [F.col(key), *order, *ties, F.col("__tag")]
+    numbered = (tagged.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
+                .withColumn("__p", F.spark_partition_id())
+                .withColumn("__i", F.monotonically_increasing_id())
+                .checkpoint())
+    runs = numbered.groupBy("__p", key).agg(F.count(F.lit(1)).alias("__c"), F.min("__i").alias("__first"))
+    before = F.sum("__c").over(Window.partitionBy(key).orderBy("__p")) - F.col("__c")
+    runs = runs.select("__p", key, "__first", before.alias("__off"))
+    # one row per (partition, hot key): at most parts * MAX_HOT_KEYS rows
+    ranked = numbered.join(F.broadcast(runs), ["__p", key])
+    rank = F.col("__off") + F.col("__i") - F.col("__first") + 1
+    return ranked.withColumn("__rank", rank.cast("int")).drop("__tag", "__p", "__i", "__first", "__off")
+
+
+def suffix_rank(df: DataFrame, key: str, order: list[Column],
+                hot_rows: int | None = HOT_KEY_ROWS, split_parts: int | None = None) -> DataFrame:
+    """Add ``__rank``: the row's position within its key by ``order`` (1-based).
+
+    Keys are ranked by a window partitioned on the key.  A window puts all
+    rows of one key into one task, so keys with more than ``hot_rows`` rows
+    (found by :func:`hot_keys`) are ranked by a range-partitioned split
+    instead, giving the same ranks.  ``hot_rows=None`` (and streaming
+    input) uses the window alone.
+    """
     w = Window.partitionBy(key).orderBy(*order, *_tie_break(df, [key]))
-    return df.withColumn("__rank", F.row_number().over(w))
+    if hot_rows is None or df.isStreaming:
+        return df.withColumn("__rank", F.row_number().over(w))
+    hot = hot_keys(df, key, hot_rows)
+    if not hot:
+        return df.withColumn("__rank", F.row_number().over(w))
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    parts = split_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(*hot)
+    rest = df.where(~is_hot | F.col(key).isNull()).withColumn("__rank", F.row_number().over(w))
+    return rest.unionByName(_split_rank(df.where(is_hot), key, order, parts))
 
 
-def dedup_suffix(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def dedup_suffix(df: DataFrame, key: str, order: list[Column],
+                 hot_rows: int | None = HOT_KEY_ROWS, split_parts: int | None = None) -> DataFrame:
     """Keep every row; the n-th copy of a key (n > 1) becomes ``'<key>_<n>'``."""
-    ranked = suffix_rank(df, key, order)
+    ranked = suffix_rank(df, key, order, hot_rows, split_parts)
     new_key = F.when(F.col("__rank") > 1, F.concat(F.col(key), F.lit("_"), F.col("__rank").cast("string"))) \
         .otherwise(F.col(key))
     return ranked.withColumn(key, new_key).drop("__rank")

@@ -17,7 +17,7 @@ from switchboard.functions import (
     blank_to_null, cap_values, default_blank, map_category, merge_name, null_invalid,
     parse_dates, parse_months, sentence_case, to_decimal,
 )
-from switchboard.operators.dedup import dedup_composite, dedup_keep_first, dedup_suffix
+from switchboard.operators.dedup import HOT_KEY_ROWS, dedup_composite, dedup_keep_first, dedup_suffix
 from switchboard.operators.impute import (
     band_index, impute_band, impute_date, impute_discrete, impute_group_band,
 )
@@ -85,17 +85,20 @@ def handle_order():
 
 def clean_interactions(raw: DataFrame, seed: int = rules.DEFAULT_SEED,
                        mgr_default: str = rules.MANAGER_DEFAULT,
-                       keep: str = "suffix", fill_dates: bool = True) -> DataFrame:
+                       keep: str = "suffix", fill_dates: bool = True,
+                       hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Filter, rank copies, standardise: the clean interaction table.
 
     ``keep='suffix'`` keeps every row and renames the n-th copy of an id (by
     handle time, highest first, NULLs last) to ``'<id>_<n>'``;
     ``keep='first'`` keeps only the top copy.  The filter runs before the
-    ranking, which changes which rows count as copies.
+    ranking, which changes which rows count as copies.  Ids with more than
+    ``hot_rows`` copies are ranked over several tasks (see
+    :func:`~switchboard.operators.dedup.suffix_rank`).
     """
     kept = required_interactions(raw)
     if keep == "suffix":
-        ranked = dedup_suffix(kept, "interaction_id", handle_order())
+        ranked = dedup_suffix(kept, "interaction_id", handle_order(), hot_rows)
     elif keep == "first":
         ranked = dedup_keep_first(kept, ["interaction_id"], handle_order())
     else:
