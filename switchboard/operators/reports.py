@@ -19,20 +19,28 @@ def category_share(ci: DataFrame, cols=("channel", "call_disposition", "shift"))
     return g.withColumn("share_pct", round_half_up(rate_pct(F.col("rows"), total), 2))
 
 
+def interaction_breakdown(ci: DataFrame, by) -> DataFrame:
+    """Contacts, mean handle time (seconds and minutes) and callback rate per value of ``by``.
+
+    ``by`` is a column name or Column; one partial aggregate serves every
+    figure, and a caller selecting fewer figures lets Catalyst drop the rest.
+    """
+    n = F.count(F.lit(1))
+    cb = F.count_if(F.col("callback_flag") == "Yes")
+    g = ci.groupBy(by).agg(n.alias("interactions"), exact_mean("handle_time_seconds").alias("avg_aht"),
+                           cb.alias("callbacks"), round_half_up(rate_pct(cb, n), 2).alias("callback_rate"))
+    return g.withColumn("avg_aht_min", round_half_up(F.col("avg_aht") / 60, 1))
+
+
 def aht_by_team(ci: DataFrame) -> DataFrame:
     """Mean handle time and contacts per team, after title-casing team names."""
-    return (ci.groupBy(title_case("team_name").alias("team_name"))
-              .agg(F.count(F.lit(1)).alias("interactions"),
-                   exact_mean("handle_time_seconds").alias("avg_aht"))
-              .withColumn("avg_aht_min", round_half_up(F.col("avg_aht") / 60, 1)))
+    return interaction_breakdown(ci, title_case("team_name").alias("team_name")).select(
+        "team_name", "interactions", "avg_aht", "avg_aht_min")
 
 
 def callback_by_channel(ci: DataFrame) -> DataFrame:
     """Callback rate per channel."""
-    n = F.count(F.lit(1))
-    cb = F.count_if(F.col("callback_flag") == "Yes")
-    return ci.groupBy("channel").agg(n.alias("interactions"), cb.alias("callbacks"),
-                                     round_half_up(rate_pct(cb, n), 2).alias("callback_rate"))
+    return interaction_breakdown(ci, "channel").select("channel", "interactions", "callbacks", "callback_rate")
 
 
 def dsat_breakdown(cs: DataFrame, dims=("country", "channel")) -> DataFrame:

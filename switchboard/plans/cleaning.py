@@ -17,6 +17,7 @@ from switchboard.functions import (
     blank_to_null, cap_values, default_blank, map_category, merge_name, null_invalid,
     parse_dates, parse_months, sentence_case, to_decimal,
 )
+from switchboard.operators.columns import exclude_values, require_columns
 from switchboard.operators.dedup import HOT_KEY_ROWS, dedup_composite, dedup_keep_first, dedup_suffix
 from switchboard.operators.impute import (
     band_index, impute_band, impute_date, impute_discrete, impute_group_band,
@@ -74,8 +75,7 @@ def interaction_columns(df: DataFrame, seed: int = rules.DEFAULT_SEED,
 
 def required_interactions(raw: DataFrame) -> DataFrame:
     """Raw interactions with agent, customer and date present (blank counts as present)."""
-    return raw.where(F.col("agent_id").isNotNull() & F.col("person_id").isNotNull()
-                     & F.col("interaction_date").isNotNull())
+    return require_columns(raw, ["agent_id", "person_id", "interaction_date"])
 
 
 def handle_order():
@@ -122,7 +122,7 @@ def clean_performance(raw: DataFrame, clean_interactions_df: DataFrame,
     Copies are kept.  The fill band follows the raw team name, so a team
     found only through the donor still draws from the catch-all band.
     """
-    kept = (raw.where(F.col("employee_id").isNotNull() & F.col("agent_name").isNotNull())
+    kept = (require_columns(raw, ["employee_id", "agent_name"])
                .withColumn("__month", parse_months("month"))
                .where(F.col("__month").isNotNull()))
     donors = agent_donor_lookup(clean_interactions_df)
@@ -166,8 +166,7 @@ def clean_performance(raw: DataFrame, clean_interactions_df: DataFrame,
 
 def required_surveys(raw: DataFrame) -> DataFrame:
     """Surveys with customer, agent and a score other than 0."""
-    return raw.where(F.col("employee_id").isNotNull() & F.col("agent_id").isNotNull()
-                     & F.col("csat_score").isNotNull() & (F.col("csat_score") != 0))
+    return exclude_values(require_columns(raw, ["employee_id", "agent_id"]), "csat_score", [0])
 
 
 def survey_columns(df: DataFrame, seed: int = rules.DEFAULT_SEED,

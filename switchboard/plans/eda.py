@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.functions import normalize_time, title_case
+from switchboard.operators.columns import melt_measures, replace_values
 from switchboard.operators.impute import impute_constant, impute_median
 
 DURATIONS = ["handle_time_seconds", "hold_time_seconds", "wrap_time_seconds"]
@@ -27,7 +28,7 @@ def prepare_eda_interactions(ci: DataFrame) -> DataFrame:
 
 def prepare_eda_surveys(cs: DataFrame) -> DataFrame:
     """Relabel the country ``'United States'`` as ``'U.S.'``; everything else unchanged."""
-    return cs.replace({"United States": "U.S."}, subset=["country"])
+    return replace_values(cs, "country", {"United States": "U.S."})
 
 
 def prepare_eda_performance(cp: DataFrame) -> DataFrame:
@@ -44,6 +45,13 @@ def prepare_eda_schedule(cw: DataFrame) -> DataFrame:
              .withColumn("manager_name", title_case("manager_name"))
 
 
+def prepare_eda(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All four clean tables (keyed by raw table name) prepared for exploration."""
+    steps = {"interaction": prepare_eda_interactions, "survey_report": prepare_eda_surveys,
+             "performance": prepare_eda_performance, "schedule_adherence": prepare_eda_schedule}
+    return {name: steps[name](df) for name, df in tables.items()}
+
+
 # Measures summarised by describe_numeric, per prepared table.
 DESCRIBED = {
     "interaction": ["handle_time_seconds"],
@@ -98,12 +106,7 @@ def box_long(prepared: dict[str, DataFrame], series=BOX_SERIES) -> DataFrame:
 
 def compare_long(ps: DataFrame) -> DataFrame:
     """Hours and agent pairs, complete rows only, reshaped to (pair, type, value)."""
-    hours = ps.where(F.col("scheduled_hours").isNotNull() & F.col("actual_hours").isNotNull()).select(
-        F.lit("hours").alias("pair"), F.col("scheduled_hours").cast("double").alias("scheduled_hours"),
-        F.col("actual_hours").cast("double").alias("actual_hours")).unpivot(
-        ["pair"], ["scheduled_hours", "actual_hours"], "type", "value")
-    agents = ps.where(F.col("agents_scheduled").isNotNull() & F.col("agents_present").isNotNull()).select(
-        F.lit("agents").alias("pair"), F.col("agents_scheduled").cast("double").alias("agents_scheduled"),
-        F.col("agents_present").cast("double").alias("agents_present")).unpivot(
-        ["pair"], ["agents_scheduled", "agents_present"], "type", "value")
+    tagged = ps.withColumn("pair", F.lit("hours"))
+    hours = melt_measures(tagged, ["scheduled_hours", "actual_hours"], ["pair"])
+    agents = melt_measures(tagged.withColumn("pair", F.lit("agents")), ["agents_scheduled", "agents_present"], ["pair"])
     return hours.unionByName(agents)
