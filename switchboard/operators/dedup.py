@@ -44,16 +44,27 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 1000
 
 
+_HOT_SEEN: dict[tuple, list] = {}
+
+
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
              limit: int = MAX_HOT_KEYS) -> list:
     """The non-NULL keys with more than ``min_rows`` rows, busiest first.
 
     A one-column scan with a partial count per key; only the listed keys (at
-    most ``limit``) reach the driver.
+    most ``limit``) reach the driver.  The list is remembered per input plan
+    for the life of the process: it only steers which path ranks a key, and
+    both paths give the same ranks, so a list that has gone stale costs speed,
+    never correctness.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__kc"))
-    rows = counts.where(F.col("__kc") > min_rows).orderBy(F.desc("__kc")).limit(limit).collect()
-    return [r[key] for r in rows]
+    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, min_rows, limit)
+    if memo not in _HOT_SEEN:
+        counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__kc"))
+        rows = counts.where(F.col("__kc") > min_rows).orderBy(F.desc("__kc")).limit(limit).collect()
+        if len(_HOT_SEEN) > 256:
+            _HOT_SEEN.clear()
+        _HOT_SEEN[memo] = [r[key] for r in rows]
+    return list(_HOT_SEEN[memo])
 
 
 def _split_rank(df: DataFrame, key: str, order: list[Column], parts: int) -> DataFrame:
