@@ -837,3 +837,9 @@ def hourly_contact_volume(spark, base):
 def repeat_contacts(spark, base, days: int = 7):
     """Monthly repeat-contact rate: customers contacting again within ``days`` days."""
     return kpi.repeat_contacts(_t(spark, base).ci, days)
+
+
+def csat_by_handle_band(spark, base):
+    """CSAT and DSAT by handle-time band of the surveyed contact."""
+    t = _t(spark, base)
+    return kpi.csat_by_handle_band(t.cs, t.ci)

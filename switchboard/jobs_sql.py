@@ -840,3 +840,12 @@ _reg("repeat_contacts", with_clean(
     f"SELECT strftime(d, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS contacts, "
     f"CAST(count_if(rep) AS BIGINT) AS repeat_contacts, {_rhu(_rate('count_if(rep)', 'count(*)'))} AS repeat_rate_pct "
     f"FROM rc GROUP BY 1", "ci", extra={"rc": _REPEAT}))
+
+_BAND = "CASE WHEN h / 60 >= 30 THEN '30+ min' WHEN h / 60 >= 20 THEN '20-30 min' WHEN h / 60 >= 10 THEN '10-20 min' " \
+        "WHEN h / 60 >= 5 THEN '5-10 min' WHEN h / 60 >= 0 THEN '0-5 min' ELSE 'unknown' END"
+_reg("csat_by_handle_band", with_clean(
+    f"SELECT {_BAND} AS band, CAST(count(*) AS BIGINT) AS total_surveys, {_rhu(_mean('csat_score'))} AS avg_csat, "
+    f"{_cnt_if(chr(39).join(['dsat_flag = ', 'Yes', '']))} AS dsat_count, "
+    f"{_rhu(_rate(chr(39).join(['count_if(dsat_flag = ', 'Yes', ')']), 'count(*)'))} AS dsat_rate_pct "
+    f"FROM (SELECT s.*, i.handle_time_seconds AS h FROM cs s LEFT JOIN ci i ON s.interaction_id = i.interaction_id) "
+    f"GROUP BY 1", "cs", "ci"))

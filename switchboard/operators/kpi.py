@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from switchboard import rules
 from switchboard.functions import exact_mean, rate_pct, round_half_up, title_case
 
 DISPOSITION_RATES = {
@@ -297,3 +298,27 @@ def repeat_contacts(ci: DataFrame, days: int = 7) -> DataFrame:
     return g.select("month", "contacts", "repeat_contacts",
                     round_half_up(rate_pct(F.col("repeat_contacts"), F.col("contacts")), 2)
                     .alias("repeat_rate_pct")).orderBy("month")
+
+
+def csat_by_handle_band(cs: DataFrame, ci: DataFrame, bands=None) -> DataFrame:
+    """CSAT and DSAT of surveys grouped by the handle-time band of the surveyed contact.
+
+    Surveys join clean interactions on ``interaction_id`` (an id names its
+    first copy); surveys whose contact is missing or has no handle time fall
+    in the ``'unknown'`` band, so every survey is counted once.  Both sides
+    are shuffled on the id, and adaptive execution splits the partition of a
+    very busy id.
+    """
+    bands = bands or rules.HANDLE_BANDS
+    mins = F.col("__h") / 60
+    label = None
+    for lo, name in reversed(bands):
+        cond = mins >= lo
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    label = label.otherwise(F.lit("unknown"))
+    order = F.coalesce(*[F.when(F.col("band") == name, F.lit(i)) for i, (_, name) in enumerate(bands)],
+                       F.lit(len(bands)))
+    h = ci.select("interaction_id", F.col("handle_time_seconds").alias("__h"))
+    j = cs.select("interaction_id", "csat_score", "dsat_flag").join(h, "interaction_id", "left")
+    g = j.groupBy(label.alias("band")).agg(*dsat_aggs())
+    return g.orderBy(order).select("band", "total_surveys", "avg_csat", "dsat_count", "dsat_rate_pct")

@@ -124,3 +124,6 @@ TARGETS = {
 ADHERENCE_TARGET = 85.0
 
 DEFAULT_SEED = 42
+
+# Handle-time bands (lower edge in minutes, label) for CSAT by handle time; the last is open-ended.
+HANDLE_BANDS = [(0, "0-5 min"), (5, "5-10 min"), (10, "10-20 min"), (20, "20-30 min"), (30, "30+ min")]
