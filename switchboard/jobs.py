@@ -830,7 +830,7 @@ def fault_roundtrip(spark, base, seed: int = SEED):
 
 
 def hourly_contact_volume(spark, base):
-    """Contacts and mean handle time per hour of day and channel."""
+    """Contacts, mean handle time and abandonment per hour of day and channel."""
     return kpi.hourly_contact_volume(_t(spark, base).ci)
 
 

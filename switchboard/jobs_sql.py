@@ -828,7 +828,10 @@ _reg("publish_final_tables", with_clean(" UNION ALL ".join(
 _HOUR = "TRY_CAST(nullif(regexp_extract(" + _time("interaction_time") + ", '^(\\d{1,2}):', 1), '') AS INTEGER)"
 _reg("hourly_contact_volume", with_clean(
     f"SELECT CASE WHEN h BETWEEN 0 AND 23 THEN h END AS hour, channel, CAST(count(*) AS BIGINT) AS contacts, "
-    f"{_mean('handle_time_seconds')} AS avg_aht FROM (SELECT *, {_HOUR} AS h FROM ci) GROUP BY 1, 2", "ci"))
+    f"{_mean('handle_time_seconds')} AS avg_aht, "
+    f"{_cnt_if(chr(39).join(['call_disposition = ', 'Abandoned', '']))} AS abandoned, "
+    f"{_rhu(_rate(chr(39).join(['count_if(call_disposition = ', 'Abandoned', ')']), 'count(*)'))} AS abandonment_rate "
+    f"FROM (SELECT *, {_HOUR} AS h FROM ci) GROUP BY 1, 2", "ci"))
 
 # Repeat contacts by brute force: each contact looks for a later one of the same customer.
 _REPEAT = """SELECT c.d, (c.rn < c.n OR EXISTS (SELECT 1 FROM ci s WHERE s.person_id = c.person_id

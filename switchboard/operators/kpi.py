@@ -261,19 +261,24 @@ def team_ranking(team_perf: DataFrame, exclude=("Team Eta",)) -> DataFrame:
 
 
 def hourly_contact_volume(ci: DataFrame) -> DataFrame:
-    """Per hour of day (0-23) and channel: contacts and mean handle time.
+    """Per hour of day (0-23) and channel: contacts, mean handle time and abandonment.
 
     The hour is read from the time text after dropping any day-count prefix;
     time text without a readable hour gives a NULL hour, kept as its own row
-    so every contact is counted.  Staffing plans use this arrival profile.
+    so every contact is counted.  Staffing plans use this arrival profile, and
+    the abandonment rate shows the hours where callers give up waiting.
     """
+    n = F.count(F.lit(1))
+    ab = F.count_if(F.col("call_disposition") == "Abandoned")
     t = F.trim(F.substring_index(F.trim(F.col("interaction_time")), "days ", -1))
     hour = F.regexp_extract(t, r"^(\d{1,2}):", 1)
     hour = F.when(hour != "", hour.cast("int"))
     hour = F.when((hour >= 0) & (hour <= 23), hour)
     return (ci.groupBy(hour.alias("hour"), F.col("channel"))
-              .agg(F.count(F.lit(1)).alias("contacts"),
-                   exact_mean("handle_time_seconds").alias("avg_aht"))
+              .agg(n.alias("contacts"),
+                   exact_mean("handle_time_seconds").alias("avg_aht"),
+                   ab.alias("abandoned"),
+                   round_half_up(rate_pct(ab, n), 2).alias("abandonment_rate"))
               .orderBy(F.col("hour").asc_nulls_last(), "channel"))
 
 

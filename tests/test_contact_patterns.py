@@ -7,10 +7,10 @@ from switchboard.operators import kpi
 
 
 def _rows(spark, rows):
-    rows = [(*r[:5], None if r[5] is None else Decimal(r[5])) for r in rows]
+    rows = [(*r[:5], None if r[5] is None else Decimal(r[5]), r[6] if len(r) > 6 else "Resolved") for r in rows]
     return spark.createDataFrame(
         rows, "interaction_id string, person_id bigint, interaction_date date, interaction_time string, "
-              "channel string, handle_time_seconds decimal(10,2)")
+              "channel string, handle_time_seconds decimal(10,2), call_disposition string")
 
 
 def brute_repeats(rows, days=7):
@@ -50,12 +50,14 @@ def test_repeat_contacts_with_one_hot_customer(spark):
 
 def test_hourly_volume_counts_every_contact(spark):
     d = dt.date(2024, 1, 1)
-    rows = [("x1", 1, d, "09:15:00", "Call", 100), ("x2", 1, d, "9:59:59", "Call", 200),
+    rows = [("x1", 1, d, "09:15:00", "Call", 100, "Abandoned"), ("x2", 1, d, "9:59:59", "Call", 200, None),
             ("x3", 1, d, "1 days 23:00:00", "Chat", 50), ("x4", 1, d, None, "Chat", 10),
             ("x5", 1, d, "27:00:00", "Chat", 10), ("x6", 1, d, "noon", "Chat", None)]
     out = kpi.hourly_contact_volume(_rows(spark, rows)).collect()
     by = {(r["hour"], r["channel"]): (r["contacts"], r["avg_aht"]) for r in out}
     assert by[(9, "Call")] == (2, 150.0)
+    nine = [r for r in out if r["hour"] == 9][0]
+    assert (nine["abandoned"], nine["abandonment_rate"]) == (1, 50.0)
     assert by[(23, "Chat")] == (1, 50.0)
     assert by[(None, "Chat")][0] == 3
     assert sum(r["contacts"] for r in out) == len(rows)
