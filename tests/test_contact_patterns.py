@@ -62,3 +62,17 @@ def test_hourly_volume_counts_every_contact(spark):
     assert by[(None, "Chat")][0] == 3
     assert sum(r["contacts"] for r in out) == len(rows)
     assert [r["hour"] for r in out] == sorted([r["hour"] for r in out], key=lambda h: (h is None, h))
+
+
+def test_csat_by_handle_band_edges(spark):
+    ci = spark.createDataFrame(
+        [("i1", Decimal(0)), ("i2", Decimal(299.99)), ("i3", Decimal(300)), ("i4", Decimal(1800)), ("i5", None)],
+        "interaction_id string, handle_time_seconds decimal(10,2)")
+    cs = spark.createDataFrame(
+        [("i1", Decimal(6), "No"), ("i2", Decimal(2), "Yes"), ("i3", Decimal(4), "No"), ("i4", Decimal(1), "Yes"),
+         ("i5", Decimal(5), "No"), ("missing", Decimal(3), "No")],
+        "interaction_id string, csat_score decimal(5,2), dsat_flag string")
+    out = kpi.csat_by_handle_band(cs, ci).collect()
+    got = {r["band"]: (r["total_surveys"], r["avg_csat"], r["dsat_count"]) for r in out}
+    assert got == {"0-5 min": (2, 4.0, 1), "5-10 min": (1, 4.0, 0), "30+ min": (1, 1.0, 1), "unknown": (2, 4.0, 0)}
+    assert [r["band"] for r in out] == ["0-5 min", "5-10 min", "30+ min", "unknown"]
