@@ -67,6 +67,21 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
     return list(_HOT_SEEN[memo])
 
 
+def numbered_runs(df: DataFrame, key: str, order: list[Column], parts: int) -> DataFrame:
+    """Rows range-partitioned and sorted on (key, order, tie-break, row tag), checkpointed.
+
+    Adds ``__p`` (the partition) and ``__i`` (increasing in sorted order
+    within the partition); a key's rows form one run per partition.
+    """
+    ties = _tie_break(df, [key])
+    tagged = df.withColumn("__tag", F.monotonically_increasing_id())
+    sort_cols = [F.col(key), *order, *ties, F.col("__tag")]
+    return (tagged.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
+            .withColumn("__p", F.spark_partition_id())
+            .withColumn("__i", F.monotonically_increasing_id())
+            .checkpoint())
+
+
 def _split_rank(df: DataFrame, key: str, order: list[Column], parts: int) -> DataFrame:
     """``__rank`` for rows of a few very large keys, spread over ``parts`` tasks.
 
@@ -78,13 +93,7 @@ def _split_rank(df: DataFrame, key: str, order: list[Column], parts: int) -> Dat
     the result.  The numbered rows are checkpointed so the run counts and
     the rows they number come from one evaluation.
     """
-    ties = _tie_break(df, [key])
-    tagged = df.withColumn("__tag", F.monotonically_increasing_id())
-    sort_cols = [F.col(key), *order, *ties, F.col("__tag")]
-    numbered = (tagged.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
-                .withColumn("__p", F.spark_partition_id())
-                .withColumn("__i", F.monotonically_increasing_id())
-                .checkpoint())
+    numbered = numbered_runs(df, key, order, parts)
     runs = numbered.groupBy("__p", key).agg(F.count(F.lit(1)).alias("__c"), F.min("__i").alias("__first"))
     before = F.sum("__c").over(Window.partitionBy(key).orderBy("__p")) - F.col("__c")
     runs = runs.select("__p", key, "__first", before.alias("__off"))

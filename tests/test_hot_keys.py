@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from switchboard.operators.dedup import dedup_suffix, hot_keys
+from switchboard.operators.dedup import dedup_suffix, hot_keys, numbered_runs
 from switchboard.plans import cleaning
 from switchboard.sources import read_raw
 from tests.compare import diff
@@ -35,3 +35,12 @@ def test_one_id_holding_most_rows(spark):
     assert diff([tuple(r) for r in got], [tuple(r) for r in want]) is None
     ids = [r["interaction_id"] for r in got]
     assert len(ids) == len(set(ids)) == len(rows)
+
+
+def test_hot_id_spreads_over_partitions(spark):
+    rows = [("HOT", f"a{i}", Decimal(i % 97)) for i in range(5000)] + [("HOT", "same", Decimal(1))] * 2000
+    df = spark.createDataFrame(rows, "interaction_id string, agent_id string, handle_time_seconds decimal(10,2)")
+    numbered = numbered_runs(df, "interaction_id", [F.col("handle_time_seconds").desc_nulls_last()], 8)
+    sizes = [r["count"] for r in numbered.groupBy("__p").count().collect()]
+    # one id, yet no partition holds much more than its share, exact copies included
+    assert len(sizes) >= 6 and max(sizes) < 2 * len(rows) / 8
