@@ -15,6 +15,8 @@ from switchboard.llm.language import identify_language, train_models
 from switchboard.llm.mixing import mix_sources
 from switchboard.llm.pieces import encode_pieces
 from switchboard.llm.sampling import held_out
+from switchboard.llm.search import top_products
+from switchboard.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +45,18 @@ def language_labels(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     return identify_language(docs.select("doc_id", "text"), train_models(docs)).select(
         "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "entropy", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document by a classifier learned from the labels not held out."""
+    docs = _table(spark, folder, "documents")
+    scored = score_toxicity(docs, train_toxicity(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of the largest inner product, components in whole 64ths."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("v"))
+    return top_products(vectors, F.col("vec_id") % 20 == 0, 20, "vec_id", "v").select(
+        "query_id", "rank", "vec_id", F.col("score").cast("long"))

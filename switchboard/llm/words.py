@@ -37,15 +37,18 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 _VALUE = mixed(np.arange(1, 257, dtype=_U) * _U(_STEP))
+_MARK = np.arange(256) < 128
+_MARK[[*range(65, 91), *range(97, 123)]] = False
 _LOWER = _VALUE.copy()
 _LOWER[65:91] = _VALUE[97:123]
 
 
-def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each run ``values[start:end]``, the same wherever the run stands."""
+def run_hashes(values: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the runs ``values[start:end]``, the same wherever a run stands; one array for each of ``ends``."""
     total = np.zeros(len(values) + 1, dtype=_U)
     np.cumsum(values * _power(_STEP, len(values)), out=total[1:])
-    return mixed((total[ends] - total[starts]) * _power(_BACK, len(values) + 1)[starts])
+    back = _power(_BACK, len(values) + 1)[starts]
+    return [mixed((total[e] - total[starts]) * back) for e in ends]
 
 
 @dataclass
@@ -57,20 +60,27 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    prefixes: list[np.ndarray]
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; ``lower`` hashes A-Z as a-z."""
-    inside = ~_SPACE[data]
+def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False, letters: bool = False,
+             prefixes: tuple[int, ...] = ()) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``.
+
+    ``lower`` hashes A-Z as a-z; ``letters`` also ends words at ASCII digits and
+    marks; ``prefixes`` asks for hashes of the first so many bytes of each word.
+    """
+    inside = ~(_MARK if letters else _SPACE)[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
-    cuts = offsets[:-1][offsets[:-1] < offsets[1:]]
-    begins[cuts] = inside[cuts]
-    stops[offsets[1:][offsets[:-1] < offsets[1:]] - 1] |= inside[offsets[1:][offsets[:-1] < offsets[1:]] - 1]
+    full = offsets[:-1] < offsets[1:]
+    heads, tails = offsets[:-1][full], offsets[1:][full] - 1
+    begins[heads], stops[tails] = inside[heads], inside[tails]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = run_hashes((_LOWER if lower else _VALUE)[data], starts, ends)
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
+    hashes, *parts = run_hashes((_LOWER if lower else _VALUE)[data], starts, ends,
+                                *(np.minimum(starts + n, ends) for n in prefixes))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes, parts)
 
 
 def text_blocks(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
