@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.llm.fingerprints import edited_neighbours
 from switchboard.llm.language import identify_language, train_models
 from switchboard.llm.mixing import mix_sources
 from switchboard.llm.pieces import encode_pieces
 from switchboard.llm.sampling import held_out
 from switchboard.llm.search import top_products
+from switchboard.llm.secrets import BASE, scan_secrets, written
 from switchboard.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -60,3 +62,18 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("v"))
     return top_products(vectors, F.col("vec_id") % 20 == 0, 20, "vec_id", "v").select(
         "query_id", "rank", "vec_id", F.col("score").cast("long"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts per kind, a digest of the plain finds, and all spans."""
+    found = scan_secrets(_table(spark, folder, "documents"), keep=["doc_id"])
+    counts = [F.expr(f"cast(size(filter(base_spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in BASE]
+    return found.select(
+        "doc_id", *counts, F.sha2(written(F.col("base_spans")), 256).alias("base_sha256"),
+        written(F.array_sort(F.concat("base_spans", "added_spans"))).alias("spans"),
+        F.size("live_spans").cast("long").alias("n_live"))
+
+
+def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and of an edit of it, and how alike they and the next document's are."""
+    return edited_neighbours(_table(spark, folder, "documents"))
