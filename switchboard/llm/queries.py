@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.llm.fingerprints import edited_neighbours
+from switchboard.llm.jaccard import near_duplicates
 from switchboard.llm.language import identify_language, train_models
 from switchboard.llm.mixing import mix_sources
 from switchboard.llm.pieces import encode_pieces
@@ -77,3 +78,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and of an edit of it, and how alike they and the next document's are."""
     return edited_neighbours(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near copies that every document belongs to, by shared runs of five words."""
+    return near_duplicates(_table(spark, folder, "documents"))
