@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.llm.components import components
+from switchboard.llm.filters import key_filter, may_hold
 from switchboard.llm.store import stored
 from switchboard.llm.words import mixed, text_blocks, words_of
 
@@ -27,7 +28,6 @@ FURTHER_ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 FREQUENT = 1 << 16  # frequent tokens that get a rank of their own, which bounds what tasks are sent
 COUNTED = 3  # times a token stands in one block of texts before it is counted as perhaps frequent
 CHAINED = 12  # first tokens of a set through which links are sought before full lists
-FILTER_WORDS = 1 << 18  # of 64 bits
 _BLOCK = 1 << 18
 _U = np.uint64
 
@@ -102,23 +102,20 @@ def _sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFra
 
     A filter of fixed size spares most other texts the way through the shuffle.
     """
-    bits = np.zeros(FILTER_WORDS, dtype=np.int64)
-    for at, value in keys.groupBy(F.expr(f"pmod(shiftright(key, 6), {FILTER_WORDS})")).agg(
-            F.expr("bit_or(shiftleft(1L, cast(pmod(key, 64) as int)))")).collect():
-        bits[at] = value
+    bits = key_filter(keys)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0), _BLOCK):
                 sets = list(shingle_sets(data, offsets, words))
                 own = np.array([s.sum(dtype=_U) ^ _U(len(s)) for s in sets], dtype=_U).view(np.int64)
-                sought = bits[(own >> 6) % FILTER_WORDS].view(_U) >> (own % 64).astype(_U) & _U(1)
+                sought = may_hold(bits, own)
                 sets = [s for s, yes in zip(sets, sought) if yes]
                 firsts = [[s[np.argpartition(mixed(s ^ _U(o)), p - 1)[:p]].tobytes() if p else b""
                            for s in sets for p in [prefix_length(len(s), percent) if len(s) else 0]]
                           for o in FURTHER_ORDERS]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[sought == 1]), pa.array([s.tobytes() for s in sets], pa.binary()),
+                    [pa.array(own[sought]), pa.array([s.tobytes() for s in sets], pa.binary()),
                      *(pa.array(f, pa.binary()) for f in firsts)], ["key", "tokens", "first_2", "first_3"])
 
     built = docs.mapInArrow(build, "key long, tokens binary, first_2 binary, first_3 binary")

@@ -15,6 +15,7 @@ from switchboard.llm.fingerprints import edited_neighbours
 from switchboard.llm.jaccard import near_duplicates
 from switchboard.llm.language import identify_language, train_models
 from switchboard.llm.mixing import mix_sources
+from switchboard.llm.phrases import remove_repeats
 from switchboard.llm.pieces import encode_pieces
 from switchboard.llm.sampling import held_out
 from switchboard.llm.search import top_products
@@ -83,3 +84,9 @@ def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies that every document belongs to, by shared runs of five words."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_phrase_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many stand in passages repeated elsewhere, and a digest of the others."""
+    return remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
