@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +25,14 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False only for keys that are surely not in the filter."""
     keys = keys.view(np.int64)
     return (bits[(keys >> 6) % FILTER_WORDS].view(np.uint64) >> (keys % 64).astype(np.uint64) & np.uint64(1)) == 1
+
+
+def sifted(rows: DataFrame, keys: DataFrame, key_col: str) -> DataFrame:
+    """``rows`` without most of those whose long ``key_col`` is not in the column ``key``, ahead of a join."""
+    bits, at = key_filter(keys), rows.columns.index(key_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(bits, batch.column(at).to_numpy())))
+
+    return rows.mapInArrow(run, rows.schema)

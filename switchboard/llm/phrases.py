@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.llm.filters import key_filter, may_hold
+from switchboard.llm.filters import key_filter, may_hold, sifted
 from switchboard.llm.store import stored
 from switchboard.llm.words import Words, run_hashes, text_blocks, words_of
 
@@ -188,7 +188,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     readers = shares.join(copies, "owner").select(
         "owner", "row", F.lit(None).cast("array<int>").alias("places"),
         (F.pmod(F.xxhash64("row"), F.col("copies")) + 1).cast("int").alias("copy"))
-    involved = texts.select("row", "text").dropDuplicates(["row"])
+    involved = sifted(texts.select("row", "text"), shares.select(F.col("row").alias("key")), "row").dropDuplicates(
+        ["row"])
     dealt = owners.union(readers).join(involved, "row").repartition("owner", "copy").sortWithinPartitions(
         "owner", "copy", F.col("places").isNull())
     found = stored(_located(dealt.select("owner", "row", "places", "text"), window), "found")

@@ -20,6 +20,7 @@ from switchboard.llm.pieces import encode_pieces
 from switchboard.llm.sampling import held_out
 from switchboard.llm.search import top_products
 from switchboard.llm.secrets import BASE, scan_secrets, written
+from switchboard.llm.suffixes import repeated_stretches
 from switchboard.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -90,3 +91,8 @@ def repeated_phrase_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many stand in passages repeated elsewhere, and a digest of the others."""
     return remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another, or has twice."""
+    return repeated_stretches(_table(spark, folder, "documents"))
