@@ -202,25 +202,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def keys_of(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
 
-    turn = Window.partitionBy("token").orderBy(F.xxhash64("token", "key"), "key")
-    chains = shared.where(F.col("place") < CHAINED).select(
-        "key", "n", "place", *(F.lag(c).over(turn).alias(f"other_{c}") for c in ("key", "n", "place")))
-    possible = 1 + F.least(F.col("n") - 1 - F.col("place"), F.col("other_n") - 1 - F.col("other_place"))
-    tried = stored(chains.where((100 + percent) * possible >= percent * (F.col("n") + F.col("other_n"))).select(
-        F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct(), "tried")
-    sets = stored(_sets(texts.select("text"), keys_of(tried), words, percent), "sets")
-    links = stored(_links(tried, sets, percent), "links")
-    roots = components(links)
-
-    grouped = shared.join(roots, F.col("key") == F.col("node"), "left").withColumn(
-        "root", F.coalesce("root", "key")).drop("node")
-    mixed_groups = grouped.withColumn("low", F.min("root").over(by_token)).withColumn(
-        "high", F.max("root").over(by_token)).where("low < high")
-    rest = stored(_across(mixed_groups, percent).join(tried, ["a", "b"], "left_anti"), "rest")
-    if not rest.isEmpty():
-        new = keys_of(rest).join(sets, "key", "left_anti")
-        sets = sets.union(stored(_sets(texts.select("text"), new, words, percent), "sets"))
-        roots = components(links.union(stored(_links(rest, sets, percent), "links")))
+    def grouped(roots: DataFrame) -> DataFrame:
+        """Rows of the tokens whose sets are still in several groups."""
+        known = shared.join(roots, F.col("key") == F.col("node"), "left").withColumn(
+            "root", F.coalesce("root", "key")).drop("node")
+        return known.withColumn("low", F.min("root").over(by_token)).withColumn(
+            "high", F.max("root").over(by_token)).where("low < high")
+
+    def chained(rows: DataFrame, seed: int) -> DataFrame:
+        """Pairs of neighbours of different groups among each token's sets in a drawn order."""
+        turn = Window.partitionBy("token").orderBy(F.xxhash64(F.lit(seed), "token", "key"), "key")
+        near = rows.select("key", "n", "place", "root", *(
+            F.lag(c).over(turn).alias(f"other_{c}") for c in ("key", "n", "place", "root")))
+        possible = 1 + F.least(F.col("n") - 1 - F.col("place"), F.col("other_n") - 1 - F.col("other_place"))
+        return near.where((F.col("root") != F.col("other_root"))
+                          & ((100 + percent) * possible >= percent * (F.col("n") + F.col("other_n")))).select(
+            F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct()
+
+    tried = sets = links = roots = None
+    for step in ("first tokens", "all tokens", "full lists"):
+        if step == "first tokens":
+            pairs = chained(shared.where(F.col("place") < CHAINED).withColumn("root", F.col("key")), 1)
+        else:
+            left = grouped(roots)
+            pairs = (chained(left, 2) if step == "all tokens" else _across(left, percent)).join(
+                tried, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        if tried is not None and pairs.isEmpty():
+            continue
+        new = keys_of(pairs) if sets is None else keys_of(pairs).join(sets, "key", "left_anti")
+        found = stored(_sets(texts.select("text"), new, words, percent), "sets")
+        sets = found if sets is None else sets.union(found)
+        linked = stored(_links(pairs, sets, percent), "links")
+        tried, links = (pairs, linked) if tried is None else (tried.union(pairs), links.union(linked))
+        roots = components(links)
 
     labelled = stored(rows.join(roots, F.col("key") == F.col("node"), "left").select(
         "id", "n", F.coalesce("root", "key").alias("root")), "labelled")

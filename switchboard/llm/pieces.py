@@ -143,7 +143,7 @@ class PieceCodec:
             else:
                 ends = origin[np.minimum(np.cumsum(self.width[ids]), len(origin) - 1)]
             yield (np.concatenate([[self.begin], ids, [self.end]]).astype("<u4"),
-                   np.concatenate([[0], ends, ends[-1:]]).astype("<u4"))
+                   np.concatenate([[0], ends, ends[-1:] if len(ends) else [0]]).astype("<u4"))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; the space put in front when encoding is taken off again."""
