@@ -12,13 +12,16 @@ def _col(c) -> Column:
 
 
 def round_half_up(c, places: int = 2) -> Column:
-    """``floor(x * 10^p + 0.5) / 10^p`` as a double.
+    """``x`` to ``places`` places as a double, ties going up.
 
-    Spelled out so results do not depend on an engine's treatment of binary
-    ties in ``round``.
+    The scaled value is first read as a decimal of 6 places, so that a tie such
+    as 75.445 or 3.625, which a double holds slightly too low, still goes up.
+    Values beyond the range of that decimal have no such places and stay as they are.
     """
     scale = 10 ** places
-    return (F.floor(_col(c).cast("double") * scale + 0.5) / scale).cast("double")
+    scaled = _col(c).cast("double") * scale
+    exact = F.floor(scaled.try_cast(T.DecimalType(28, 6)) + F.lit("0.5").cast(T.DecimalType(2, 1))).cast("double")
+    return F.coalesce(exact, scaled) / scale
 
 
 def to_decimal(c, precision: int = 10, scale: int = 2) -> Column:

@@ -21,7 +21,7 @@ def _u(name: str, *keys: str) -> str:
 
 def _rhu(x: str, places: int = 2) -> str:
     s = 10 ** places
-    return f"(floor(CAST({x} AS DOUBLE) * {s} + 0.5) / {s})"
+    return f"(CAST(floor(CAST(CAST({x} AS DOUBLE) * {s} AS DECIMAL(28, 6)) + 0.5) AS DOUBLE) / {s})"
 
 
 def _dates(c: str) -> str:
@@ -773,8 +773,8 @@ _HSTATS = (f"SELECT table_name, column_name, min(value) AS lo, max(value) AS hi,
            "CASE WHEN min(value) = max(value) THEN 1 ELSE any_value(bins) END AS nb FROM hl JOIN hb USING (table_name, column_name) "
            "GROUP BY table_name, column_name")
 _HS2 = "SELECT *, (hi - lo) / nb AS w FROM hs0"
-_HCNT = ("SELECT table_name, column_name, CASE WHEN w = 0 THEN 1 ELSE least(CAST(floor((value - lo) / w) AS INTEGER) + 1, nb) END "
-         "AS bin, count(*) AS rows FROM hl JOIN hs USING (table_name, column_name) GROUP BY ALL")
+_HCNT = ("SELECT table_name, column_name, CASE WHEN w = 0 THEN 1 "
+         "ELSE len(list_filter(range(0, nb), lambda i: lo + i * w <= value)) END AS bin, count(*) AS rows FROM hl JOIN hs USING (table_name, column_name) GROUP BY ALL")
 _reg("histogram", with_clean(
     "SELECT g.table_name, g.column_name, CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * g.w AS bin_low, "
     "CASE WHEN g.bin = g.nb THEN g.hi ELSE g.lo + g.bin * g.w END AS bin_high, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows, "

@@ -116,8 +116,11 @@ def histogram(long: DataFrame, bins: dict[tuple[str, str], int]) -> DataFrame:
                  .withColumn("w", (F.col("hi") - F.col("lo")) / F.col("nb"))
     keys = ["table_name", "column_name"]
     j = data.drop("bins").join(F.broadcast(stats.select(*keys, "lo", "nb", "w")), keys)
-    b = F.when(F.col("w") == 0, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int") + 1, F.col("nb")))
+    # the division may miss a bin by one next to an edge, so the edges themselves decide
+    near = F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int") + 1
+    near = near - (F.col("value") < F.col("lo") + (near - 1) * F.col("w")).cast("int") \
+        + (F.col("value") >= F.col("lo") + near * F.col("w")).cast("int")
+    b = F.when(F.col("w") == 0, F.lit(1)).otherwise(F.greatest(F.lit(1), F.least(near, F.col("nb"))))
     counts = j.groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     grid = stats.select(*keys, "lo", "hi", "w", "nb", "column_mean",
                         F.explode(F.sequence(F.lit(1), F.col("nb"))).alias("bin"))

@@ -20,10 +20,10 @@ from switchboard.streaming import cleaning as sc
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream of one raw table: ``<table>.parquet`` files (or folders) in ``folder``."""
+    """A file stream of one raw table: the file, or all part files of the folder, ``<table>*.parquet`` in ``folder``."""
     schema = {"interaction": RAW_INTERACTION, "survey_report": RAW_SURVEY}[table]
     return conform(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                   .option("pathGlobFilter", f"{table}*.parquet").parquet(folder), schema)
+                   .parquet(f"{folder}/{table}*.parquet"), schema)
 
 
 def stream_clean_interactions(spark: SparkSession, base: str, seed: int = rules.DEFAULT_SEED) -> DataFrame:
