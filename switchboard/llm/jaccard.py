@@ -6,7 +6,9 @@ tokens stand last in it, so they hardly ever bring sets together. Candidates
 must share first tokens in the further orders too before they are compared in
 full. Links are first sought along chains through each token's sets; what is
 then in one group needs no further comparison, so a large group of copies
-costs about its size, and only pairs across groups are listed in full.
+costs about its size. A short bitmap of each set tells how much two sets differ
+at least: it leads sets outside a group to their likeliest partner in it, and
+then leaves few pairs across groups to be listed in full.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ WORDS, PERCENT = 5, 75
 FURTHER_ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 FREQUENT = 1 << 16  # frequent tokens that get a rank of their own, which bounds what tasks are sent
 COUNTED = 3  # times a token stands in one block of texts before it is counted as perhaps frequent
-CHAINED = 12  # first tokens of a set through which links are sought before full lists
+CHAINED = 12  # first tokens of a set through which links are sought along chains
+BITS = 512  # of a set's bitmap, a multiple of 64
 _BLOCK = 1 << 18
 _U = np.uint64
 
@@ -49,8 +52,16 @@ def prefix_length(n: int, percent: int = PERCENT) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def bitmap(tokens: np.ndarray) -> bytes:
+    """Whether an odd number of tokens falls to each of ``BITS`` places.
+
+    Two sets differ in at least as many tokens as their bitmaps do in bits.
+    """
+    return np.packbits(np.bincount((tokens % _U(BITS)).astype(np.int64), minlength=BITS) & 1 == 1).tobytes()
+
+
 def _described(docs: DataFrame, words: int) -> DataFrame:
-    """Per text its set's size and key; besides, tokens that stand several times in a block of texts."""
+    """Per text its set's size, key and bitmap; besides, tokens that stand several times in a block of texts."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, data, offsets in text_blocks(batch.column(1), 1 << 22):
@@ -63,11 +74,12 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.concat_arrays([ids, pa.nulls(m, ids.type)]),
                     pa.array(np.concatenate([[len(s) for s in sets], times]).astype(np.int64)),
-                    pa.array(np.concatenate([keys, token])), pa.array([False] * n + [True] * m)],
-                    ["id", "n", "key", "is_token"])
+                    pa.array(np.concatenate([keys, token])),
+                    pa.array([bitmap(s) for s in sets] + [None] * m, pa.binary()),
+                    pa.array([False] * n + [True] * m)], ["id", "n", "key", "bits", "is_token"])
 
     kind = docs.dtypes[0][1]
-    return docs.mapInArrow(describe, f"id {kind}, n long, key long, is_token boolean")
+    return docs.mapInArrow(describe, f"id {kind}, n long, key long, bits binary, is_token boolean")
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray, times: np.ndarray) -> DataFrame:
@@ -146,35 +158,47 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", *names).mapInArrow(compare, "a long, b long")
 
 
-def _across(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different groups that a token brings together and that sizes and places still allow.
+def _across(shared: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs of sets of different groups that a token brings together and that sizes, places and bitmaps still allow.
 
-    Rows of a token must come one after another.
+    ``closest`` asks only for a set's partner of the most similar bitmap in each other group. Rows of a token must
+    come one after another.
     """
-    def pairs_of(key, n, place, root) -> Iterator[pa.RecordBatch]:
-        for i in range(len(key) - 1):
+    def pairs_of(key, n, place, root, bits) -> Iterator[pa.RecordBatch]:
+        _, which, members = np.unique(root, return_inverse=True, return_counts=True)
+        largest_last = np.lexsort((which, members[which]))
+        key, n, place, root, bits = (x[largest_last] for x in (key, n, place, root, bits))
+        for i in range(len(key) - members.max()):
             m, at = n[i + 1:], place[i + 1:]
             possible = 1 + np.minimum(n[i] - 1 - place[i], m - 1 - at)
-            ok = (root[i + 1:] != root[i]) & ((100 + percent) * possible >= percent * (n[i] + m))
-            if ok.any():
-                other = key[i + 1:][ok]
+            ok = np.flatnonzero((root[i + 1:] != root[i]) & ((100 + percent) * possible >= percent * (n[i] + m)))
+            apart = np.bitwise_count(bits[i + 1 + ok] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (n[i] + m[ok])
+            ok, apart = ok[near], apart[near]
+            if closest:
+                ok = ok[np.lexsort((apart, root[i + 1 + ok]))]
+                ok = ok[np.unique(root[i + 1 + ok], return_index=True)[1]]
+            if len(ok):
+                other = key[i + 1 + ok]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(other, key[i])), pa.array(np.maximum(other, key[i]))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            now = [c.to_numpy().astype(np.int64) for c in batch.columns]
+            *numbers, bits = batch.columns
+            now = [c.to_numpy().astype(np.int64) for c in numbers]
+            now.append(np.frombuffer(b"".join(bits.to_pylist()), dtype=_U).reshape(-1, BITS // 64))
             held = now if held is None else [np.concatenate(x) for x in zip(held, now)]
             cuts = np.flatnonzero(np.diff(held[0])) + 1
             for a, b in zip([0, *cuts], cuts):
                 yield from pairs_of(*(c[a:b] for c in held[1:]))
             if len(cuts):
                 held = [c[cuts[-1]:] for c in held]
-        if held is not None:
+        if held is not None and len(held[0]):
             yield from pairs_of(*held[1:])
 
-    return shared.select("token", "key", "n", "place", "root").mapInArrow(run, "a long, b long").distinct()
+    return shared.select("token", "key", "n", "place", "root", "bits").mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -188,7 +212,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = stored(_described(texts, words), "described")
-    rows = described.where("not is_token").drop("is_token")
+    rows = described.where("not is_token").drop("is_token", "bits")
+    bitmaps = described.where("not is_token").select("key", "bits").dropDuplicates(["key"])
     frequent = described.where("is_token").groupBy("key").agg(F.sum("n").alias("times")).orderBy(
         F.desc("times"), "key").limit(FREQUENT).collect()
     table = np.array([(r["key"] & (2**64 - 1), r["times"]) for r in frequent], dtype=_U).reshape(-1, 2)
@@ -203,34 +228,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
 
     def grouped(roots: DataFrame) -> DataFrame:
-        """Rows of the tokens whose sets are still in several groups."""
-        known = shared.join(roots, F.col("key") == F.col("node"), "left").withColumn(
+        """Rows of the tokens whose sets are still in several groups, with bitmaps."""
+        known = shared.join(bitmaps, "key").join(roots, F.col("key") == F.col("node"), "left").withColumn(
             "root", F.coalesce("root", "key")).drop("node")
         return known.withColumn("low", F.min("root").over(by_token)).withColumn(
             "high", F.max("root").over(by_token)).where("low < high")
 
-    def chained(rows: DataFrame, seed: int) -> DataFrame:
-        """Pairs of neighbours of different groups among each token's sets in a drawn order."""
-        turn = Window.partitionBy("token").orderBy(F.xxhash64(F.lit(seed), "token", "key"), "key")
-        near = rows.select("key", "n", "place", "root", *(
-            F.lag(c).over(turn).alias(f"other_{c}") for c in ("key", "n", "place", "root")))
+    def chained() -> DataFrame:
+        """Pairs of neighbours among the sets that have a token early, in a drawn order."""
+        turn = Window.partitionBy("token").orderBy(F.xxhash64("token", "key"), "key")
+        near = shared.where(F.col("place") < CHAINED).select("key", "n", "place", *(
+            F.lag(c).over(turn).alias(f"other_{c}") for c in ("key", "n", "place")))
         possible = 1 + F.least(F.col("n") - 1 - F.col("place"), F.col("other_n") - 1 - F.col("other_place"))
-        return near.where((F.col("root") != F.col("other_root"))
-                          & ((100 + percent) * possible >= percent * (F.col("n") + F.col("other_n")))).select(
+        return near.where((100 + percent) * possible >= percent * (F.col("n") + F.col("other_n"))).select(
             F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct()
 
     tried = sets = links = roots = None
-    for step in ("first tokens", "all tokens", "full lists"):
-        if step == "first tokens":
-            pairs = chained(shared.where(F.col("place") < CHAINED).withColumn("root", F.col("key")), 1)
+    for step in ("chains", "closest", "full lists"):
+        if step == "chains":
+            pairs = chained()
         else:
-            left = grouped(roots)
-            pairs = (chained(left, 2) if step == "all tokens" else _across(left, percent)).join(
-                tried, ["a", "b"], "left_anti")
+            pairs = _across(grouped(roots), percent, step == "closest").join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         if tried is not None and pairs.isEmpty():
             continue
         new = keys_of(pairs) if sets is None else keys_of(pairs).join(sets, "key", "left_anti")
+        new = stored(new, "keys")
         found = stored(_sets(texts.select("text"), new, words, percent), "sets")
         sets = found if sets is None else sets.union(found)
         linked = stored(_links(pairs, sets, percent), "links")
