@@ -453,10 +453,14 @@ def survey_scalar_fill(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_surveys(t.raw("survey_report"), t.ci, SEED, donor="scalar")
 
 
-def clean_interactions_resumable(spark: SparkSession, base: str) -> DataFrame:
-    """Interaction cleaning in committed batches of at most 200,000 rows."""
+def clean_interactions_resumable(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Interaction cleaning in committed batches of at most 200,000 rows.
+
+    ``state`` is the folder of an earlier run to resume, or of a new one that may
+    be resumed later; without it every call starts afresh.
+    """
     t = _t(spark, base)
-    return clean_interactions_in_batches(t.raw("interaction"), work_path(spark, "resumable"),
+    return clean_interactions_in_batches(t.raw("interaction"), state or work_path(spark, "resumable"),
                                          batch_rows=200_000, seed=SEED)
 
 

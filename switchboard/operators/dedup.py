@@ -130,7 +130,11 @@ def suffix_rank(df: DataFrame, key: str, order: list[Column],
 def dedup_suffix(df: DataFrame, key: str, order: list[Column],
                  hot_rows: int | None = HOT_KEY_ROWS, split_parts: int | None = None) -> DataFrame:
     """Keep every row; the n-th copy of a key (n > 1) becomes ``'<key>_<n>'``."""
-    ranked = suffix_rank(df, key, order, hot_rows, split_parts)
+    return suffixed(suffix_rank(df, key, order, hot_rows, split_parts), key).drop("__rank")
+
+
+def suffixed(ranked: DataFrame, key: str) -> DataFrame:
+    """Rename the keys of rows ranked by :func:`suffix_rank`: ``'<key>_<n>'`` for ranks above 1."""
     new_key = F.when(F.col("__rank") > 1, F.concat(F.col(key), F.lit("_"), F.col("__rank").cast("string"))) \
         .otherwise(F.col(key))
-    return ranked.withColumn(key, new_key).drop("__rank")
+    return ranked.withColumn(key, new_key)

@@ -1,8 +1,8 @@
 """Interaction cleaning in committed batches that a stopped run can resume.
 
-The kept raw rows are first staged once, partitioned by a batch number taken
-from a hash of ``interaction_id`` (so every copy of an id lands in the same
-batch and the copy ranking stays exact).  Each batch then reads only its own
+The copies of every id are ranked once, over all kept rows.  The ranked rows are
+staged, partitioned by a batch number taken from a hash of id and rank, so an id
+with more copies than a batch holds spreads over several.  Each batch then reads only its own
 staged partition, is cleaned, written to its own partition of the typed
 table (overwriting, so a batch re-run after a crash never doubles rows), and
 recorded in a commit log.  A restart skips committed batches.  Missing dates
@@ -14,11 +14,12 @@ from __future__ import annotations
 import json
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchboard import rules
-from switchboard.operators.dedup import dedup_suffix
+from switchboard.operators.dedup import suffix_rank, suffixed
 from switchboard.operators.impute import impute_date
 from switchboard.plans.cleaning import handle_order, interaction_columns, required_interactions
 from switchboard.schemas import CLEAN_INTERACTION
@@ -28,20 +29,29 @@ class Stopped(RuntimeError):
     """Raised when a run is told to stop after a number of batches."""
 
 
-def _read_json(spark, path: str):
+PLAN, COMMIT = "batches int, batch_rows int", "batch int, rows long"
+
+
+def _read_json(spark, path: str, schema: str) -> list:
+    """Rows of a small JSON table; none if it does not exist yet. Any other fault is raised."""
     try:
-        rows = spark.read.json(path).collect()
-    except Exception:
-        return None
-    return rows
+        return spark.read.schema(schema).json(path).collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def _batch(batches: int):
+    return F.pmod(F.xxhash64("interaction_id", "__rank"), F.lit(batches)).cast("int")
 
 
-def plan_batches(kept: DataFrame, batch_rows: int) -> int:
+def plan_batches(ranked: DataFrame, batch_rows: int) -> int:
     """Smallest number of hash batches whose largest batch holds <= ``batch_rows`` rows."""
-    n = kept.count()
+    n = ranked.count()
     nb = max(1, math.ceil(n / max(1, int(batch_rows * 0.8))))
     while True:
-        biggest = (kept.groupBy(F.pmod(F.xxhash64("interaction_id"), F.lit(nb)).alias("b"))
+        biggest = (ranked.groupBy(_batch(nb).alias("b"))
                        .count().agg(F.max("count")).first()[0]) or 0
         if biggest <= batch_rows:
             return nb
@@ -50,8 +60,7 @@ def plan_batches(kept: DataFrame, batch_rows: int) -> int:
 
 def committed(spark, base: str) -> dict[int, int]:
     """Committed batch -> rows written, from the commit log."""
-    rows = _read_json(spark, f"{base}/commits")
-    return {int(r["batch"]): int(r["rows"]) for r in rows} if rows else {}
+    return {r["batch"]: r["rows"] for r in _read_json(spark, f"{base}/commits", COMMIT)}
 
 
 def clean_interactions_in_batches(raw: DataFrame, base: str, batch_rows: int = 200_000,
@@ -64,15 +73,17 @@ def clean_interactions_in_batches(raw: DataFrame, base: str, batch_rows: int = 2
     newly committed batches, which is how a crash is simulated.
     """
     spark = raw.sparkSession
-    plan = _read_json(spark, f"{base}/plan")
-    kept = required_interactions(raw)
+    plan = _read_json(spark, f"{base}/plan", PLAN)
     if plan:
         nb = int(plan[0]["batches"])
     else:
-        nb = plan_batches(kept, batch_rows)
-        staged = kept.withColumn("batch", F.pmod(F.xxhash64("interaction_id"), F.lit(nb)).cast("int"))
+        ranked = suffixed(suffix_rank(required_interactions(raw), "interaction_id", handle_order()), "interaction_id")
+        ranked.write.mode("overwrite").parquet(f"{base}/ranked")
+        ranked = spark.read.parquet(f"{base}/ranked")
+        nb = plan_batches(ranked, batch_rows)
+        staged = ranked.withColumn("batch", _batch(nb)).drop("__rank")
         staged.repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(f"{base}/staged")
-        spark.createDataFrame([(nb, batch_rows)], "batches int, batch_rows int") \
+        spark.createDataFrame([(nb, batch_rows)], PLAN) \
              .coalesce(1).write.mode("overwrite").json(f"{base}/plan")
     done = committed(spark, base)
     staged_all = spark.read.parquet(f"{base}/staged")
@@ -81,12 +92,11 @@ def clean_interactions_in_batches(raw: DataFrame, base: str, batch_rows: int = 2
         if b in done:
             continue
         part = staged_all.where(F.col("batch") == b).drop("batch")
-        cleaned = interaction_columns(dedup_suffix(part, "interaction_id", handle_order()), seed,
-                                      mgr_default, fill_dates=False)
+        cleaned = interaction_columns(part, seed, mgr_default, fill_dates=False)
         path = f"{base}/table/batch={b}"
         cleaned.write.mode("overwrite").parquet(path)
         rows = spark.read.parquet(path).count()
-        spark.createDataFrame([(b, rows)], "batch int, rows long").coalesce(1) \
+        spark.createDataFrame([(b, rows)], COMMIT).coalesce(1) \
              .write.mode("append").json(f"{base}/commits")
         new += 1
         if stop_after is not None and new >= stop_after and len(done) + new < nb:
@@ -110,5 +120,5 @@ def commit_log_matches(spark, base: str) -> bool:
 
 def describe_plan(spark, base: str) -> str:
     """The stored batch plan as JSON text."""
-    rows = _read_json(spark, f"{base}/plan")
+    rows = _read_json(spark, f"{base}/plan", PLAN)
     return json.dumps(rows[0].asDict()) if rows else "{}"

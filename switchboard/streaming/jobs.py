@@ -26,23 +26,28 @@ def raw_stream(spark: SparkSession, folder: str, table: str, files_per_batch: in
                    .parquet(f"{folder}/{table}*.parquet"), schema)
 
 
-def stream_clean_interactions(spark: SparkSession, base: str, seed: int = rules.DEFAULT_SEED) -> DataFrame:
+def stream_clean_interactions(spark: SparkSession, base: str, seed: int = rules.DEFAULT_SEED,
+                              state: str | None = None) -> DataFrame:
     """Clean raw interactions as a stream; return the final clean table."""
-    root = work_path(spark, "stream_interactions")
+    root = state or work_path(spark, "stream_interactions")
     sc.run_interaction_stream(raw_stream(spark, base, "interaction"), f"{root}/state", f"{root}/checkpoint", seed)
     return sc.latest_interactions(spark, f"{root}/state")
 
 
-def stream_monthly_interactions(spark: SparkSession, base: str, seed: int = rules.DEFAULT_SEED) -> DataFrame:
+def stream_monthly_interactions(spark: SparkSession, base: str, seed: int = rules.DEFAULT_SEED,
+                                state: str | None = None) -> DataFrame:
     """Monthly interaction KPIs maintained from a raw interaction stream."""
-    root = work_path(spark, "stream_monthly")
+    root = state or work_path(spark, "stream_monthly")
     sc.run_interaction_stream(raw_stream(spark, base, "interaction"), f"{root}/state", f"{root}/checkpoint", seed)
     return sc.monthly_from_state(spark, f"{root}/state")
 
 
-def stream_clean_surveys(spark: SparkSession, base: str, seed: int = rules.DEFAULT_SEED) -> DataFrame:
+def stream_clean_surveys(spark: SparkSession, base: str, seed: int = rules.DEFAULT_SEED,
+                         state: str | None = None) -> DataFrame:
     """Clean raw surveys as a stream, one row per survey id; return the final table."""
-    root = work_path(spark, "stream_surveys")
-    ci = clean_interactions(read_raw(spark, base, "interaction"), seed)
+    root = state or work_path(spark, "stream_surveys")
+    # written once, so that no micro-batch cleans the interactions again
+    clean_interactions(read_raw(spark, base, "interaction"), seed).write.mode("overwrite").parquet(f"{root}/contacts")
+    ci = spark.read.parquet(f"{root}/contacts")
     sc.run_survey_stream(raw_stream(spark, base, "survey_report"), ci, f"{root}/out", f"{root}/checkpoint", seed)
     return sc.read_survey_output(spark, f"{root}/out")

@@ -9,6 +9,7 @@ from switchboard.plans import cleaning, resumable
 from switchboard.schemas import RAW_INTERACTION, RAW_SURVEY
 from switchboard.sources import read_raw
 from switchboard.streaming import cleaning as sc
+from switchboard.streaming import jobs
 from switchboard.streaming.jobs import raw_stream
 from switchboard.operators import kpi
 from tests.compare import diff
@@ -79,3 +80,24 @@ def test_resumable_batches_survive_a_stop(spark, root):
     assert resumable.commit_log_matches(spark, work)
     sizes = spark.read.parquet(f"{work}/table").groupBy("batch").count().agg(F.max("count")).first()[0]
     assert sizes <= 400
+
+
+def test_an_id_with_more_copies_than_a_batch_holds(spark, root):
+    raw = read_raw(spark, f"{root}/sf0.001", "interaction").limit(40).withColumn("interaction_id", F.lit("SAME"))
+    work = tempfile.mkdtemp(prefix="batches-", dir=spark.conf.get("spark.checkpoint.dir"))
+    got = resumable.clean_interactions_in_batches(raw, work, batch_rows=10)
+    kept = cleaning.required_interactions(raw).count()
+    assert got.count() == got.select("interaction_id").distinct().count() == kept > 10
+    assert len(resumable.committed(spark, work)) > 1
+
+
+def test_stream_resumes_from_its_state_folder(spark, root):
+    """Part files that arrive between two calls are added; those already read are not read again."""
+    base = tempfile.mkdtemp(prefix="arriving-", dir=spark.conf.get("spark.checkpoint.dir"))
+    state = tempfile.mkdtemp(prefix="state-", dir=spark.conf.get("spark.checkpoint.dir"))
+    parts = spark.read.parquet(f"{root}/sf0.001/interaction.parquet").randomSplit([0.5, 0.5], seed=3)
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{base}/interaction.parquet")
+        got = jobs.stream_clean_interactions(spark, base, state=state)
+    want = cleaning.clean_interactions(read_raw(spark, base, "interaction"))
+    assert diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
