@@ -15,6 +15,8 @@ from switchboard.llm.secrets import masked, scan_secrets
 from switchboard.llm.store import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+SHARD_CHARS = 100_000_000  # mean text of a shard, in a mix of more than LEAST_SHARDS such shards
+LEAST_SHARDS = 16
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,23 +37,38 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
 
+def in_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """One partition, and so one written file, for each ``shard``, its rows in the order of ``place``."""
+    return rows.repartitionById(shards, F.col("shard")).sortWithinPartitions("place", "doc_id")
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; one of each source may be taken in part."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "rounds", "part", "size")
+    """Documents as often as the mix of sources takes them, shuffled; one of each source may be taken in part.
+
+    Every copy goes to the shard that the mix deals it to, so each shard holds its share of each source.
+    """
+    chars = docs.agg(F.sum("n_chars")).first()[0] or 0
+    shards = max(LEAST_SHARDS, -(-chars // SHARD_CHARS))
+    taken = mix_sources(docs, shards=shards).where("taken > 0").select(
+        "doc_id", "rounds", "part", "size", "shards", "place")
+    copies = docs.select(COLUMNS).join(taken, "doc_id").select(
+        *COLUMNS, "rounds", "part", "size", "place", F.posexplode("shards").alias("copy", "shard"))
     word = r"[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+"
-    part = F.when(F.col("part") < F.col("size"), F.expr(
+    text = F.when((F.col("copy") == F.col("rounds")) & (F.col("part") < F.col("size")), F.expr(
         f"array_join(slice(regexp_extract_all(text, '{word}', 0), 1, cast(part as int)), '')")).otherwise(F.col("text"))
-    copies = F.concat(F.array_repeat("text", F.col("rounds").cast("int")),
-                      F.when(F.col("part") > 0, F.array(part)).otherwise(F.array().cast("array<string>")))
-    return docs.join(taken, "doc_id").withColumn("text", F.explode(copies)).withColumn(
-        "n_chars", F.char_length("text").cast("long")).select(COLUMNS)
+    placed = copies.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(
+        *COLUMNS, "shard", F.xxhash64("place", "copy").alias("place"))
+    return in_shards(placed, shards)
 
 
 def in_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, and where each piece ends in its text."""
+    """The token ids of every document and where each piece ends in its text, in the shards and order of the mix."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(docs, model).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "piece_ends")
+    shards = 1 + (docs.agg(F.max("shard")).first()[0] or 0)
+    coded = encode_pieces(docs.select(F.struct("doc_id", "shard", "place").alias("row"), "text"), model, "row")
+    return in_shards(coded.select(
+        "row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "piece_ends",
+        "row.shard", "row.place"), shards)
 
 
 STAGES = [

@@ -40,9 +40,9 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix by source weights takes of every document, with its source's size and target."""
+    """Words that a mix by source weights takes of every document and where they go, with its source's size and target."""
     return mix_sources(_table(spark, folder, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "rounds", "part", "shards")
+        "doc_id", "size", "source_size", "target", "taken", "rounds", "part", "shards", "place")
 
 
 def language_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import in_pieces, mixed_sources
 from switchboard.llm.fingerprints import edited_neighbours
 from switchboard.llm.jaccard import near_duplicates
 from switchboard.llm.language import identify_language, train_models
@@ -18,6 +19,7 @@ from switchboard.llm.phrases import remove_repeats
 from switchboard.llm.pieces import encode_pieces
 from switchboard.llm.search import top_products
 from switchboard.llm.secrets import masked, scan_secrets, written
+from switchboard.llm.store import stored
 from switchboard.llm.suffixes import repeated_stretches
 from switchboard.llm.toxicity import score_toxicity, train_toxicity
 
@@ -157,6 +159,17 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     assert dealt.sum(axis=0).tolist() == [7, 0, 30] and np.ptp(dealt.sum(axis=1)) <= 2
 
 
+def test_copies_go_to_their_shards_in_drawn_order(docs):
+    dealt = collections.Counter((r[0], shard) for r in mix_sources(docs).where("taken > 0").select(
+        "doc_id", "shards").collect() for shard in r[1])
+    mixed = stored(mixed_sources(docs.sparkSession, docs, ""), "mixed")
+    for rows in (mixed_sources(docs.sparkSession, docs, ""), in_pieces(docs.sparkSession, mixed, "")):
+        found = rows.select("doc_id", F.spark_partition_id(), "place").collect()
+        assert collections.Counter((r[0], r[1]) for r in found) == dealt
+        assert [r[1:] for r in found] == sorted(r[1:] for r in found)
+    assert max(dealt.values()) < 3 and len({shard for _, shard in dealt}) > 1
+
+
 def test_edits_borrow_from_the_next_document(docs):
     texts = {r[0]: r[1] or "" for r in word_rows()}
     order = sorted(texts, reverse=True)
