@@ -43,22 +43,16 @@ def in_shards(rows: DataFrame, shards: int) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, shuffled; one of each source may be taken in part.
+    """Documents as often as the mix of sources takes them, each copy whole, shuffled.
 
     Every copy goes to the shard that the mix deals it to, so each shard holds its share of each source.
     """
     chars = docs.agg(F.sum("n_chars")).first()[0] or 0
     shards = max(LEAST_SHARDS, -(-chars // SHARD_CHARS))
-    taken = mix_sources(docs, shards=shards).where("taken > 0").select(
-        "doc_id", "rounds", "part", "size", "shards", "place")
+    taken = mix_sources(docs, shards=shards, whole=True).where("taken > 0").select("doc_id", "shards", "place")
     copies = docs.select(COLUMNS).join(taken, "doc_id").select(
-        *COLUMNS, "rounds", "part", "size", "place", F.posexplode("shards").alias("copy", "shard"))
-    word = r"[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+"
-    text = F.when((F.col("copy") == F.col("rounds")) & (F.col("part") < F.col("size")), F.expr(
-        f"array_join(slice(regexp_extract_all(text, '{word}', 0), 1, cast(part as int)), '')")).otherwise(F.col("text"))
-    placed = copies.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(
-        *COLUMNS, "shard", F.xxhash64("place", "copy").alias("place"))
-    return in_shards(placed, shards)
+        *COLUMNS, "place", F.posexplode("shards").alias("copy", "shard"))
+    return in_shards(copies.select(*COLUMNS, "shard", F.xxhash64("place", "copy").alias("place")), shards)
 
 
 def in_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

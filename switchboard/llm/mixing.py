@@ -64,7 +64,7 @@ def _draw(seed: int, *parts: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                shards: int = 16, seed: int = 1, block_words: int = BLOCK_WORDS) -> DataFrame:
+                shards: int = 16, seed: int = 1, block_words: int = BLOCK_WORDS, whole: bool = False) -> DataFrame:
     """How many words the mix takes of every document, and where they go; one row per input row.
 
     Returns the id and source columns, ``size`` (words of the text, 0 for
@@ -73,7 +73,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     taken), ``part`` (words taken from its front besides) and ``shards`` (the
     output shard of each of these copies), and ``place``, which orders the
     documents within a shard. At most one document of a source is taken in
-    part, so each source meets its target to the word. Only a row per source
+    part, so each source meets its target to the word; if ``whole``, that one is
+    taken whole or not at all, whichever comes nearer. Only a row per source
     and per block of about ``block_words`` words is summed up in one place; a
     source that holds most rows has more blocks.
     """
@@ -114,13 +115,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .where("size(all_shards) > 0 and all_shards is not null"))
     dealt = blocks.select("source_no", "block").join(dealt, ["source_no", "block"], "left")
 
+    part = F.greatest(F.lit(0), F.least("size", F.coalesce("left", F.lit(0)) - F.col("reached") + F.col("size")))
+    if whole:
+        part = F.when(2 * part >= F.col("size"), F.col("size")).otherwise(0)
     in_block = Window.partitionBy("source_no", "block").orderBy("place", "id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (placed.withColumn("place", _draw(seed + 2, "id"))
             .withColumn("reached", F.sum("size").over(in_block))
             .join(dealt, ["source_no", "block"])
-            .withColumn("part", F.greatest(F.lit(0), F.least(
-                "size", F.coalesce("left", F.lit(0)) - F.col("reached") + F.col("size"))))
+            .withColumn("part", part)
             .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
                     (F.col("size") * F.col("rounds") + F.col("part")).alias("taken"), "rounds", "part",
                     F.slice(F.coalesce("all_shards", F.array().cast("array<int>")), F.lit(1),

@@ -160,7 +160,7 @@ def test_mix_meets_targets_and_repeats_itself(docs):
 
 
 def test_copies_go_to_their_shards_in_drawn_order(docs):
-    dealt = collections.Counter((r[0], shard) for r in mix_sources(docs).where("taken > 0").select(
+    dealt = collections.Counter((r[0], shard) for r in mix_sources(docs, whole=True).where("taken > 0").select(
         "doc_id", "shards").collect() for shard in r[1])
     mixed = stored(mixed_sources(docs.sparkSession, docs, ""), "mixed")
     for rows in (mixed_sources(docs.sparkSession, docs, ""), in_pieces(docs.sparkSession, mixed, "")):
@@ -170,6 +170,18 @@ def test_copies_go_to_their_shards_in_drawn_order(docs):
     assert max(dealt.values()) < 3 and len({shard for _, shard in dealt}) > 1
 
 
+def test_mixed_documents_keep_their_whole_text(docs):
+    texts = {r[0]: r[1] for r in word_rows()}
+    taken, asked, longest = collections.Counter(), {}, collections.Counter()
+    for r in mix_sources(docs).collect():
+        asked[r["source"]] = r["target"]
+        longest[r["source"]] = max(longest[r["source"]], r["size"])
+    for r in mixed_sources(docs.sparkSession, docs, "").collect():
+        assert r["text"] == texts[r["doc_id"]]
+        taken[r["source"]] += len(split(r["text"]))
+    assert all(abs(taken[s] - asked[s]) <= longest[s] / 2 + 1 for s in asked)
+
+
 def test_edits_borrow_from_the_next_document(docs):
     texts = {r[0]: r[1] or "" for r in word_rows()}
     order = sorted(texts, reverse=True)
