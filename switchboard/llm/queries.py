@@ -60,9 +60,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
-    """For every twentieth embedding, the 20 others of the largest inner product, components in whole 64ths."""
-    vectors = _table(spark, folder, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("v"))
+    """For every twentieth embedding, the 20 others of the largest inner product, components in whole 64ths.
+
+    Embeddings with null or non-finite components take no part.
+    """
+    # rounding down gives whole numbers, which would make NaN and infinity look like any other component
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.when(finite, F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))).alias("v"))
     return top_products(vectors, F.col("vec_id") % 20 == 0, 20, "vec_id", "v").select(
         "query_id", "rank", "vec_id", F.col("score").cast("long"))
 

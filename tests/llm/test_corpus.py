@@ -17,6 +17,7 @@ from switchboard.llm.language import identify_language, train_models
 from switchboard.llm.mixing import mix_sources, source_targets, split_quotas
 from switchboard.llm.phrases import remove_repeats
 from switchboard.llm.pieces import encode_pieces
+from switchboard.llm.queries import top_inner_products
 from switchboard.llm.search import top_products
 from switchboard.llm.secrets import masked, scan_secrets, written
 from switchboard.llm.store import stored
@@ -115,6 +116,15 @@ def test_top_products_match_brute_force(spark):
     assert top_products(rows.where("false"), F.lit(True), 5).count() == 0
 
 
+def test_search_leaves_out_embeddings_that_are_not_finite(spark, tmp_path):
+    good = [(i, [float(i), 1.0]) for i in range(5)]
+    bad = [(7, [float("inf"), 1.0]), (8, [float("nan"), 9.0]), (9, [None, 9.0]), (20, [float("-inf"), 1.0])]
+    spark.createDataFrame(good + bad, "vec_id long, embedding array<float>").write.parquet(
+        str(tmp_path / "embeddings.parquet"))
+    found = top_inner_products(spark, str(tmp_path)).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in found] == [(0, rank, rank, 64 * 64) for rank in range(1, 5)]
+
+
 def test_pieces_match_the_library_and_cover_the_text(spark):
     from sentencepiece import SentencePieceProcessor
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
