@@ -1,9 +1,9 @@
-"""Find credentials in texts, and tell widely copied examples from live ones by how many owners share them.
+"""Find credentials in texts, and tell widely copied examples from live ones by who shares them.
 
 Only built-in column functions run here. Candidates are found by pattern; the
 hash of each is counted over the corpus by repository and owner. One that many
-owners carry is an example from some manual; one that a single owner or few
-carry looks live.
+owners or many repositories carry is an example from some manual; one that a
+few repositories of few owners carry looks live.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ PATTERNS = {
 }
 BASE = ("assign", "access", "hex")
 MOST_OWNERS = 5  # owners that share a live credential, at most
+MOST_REPOSITORIES = 20  # that share one, at most; an owner may use it in several
 MASK = "[secret]"
 _SPAN = "struct<start: int, rank: int, end: int, kind: string, value: string>"
 
@@ -72,13 +73,15 @@ def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "source",
-                 most_owners: int = MOST_OWNERS, keep: list[str] | None = None) -> DataFrame:
+                 most_owners: int = MOST_OWNERS, keep: list[str] | None = None,
+                 most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
     """Add the credentials of every text to the columns ``keep`` of ``docs`` (all, if None), one row per input row.
 
     New columns replace old ones of the same name: ``base_spans`` (assignments
     to secret-like names, access keys, long hexadecimal runs, each by start),
-    ``added_spans`` (other long tokens of letters and digits that few owners
-    share) and ``live_spans`` (all of these that few owners share). A span has
+    ``added_spans`` (other long tokens of letters and digits that look live)
+    and ``live_spans`` (all of these that at most ``most_owners`` owners and
+    ``most_repositories`` repositories share). A span has
     start, end, kind and value. A null text has none. An owner is the part of
     the repository name before the first slash; a null name is an owner too.
     """
@@ -94,9 +97,11 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
         "_found.base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"])))
     each = (found.select("_row", "_found.repository", F.explode(F.concat("_found.base", apart)).alias("span"))
             .withColumn("hash", F.sha2("span.value", 256)))
-    shared = (each.groupBy("hash", "repository").agg(F.count("*").alias("uses"))
-              .groupBy("hash").agg(F.count_distinct(F.substring_index("repository", "/", 1)).alias("owners")))
-    live = each.join(shared.where(F.col("owners") <= most_owners), "hash").groupBy("_row").agg(
+    shared = each.select("hash", "repository").distinct().groupBy("hash").agg(
+        F.count("*").alias("repositories"),
+        F.count_distinct(F.substring_index("repository", "/", 1)).alias("owners"))
+    few = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    live = each.join(shared.where(few), "hash").groupBy("_row").agg(
         F.array_sort(F.collect_list("span")).alias("live_spans"))
     none = F.array().cast(f"array<{_SPAN}>")
     live_spans = F.coalesce("live_spans", none)

@@ -153,6 +153,16 @@ def test_secret_spans_and_owners(spark):
     assert all(found[10 + i][1] == "hex:4:36" and found[10 + i][2] == 0 for i in range(8))
 
 
+def test_examples_copied_by_one_owner_are_not_live(spark):
+    # credentials made up for the test
+    example, live = "0123456789abcdef" * 2, "fedcba9876543210" * 2
+    rows = [(i, f"see {example}", f"owner/repo{i}") for i in range(30)]
+    rows += [(100 + i, f"see {live}", f"owner/repo{i % 3}") for i in range(30)]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r[0]: r[1] for r in found.select("doc_id", F.size("live_spans")).collect()} == {
+        r[0]: int(r[0] >= 100) for r in rows}
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     first, again = (sorted(map(tuple, mix_sources(docs, block_words=500).drop("shards").collect()), key=str)
                     for _ in range(2))
