@@ -7,19 +7,24 @@ rank for the search, with digests derived from what the operators return.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.llm.clusters import cluster_vectors
 from switchboard.llm.fingerprints import edited_neighbours
 from switchboard.llm.jaccard import near_duplicates
 from switchboard.llm.language import identify_language, train_models
 from switchboard.llm.mixing import mix_sources
 from switchboard.llm.phrases import remove_repeats
 from switchboard.llm.pieces import encode_pieces
+from switchboard.llm.privacy import KINDS as PERSONAL, scan_personal_data
+from switchboard.llm.ranking import rank_documents
 from switchboard.llm.sampling import held_out
 from switchboard.llm.search import top_products
 from switchboard.llm.secrets import BASE, scan_secrets, written
+from switchboard.llm.store import stored
 from switchboard.llm.suffixes import repeated_stretches
 from switchboard.llm.toxicity import score_toxicity, train_toxicity
 
@@ -101,3 +106,35 @@ def repeated_phrase_removal(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another, or has twice."""
     return repeated_stretches(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of it, and all spans, revealing terms included."""
+    found = scan_personal_data(_table(spark, folder, "documents"), keep=["doc_id"])
+    counts = [F.expr(f"cast(size(filter(base_spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in PERSONAL[:4]]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("base_spans")), 256).alias("base_sha256"),
+                        written(F.concat("base_spans", "added_spans")).alias("spans"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of 64 components in 16 clusters, in whole 64ths, with each cluster's sum of squared distances.
+
+    Embeddings with null or non-finite components, or another number of them, take no part.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.when(finite, F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 64))).alias("v"))
+    found = cluster_vectors(vectors, vector_col="v")
+    rows = stored(found.rows, "clusters")
+    digests = [(c, sha256(",".join(map(str, row)).encode()).hexdigest()) for c, row in enumerate(found.centroids.tolist())]
+    inertia = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(
+        spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    total = rows.agg(F.sum("distance")).first()[0]
+    # one row per cluster
+    return rows.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for every benchmark item, by shared terms."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
