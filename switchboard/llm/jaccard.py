@@ -29,7 +29,8 @@ WORDS, PERCENT = 5, 75
 FURTHER_ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 FREQUENT = 1 << 16  # frequent tokens that get a rank of their own, which bounds what tasks are sent
 COUNTED = 3  # times a token stands in one block of texts before it is counted as perhaps frequent
-CHAINED = 12  # first tokens of a set through which links are sought along chains
+CHAINED = 12  # first tokens of a set, among those it shares, through which links are sought along chains
+ORDERS = 3  # drawn orders of the chains; tokens of one order mostly bring the same neighbours together
 BITS = 512  # of a set's bitmap, a multiple of 64
 _BLOCK = 1 << 18
 _U = np.uint64
@@ -52,6 +53,33 @@ def prefix_length(n: int, percent: int = PERCENT) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def common(x: np.ndarray, y: np.ndarray) -> int:
+    """How many values two arrays share, each array without repeats."""
+    merged = np.sort(np.concatenate([x, y]))
+    return int((merged[1:] == merged[:-1]).sum())
+
+
+def first_places(tokens: np.ndarray, order: int, percent: int = PERCENT) -> np.ndarray:
+    """Where the first tokens of a set stand in a further order, rising; 32 bits tell nearly all places apart."""
+    p = prefix_length(len(tokens), percent) if len(tokens) else 0
+    places = (mixed(tokens ^ _U(order)) >> _U(32)).astype(np.uint32)
+    return np.sort(np.partition(places, p - 1)[:p]) if p else places
+
+
+def may_be_alike(x: np.ndarray, y: np.ndarray, total: int, percent: int = PERCENT) -> bool:
+    """False only if two sets of ``total`` tokens together, with these first places, are surely not alike enough.
+
+    They must share a first token. Up to where the shorter stretch ends, both
+    sets are known whole, and may not differ in more tokens than alike sets do
+    altogether. Places that fall together only make sets look more alike.
+    """
+    if not len(x) or not len(y) or not common(x, y):
+        return False
+    end = min(x[-1], y[-1])
+    x, y = x[:np.searchsorted(x, end)], y[:np.searchsorted(y, end)]
+    return (100 + percent) * (len(x) + len(y) - 2 * common(x, y)) <= (100 - percent) * total
+
+
 def bitmap(tokens: np.ndarray) -> bytes:
     """Whether an odd number of tokens falls to each of ``BITS`` places.
 
@@ -123,39 +151,46 @@ def _sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFra
                 own = np.array([s.sum(dtype=_U) ^ _U(len(s)) for s in sets], dtype=_U).view(np.int64)
                 sought = may_hold(bits, own)
                 sets = [s for s, yes in zip(sets, sought) if yes]
-                firsts = [[s[np.argpartition(mixed(s ^ _U(o)), p - 1)[:p]].tobytes() if p else b""
-                           for s in sets for p in [prefix_length(len(s), percent) if len(s) else 0]]
-                          for o in FURTHER_ORDERS]
+                firsts = [[first_places(s, o, percent).tobytes() for s in sets] for o in FURTHER_ORDERS]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[sought]), pa.array([s.tobytes() for s in sets], pa.binary()),
-                     *(pa.array(f, pa.binary()) for f in firsts)], ["key", "tokens", "first_2", "first_3"])
+                    [pa.array(own[sought]), pa.array([len(s) for s in sets], pa.int64()),
+                     *(pa.array(f, pa.binary()) for f in (*firsts, [s.tobytes() for s in sets]))],
+                    ["key", "n", "first_2", "first_3", "tokens"])
 
-    built = docs.mapInArrow(build, "key long, tokens binary, first_2 binary, first_3 binary")
+    built = docs.mapInArrow(build, "key long, n long, first_2 binary, first_3 binary, tokens binary")
     return built.join(keys, "key").dropDuplicates(["key"])
 
 
+def _attached(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """The pairs (a, b) with the columns of both sets."""
+    for side in "ba":
+        pairs = pairs.join(sets.select(F.col("key").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns)), side)
+    return pairs.select("a", "b", *(f"{side}_{c}" for c in columns for side in "ab"))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that share first tokens in every further order and are alike enough."""
-    columns = sets.columns[1:]
-    both = pairs.join(sets.select(F.col("key").alias("b"), *(F.col(c).alias(f"b_{c}") for c in columns)), "b").join(
-        sets.select(F.col("key").alias("a"), *(F.col(c).alias(f"a_{c}") for c in columns)), "a")
-    names = [f"{side}_{c}" for c in ("first_2", "first_3", "tokens") for side in "ab"]
+    """The pairs (a, b) that are alike enough.
+
+    Whole sets go only to pairs whose first tokens in every further order allow it.
+    """
+    def sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            keep = [all(may_be_alike(*(np.frombuffer(batch.column(at + k)[i].as_buffer(), np.uint32) for k in (0, 1)),
+                                     total[i], percent) for at in (4, 6)) for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep, pa.bool_())) for k in (0, 1)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, dtype=bool)
             for i in range(batch.num_rows):
-                for at in (2, 4, 6):
-                    x, y = (np.frombuffer(batch.column(at + k)[i].as_buffer(), dtype=_U) for k in (0, 1))
-                    merged = np.sort(np.concatenate([x, y]))
-                    shared = int((merged[1:] == merged[:-1]).sum())
-                    if not shared:
-                        break
-                else:
-                    keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
+                x, y = (np.frombuffer(batch.column(k)[i].as_buffer(), dtype=_U) for k in (2, 3))
+                shared = common(x, y)
+                keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep)) for k in (0, 1)], ["a", "b"])
 
-    return both.select("a", "b", *names).mapInArrow(compare, "a long, b long")
+    likely = stored(_attached(pairs, sets, ["n", "first_2", "first_3"]).mapInArrow(sifted, "a long, b long"), "likely")
+    return _attached(likely, sets, ["tokens"]).mapInArrow(compare, "a long, b long")
 
 
 def _across(shared: DataFrame, percent: int, closest: bool) -> DataFrame:
@@ -235,9 +270,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             "high", F.max("root").over(by_token)).where("low < high")
 
     def chained() -> DataFrame:
-        """Pairs of neighbours among the sets that have a token early, in a drawn order."""
-        turn = Window.partitionBy("token").orderBy(F.xxhash64("token", "key"), "key")
-        near = shared.where(F.col("place") < CHAINED).select("key", "n", "place", *(
+        """Pairs of neighbours among the sets that have a token early, in drawn orders."""
+        turn = Window.partitionBy("token").orderBy(F.xxhash64(F.pmod("token", F.lit(ORDERS)), "key"), "key")
+        early = shared.withColumn("no", F.row_number().over(Window.partitionBy("key").orderBy("place", "token")))
+        near = early.where(F.col("no") <= CHAINED).select("key", "n", "place", *(
             F.lag(c).over(turn).alias(f"other_{c}") for c in ("key", "n", "place")))
         possible = 1 + F.least(F.col("n") - 1 - F.col("place"), F.col("other_n") - 1 - F.col("other_place"))
         return near.where((100 + percent) * possible >= percent * (F.col("n") + F.col("other_n"))).select(
