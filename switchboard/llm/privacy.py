@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -91,7 +91,7 @@ def _blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
 
 
 def _clues(texts: DataFrame) -> DataFrame:
-    """Per text and entity a row without term, and one for each term near the entity with the term's neighbours."""
+    """Per text a row for each entity, for each term near any, and for each of both with the term's neighbours."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -107,6 +107,7 @@ def _clues(texts: DataFrame) -> DataFrame:
                     entity, middle = f"{KINDS[kind]} {value}", bisect_left(starts, start)
                     seen.setdefault((entity, None), None)
                     for j in range(max(0, middle - NEAR), min(len(words), middle + NEAR)):
+                        seen.setdefault((None, terms[j + 1]), None)
                         seen.setdefault((entity, terms[j + 1]), f"{terms[j]} {terms[j + 2]}")
                 rows += [(entity, term, between) for (entity, term), between in seen.items()]
             if rows:
@@ -114,7 +115,8 @@ def _clues(texts: DataFrame) -> DataFrame:
                                                  ["entity", "term", "between"])
 
     return texts.mapInArrow(gather, "entity string, term string, between string").select(
-        F.xxhash64("entity").alias("entity"), "term", F.xxhash64("between").alias("between"))
+        F.when(F.col("entity").isNotNull(), F.xxhash64("entity")).alias("entity"), "term",
+        F.xxhash64("between").alias("between"))
 
 
 def _keyed(terms: DataFrame) -> DataFrame:
@@ -158,19 +160,29 @@ def _scanned(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     return docs.mapInArrow(scan, StructType([*docs.schema[:-1], *added]))
 
 
-def revealing_terms(texts: DataFrame) -> DataFrame:
-    """Terms that stand near the same entity in several texts: term, key, entity, and texts with both and with the entity.
+def _share(n_term: Column, texts: int) -> Column:
+    """Mutual information of term and entity as a share of the entity's own, from the texts with each and with both."""
+    return 1 - F.ln(n_term / F.col("n_both")) / F.ln(F.lit(texts) / F.col("n_entity"))
+
+
+def revealing_terms(texts: DataFrame, least: float = GENERALISE) -> DataFrame:
+    """Terms that may reveal the share ``least`` of an entity: term, key, entity, and texts with both and with the entity.
 
     Copies of a passage are one piece of evidence: a term counts only if it
     stands between other neighbours in ``LEAST_TEXTS`` texts and in at least
-    half of all that bring the two together.
+    half of all that bring the two together. Terms found near too many other
+    entities are left out before anyone counts them in all texts.
     """
     clues = stored(_clues(texts).groupBy("entity", "term", "between").agg(F.count("*").alias("texts")), "clues")
-    both = clues.where("term is not null").groupBy("entity", "term").agg(
+    both = clues.where("entity is not null and term is not null").groupBy("entity", "term").agg(
         F.sum("texts").alias("n_both"), F.count("*").alias("ways")).where(
         (F.col("ways") >= LEAST_TEXTS) & (2 * F.col("ways") >= F.col("n_both")))
     entities = clues.where("term is null").select("entity", F.col("texts").alias("n_entity"))
-    pairs = stored(both.join(entities, "entity").select("term", "entity", "n_both", "n_entity"), "pairs")
+    near_any = clues.where("entity is null").select("term", F.col("texts").alias("n_near"))
+    count = texts.count()
+    pairs = stored(both.join(entities, "entity").join(near_any, "term").where(
+        (F.col("n_entity") < count) & (_share(F.col("n_near"), count) >= least)).select(
+        "term", "entity", "n_both", "n_entity"), "pairs")
     return pairs.join(_keyed(pairs.select("term").distinct()), "term")
 
 
@@ -187,18 +199,15 @@ def scan_personal_data(docs: DataFrame, text_col: str = "text", keep: list[str]
     """
     new = ["base_spans", "added_spans"]
     kept = [c for c in docs.columns if c not in new] if keep is None else keep
-    terms = stored(revealing_terms(docs.select(text_col)), "revealing")
+    terms = stored(revealing_terms(docs.select(text_col), generalise), "revealing")
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*kept).alias("_kept"),
                        F.col(text_col).alias("_text"))
     found = stored(_scanned(rows, key_filter(terms.select("key"))), "scanned")
     everywhere = found.select("_row", F.explode("_hits").alias("hit")).select("_row", "hit.*").join(
         terms.select("key").distinct(), "key")
-    count = found.count()
-    # ln(count * both / (term * entity)) of ln(count / entity)
-    share = 1 - F.ln(F.col("n_term") / F.col("n_both")) / F.ln(F.lit(count) / F.col("n_entity"))
-    shares = terms.join(everywhere.select("_row", "key").distinct().groupBy("key").agg(F.count("*").alias("n_term")), "key")
-    strong = shares.where("n_entity < " + str(count)).groupBy("key").agg(F.max(share).alias("share")).where(
-        F.col("share") >= generalise)
+    counted = everywhere.select("_row", "key").distinct().groupBy("key").agg(F.count("*").alias("n_term"))
+    strong = terms.join(counted, "key").groupBy("key").agg(
+        F.max(_share(F.col("n_term"), found.count())).alias("share")).where(F.col("share") >= generalise)
     rank = F.when(F.col("share") >= remove, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
     added = everywhere.join(strong, "key").groupBy("_row").agg(
         F.array_sort(F.collect_list(F.struct(rank.alias("rank"), "start", "end"))).alias("_added"))

@@ -188,8 +188,13 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 20, id_col: str =
                 pa.array(np.repeat(list(best), [len(b[0]) for b in best.values()])),
                 *(pa.array(np.concatenate(x)) for x in zip(*best.values()))], ["item", "id", "score"])
 
-    pairs = index.withColumn("items_no", F.explode(F.expr(f"sequence(0L, {blocks_of_items - 1}L)"))).join(
-        blocks, "items_no").select("ids", "sizes", "docs", "times", "terms", "n", "queries")
+    # queries go to every part of the index, so that no block of them gathers the whole index in one task
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = index.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
+    pairs = spread.withColumn("items_no", F.explode(F.expr(f"sequence(0L, {blocks_of_items - 1}L)"))).repartition(
+        parts, "part", "items_no").join(
+        blocks.withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)"))), ["part", "items_no"]).select(
+        "ids", "sizes", "docs", "times", "terms", "n", "queries")
     found = pairs.mapInArrow(search, "item long, id long, score long")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "id")))
     return ranked.where(F.col("rank") <= k).join(asked.select("item", "item_id"), "item").select(
