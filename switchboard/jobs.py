@@ -18,12 +18,12 @@ from switchboard import rules
 from switchboard.functions import (
     map_category, merge_name, normalize_time, parse_dates, parse_months, sentence_case, title_case,
 )
-from switchboard.operators import audit, kpi, reports, sort, stats
+from switchboard.operators import audit, contacts, directory, kpi, reports, sort, stats
 from switchboard.operators import faults as fi
-from switchboard.plans import cleaning, eda, publish, validation
+from switchboard.plans import cleaning, eda, publish, quarantine, star, validation
 from switchboard.plans.resumable import clean_interactions_in_batches
 from switchboard.schemas import CLEAN_TABLE_NAMES, RAW_SCHEMAS
-from switchboard.session import work_path
+from switchboard.session import table_path, work_path
 from switchboard.sources import read_raw
 
 SEED = rules.DEFAULT_SEED
@@ -153,8 +153,8 @@ def retention_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Shape, column types and NULL counts of the raw tables."""
-    return audit.table_profile(_t(spark, base).raws)
+    """Shape, column types and NULL counts of the raw tables as they are stored."""
+    return audit.table_profile({n: spark.read.parquet(f"{base.rstrip('/')}/{n}.parquet") for n in RAW_SCHEMAS})
 
 
 def null_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -399,33 +399,33 @@ def workforce_ratios(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning jobs
 
-def _checked_clean(spark, df, name, unique=None, not_null=(), ranges=None) -> DataFrame:
-    path = work_path(spark, "tables", name)
-    out = publish.write_clean(df, path)
-    publish.check_table(out, name, unique=unique, not_null=not_null, ranges=ranges)
-    return out
+def _checked_clean(spark, base, df, name, unique=None, not_null=(), ranges=None) -> DataFrame:
+    """Put the table in its lasting place once its rows are written and keep their rules."""
+    ready = publish.write_clean(df, work_path(spark, "ready", name))
+    publish.check_table(ready, name, unique=unique, not_null=not_null, ranges=ranges)
+    return publish.write_clean(ready, table_path(spark, base, name))
 
 
 def clean_interactions(spark: SparkSession, base: str) -> DataFrame:
     """Write interaction_clean (typed, replacing), check it, export it as quoted CSV."""
     t = _t(spark, base)
-    out = _checked_clean(spark, t.ci, "interaction_clean", unique="interaction_id",
+    out = _checked_clean(spark, base, t.ci, "interaction_clean", unique="interaction_id",
                          not_null=("agent_id", "agent_name", "employee_name", "interaction_date"))
-    publish.export_clean_csv({"interaction_clean": out}, work_path(spark, "export"), verify=False)
+    publish.export_clean_csv({"interaction_clean": out}, table_path(spark, base, "export"), verify=False)
     return out
 
 
 def clean_performance(spark: SparkSession, base: str) -> DataFrame:
     """Write performance_clean (replacing) and check scores, names and month."""
     t = _t(spark, base)
-    return _checked_clean(spark, t.cp, "performance_clean", not_null=("agent_name", "month"),
+    return _checked_clean(spark, base, t.cp, "performance_clean", not_null=("agent_name", "month"),
                           ranges={c: (0, 100) for c in rules.PERFORMANCE_SCORES})
 
 
 def clean_surveys(spark: SparkSession, base: str) -> DataFrame:
     """Write survey_clean (replacing) and check ids and labels."""
     t = _t(spark, base)
-    out = _checked_clean(spark, t.cs, "survey_clean", unique="survey_id")
+    out = _checked_clean(spark, base, t.cs, "survey_clean", unique="survey_id")
     bad = out.where(~F.col("channel").isin(*rules.CHANNEL_LABELS)
                     | ~F.col("country").isin(*rules.SURVEY_COUNTRY_LABELS)
                     | ~F.col("dsat_flag").isin(*rules.FLAG_LABELS)).limit(1).count()
@@ -437,7 +437,7 @@ def clean_surveys(spark: SparkSession, base: str) -> DataFrame:
 def clean_schedule(spark: SparkSession, base: str) -> DataFrame:
     """Write schedule_adherence_clean (replacing) and check required columns."""
     t = _t(spark, base)
-    return _checked_clean(spark, t.cw, "schedule_adherence_clean",
+    return _checked_clean(spark, base, t.cw, "schedule_adherence_clean",
                           not_null=("date", "team_name", "manager_name", "adherence_pct", "shrinkage_pct"),
                           ranges={"adherence_pct": (0, 100)})
 
@@ -473,7 +473,8 @@ def export_clean_csv(spark: SparkSession, base: str) -> DataFrame:
 def publish_final_tables(spark: SparkSession, base: str) -> DataFrame:
     """Write the four final dashboard tables as CSV with headers."""
     t = _t(spark, base)
-    return publish.publish_final_tables(publish.final_tables(t.ci, t.cs, t.cp, t.cw), work_path(spark, "final"))
+    return publish.publish_final_tables(publish.final_tables(t.ci, t.cs, t.cp, t.cw),
+                                        table_path(spark, base, "final"))
 
 
 def publish_to_database(spark: SparkSession, base: str, url: str | None = None,
@@ -497,7 +498,7 @@ def publish_to_database(spark: SparkSession, base: str, url: str | None = None,
 def load_raw_tables(spark: SparkSession, base: str) -> DataFrame:
     """Read the four raw files with declared schemas, normalise headers, write raw tables."""
     srcs = {n: spark.read.schema(RAW_SCHEMAS[n]).parquet(f"{base.rstrip('/')}/{n}.parquet") for n in RAW_SCHEMAS}
-    return publish.load_raw_tables(spark, srcs, work_path(spark, "raw"))
+    return publish.load_raw_tables(spark, srcs, table_path(spark, base, "raw"))
 
 
 # ---------------------------------------------------------------- KPIs
@@ -847,3 +848,43 @@ def csat_by_handle_band(spark, base):
     """CSAT and DSAT by handle-time band of the surveyed contact."""
     t = _t(spark, base)
     return kpi.csat_by_handle_band(t.cs, t.ci)
+
+
+# ---------------------------------------------------------------- records, links and the flow of contacts
+
+def quarantine_rejects(spark, base):
+    """Write every raw row that cleaning drops to a quarantine table, and count them by reason."""
+    t = _t(spark, base)
+    return quarantine.quarantine_rejects(t.raws, t.cleans, table_path(spark, base, "quarantine"))
+
+
+def publish_star_schema(spark, base):
+    """Write the clean tables as facts with agent, customer, team and date dimensions."""
+    t = _ts(spark, base)
+    return star.publish_star_schema(t.ci, t.cs, t.cp, t.cw, table_path(spark, base, "model"))
+
+
+def _contacts(spark, base) -> DataFrame:
+    """Clean interactions whose unreadable dates stay NULL."""
+    return cleaning.clean_interactions(_t(spark, base).raw("interaction"), SEED, fill_dates=False)
+
+
+def peak_load(spark, base):
+    """Each day's highest number of contacts in progress at once."""
+    return contacts.peak_load(_contacts(spark, base))
+
+
+def contact_cases(spark, base, gap_days: int = 7):
+    """Customers' successive contacts joined into cases."""
+    return contacts.contact_cases(_contacts(spark, base), gap_days)
+
+
+def agent_directory(spark, base):
+    """One agreed record per agent from all raw tables that name agents."""
+    t = _t(spark, base)
+    return directory.agent_directory(t.raw("interaction"), t.raw("survey_report"), t.raw("performance"))
+
+
+def broken_links(spark, base):
+    """Rows of the raw tables that point at contacts, agents, customers or teams which exist nowhere."""
+    return directory.broken_links(_t(spark, base).raws)

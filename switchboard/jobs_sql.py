@@ -852,3 +852,103 @@ _reg("csat_by_handle_band", with_clean(
     f"{_rhu(_rate(chr(39).join(['count_if(dsat_flag = ', 'Yes', ')']), 'count(*)'))} AS dsat_rate_pct "
     f"FROM (SELECT s.*, i.handle_time_seconds AS h FROM cs s LEFT JOIN ci i ON s.interaction_id = i.interaction_id) "
     f"GROUP BY 1", "cs", "ci"))
+
+# ---- records, links and the flow of contacts
+
+_SURVEY_REASON = ("CASE WHEN employee_id IS NULL THEN 'no_customer' WHEN agent_id IS NULL THEN 'no_agent' "
+                  "WHEN csat_score IS NULL THEN 'no_score' WHEN csat_score = 0 THEN 'zero_score' END")
+REJECTED_ROWS_SQL = f"""WITH s AS (SELECT survey_id, {_SURVEY_REASON} AS reason FROM survey_report),
+every AS (
+  SELECT 'interaction' AS table_name, CASE WHEN agent_id IS NULL THEN 'no_agent' WHEN person_id IS NULL THEN 'no_customer'
+    WHEN interaction_date IS NULL THEN 'no_date' END AS reason, 1 AS n FROM interaction
+  UNION ALL SELECT 'survey_report', reason, 1 FROM s
+  UNION ALL SELECT 'survey_report', 'repeated_id', count(*) - count(DISTINCT survey_id) FROM s WHERE reason IS NULL
+  UNION ALL SELECT 'performance', CASE WHEN employee_id IS NULL THEN 'no_agent' WHEN agent_name IS NULL THEN 'no_name'
+    WHEN {_months('month')} IS NULL THEN 'bad_month' END, 1 FROM performance
+  UNION ALL SELECT 'schedule_adherence', 'repeated_key', count(*) - 1 FROM schedule_adherence GROUP BY date, lower(team_name)),
+reasons(table_name, reason) AS (VALUES
+  ('interaction', 'no_agent'), ('interaction', 'no_customer'), ('interaction', 'no_date'),
+  ('survey_report', 'no_customer'), ('survey_report', 'no_agent'), ('survey_report', 'no_score'),
+  ('survey_report', 'zero_score'), ('survey_report', 'repeated_id'), ('performance', 'no_agent'),
+  ('performance', 'no_name'), ('performance', 'bad_month'), ('schedule_adherence', 'repeated_key'))
+SELECT table_name, reason, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows FROM reasons LEFT JOIN every USING (table_name, reason)
+GROUP BY 1, 2"""
+_reg("quarantine_rejects", REJECTED_ROWS_SQL)
+
+_DATED = {"dated": f"SELECT * FROM ({_interaction_select(_IXN_RANKED, fill=False)}) WHERE interaction_date IS NOT NULL"}
+
+# Every contact start, and every midnight that a contact passes, is an instant at which the load may peak.
+_RUNS = f"""SELECT start, start + to_milliseconds(CAST(handle_time_seconds * 1000 AS BIGINT)) AS until FROM (
+  SELECT interaction_date + CAST(t AS TIME) AS start, handle_time_seconds FROM (SELECT *, {_time('interaction_time')} AS t FROM dated)
+  WHERE regexp_full_match(t, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') AND handle_time_seconds > 0)"""
+_INSTANTS = """SELECT DISTINCT start AS moment FROM runs UNION SELECT DISTINCT unnest(generate_series(
+  CAST(start AS DATE) + INTERVAL 1 DAY, until - INTERVAL 1 MILLISECOND, INTERVAL 1 DAY)) FROM runs"""
+_LOADS = """SELECT moment, (SELECT count(*) FROM runs WHERE start <= moment AND until > moment) AS load,
+  (SELECT count(*) FROM runs WHERE start = moment) AS began FROM instants"""
+PEAK_LOAD_SQL = with_clean("""SELECT CAST(moment AS DATE) AS date, CAST(sum(began) AS BIGINT) AS started, max(load) AS peak,
+  strftime(arg_min(moment, (-load, moment)), '%H:%M:%S') AS peak_time FROM loads GROUP BY 1""",
+                           extra=_DATED | {"runs": _RUNS, "instants": _INSTANTS, "loads": _LOADS})
+_reg("peak_load", PEAK_LOAD_SQL)
+
+# A contact opens a case unless the customer was in touch in the seven days before; cases start at the latest opening.
+_OPENED = """SELECT DISTINCT person_id, interaction_date AS first_date FROM dated d WHERE NOT EXISTS (SELECT 1 FROM dated b
+  WHERE b.person_id = d.person_id AND b.interaction_date < d.interaction_date AND b.interaction_date >= d.interaction_date - 7)"""
+_IN_CASE = """SELECT d.*, (SELECT max(first_date) FROM opened o WHERE o.person_id = d.person_id
+  AND o.first_date <= d.interaction_date) AS first_date FROM dated d"""
+CONTACT_CASES_SQL = with_clean("""SELECT person_id, first_date, max(interaction_date) AS last_date, count(*) AS contacts,
+  count(DISTINCT agent_id) AS agents, count(DISTINCT channel) AS channels,
+  count(*) FILTER (call_disposition = 'Escalated') AS escalations,
+  CAST(coalesce(sum(handle_time_seconds), 0) AS DECIMAL(20, 2)) AS handle_seconds,
+  max(interaction_date) IS NOT DISTINCT FROM max(interaction_date) FILTER (call_disposition = 'Resolved') AS resolved
+FROM in_case GROUP BY 1, 2""", extra=_DATED | {"opened": _OPENED, "in_case": _IN_CASE})
+_reg("contact_cases", CONTACT_CASES_SQL)
+
+
+def _vote(c: str) -> str:
+    return f"nullif({_title(c)}, '')"
+
+
+def _agreed(c: str) -> str:
+    return f"(SELECT v FROM (SELECT {c} AS v, count(*) AS n FROM src r WHERE r.agent_id = a.agent_id AND {c} IS NOT NULL " \
+           f"GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS {c}"
+
+
+_SOURCES = f"""SELECT {_blank('agent_id')} AS agent_id,
+    {_vote(f"({_blank('agent_first_name')} || ' ' || {_blank('agent_last_name')})")} AS agent_name, {_vote('team_name')} AS team_name,
+    {_vote('manager_name')} AS manager_name, {_vote('agent_location')} AS agent_location FROM interaction
+  UNION ALL SELECT {_blank('agent_id')}, {_vote('agent_name')}, NULL, {_vote('manager_name')}, NULL FROM survey_report
+  UNION ALL SELECT {_blank('employee_id')}, {_vote('agent_name')}, {_vote('team_name')}, {_vote('manager_name')}, NULL FROM performance"""
+AGENT_DIRECTORY_SQL = f"""WITH src AS MATERIALIZED (SELECT * FROM ({_SOURCES}) WHERE agent_id IS NOT NULL)
+SELECT agent_id, {', '.join(_agreed(c) for c in ('agent_name', 'team_name', 'manager_name', 'agent_location'))},
+  count(DISTINCT agent_name) AS name_spellings, count(*) AS source_rows FROM src a GROUP BY agent_id"""
+_reg("agent_directory", AGENT_DIRECTORY_SQL)
+
+
+def _link(name: str, left: str, a: str, right: str, b: str, value: str = "nullif(trim({}), '')") -> str:
+    return f"""SELECT '{name}' AS link, count(v) AS checked, count(v) FILTER (NOT found) AS broken,
+  count(DISTINCT v) FILTER (NOT found) AS broken_keys, CASE WHEN count(v) > 0 THEN
+    CAST(round(CAST(count(v) FILTER (NOT found) AS DECIMAL(18, 0)) * 10000 / count(v)) AS DOUBLE) / 100 END AS broken_pct
+  FROM (SELECT v, v IN (SELECT {value.format(b)} FROM {right} WHERE {value.format(b)} IS NOT NULL) AS found
+        FROM (SELECT {value.format(a)} AS v FROM {left}))"""
+
+
+BROKEN_LINKS_SQL = " UNION ALL ".join([
+    _link("survey_contact", "survey_report", "interaction_id", "interaction", "interaction_id"),
+    _link("survey_agent", "survey_report", "agent_id", "interaction", "agent_id"),
+    _link("survey_customer", "survey_report", "employee_id", "interaction", "person_id", "{}"),
+    _link("performance_agent", "performance", "employee_id", "interaction", "agent_id"),
+    _link("contact_agent", "interaction", "agent_id", "performance", "employee_id"),
+    _link("contact_team", "interaction", "team_name", "schedule_adherence", "team_name", "lower(nullif(trim({}), ''))")])
+_reg("broken_links", BROKEN_LINKS_SQL)
+
+_TEAMS = " UNION ".join(f"SELECT {_title('team_name')} AS k FROM {t}" for t in ("ci", "cp", "cw"))
+STAR_SCHEMA_SQL = with_clean(" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {source}" for name, source in {
+        "fact_interaction": "ci", "fact_survey": "cs", "fact_performance": "cp", "fact_schedule": "cw",
+        "dim_agent": "(SELECT agent_id FROM ci UNION SELECT agent_id FROM cs UNION SELECT employee_id FROM cp)",
+        "dim_customer": "(SELECT person_id FROM ci UNION SELECT employee_id FROM cs)",
+        "dim_team": f"({_TEAMS})",
+        "dim_date": "(SELECT interaction_date AS d FROM ci UNION SELECT survey_date FROM cs UNION SELECT date FROM cw "
+                    "UNION SELECT CAST(month || '-01' AS DATE) FROM cp UNION SELECT CAST(unnest(generate_series("
+                    "DATE '2024-01-01', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE))"}.items()), *ALL4)
+_reg("publish_star_schema", STAR_SCHEMA_SQL)

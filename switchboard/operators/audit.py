@@ -177,3 +177,25 @@ def date_coverage(tables: dict[str, tuple[DataFrame, object]]) -> DataFrame:
             F.count_distinct(F.date_format("__d", "yyyy-MM")).alias("months"))
             .select(F.lit(name).alias("table_name"), "first_date", "last_date", "months"))
     return _union(frames)
+
+
+def value_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: values that are not NULL, different ones, and their sum or total length.
+
+    Two loads of the same rows have the same profile, whatever the order of
+    rows and columns. Values are counted once per different value, in one
+    shuffle for all columns of a table.
+    """
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        cells = F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+            (F.char_length(c) if kind == "string" else F.col(c)).cast("double").alias("size")) for c, kind in df.dtypes])
+        counted = df.select(F.explode(cells).alias("c")).groupBy("c.column_name", "c.value").agg(
+            F.count("*").alias("n"), F.first("c.size").alias("size"))
+        there = F.col("value").isNotNull()
+        return counted.groupBy("column_name").agg(
+            F.coalesce(F.sum(F.when(there, F.col("n"))), F.lit(0)).alias("filled"), F.count_if(there).alias("distinct_values"),
+            F.coalesce(F.sum(F.col("n") * F.col("size")), F.lit(0.0)).alias("total")).select(
+            F.lit(name).alias("table_name"), "column_name", "filled", "distinct_values", "total")
+
+    return reduce(DataFrame.unionByName, [profile(name, df) for name, df in tables.items()])

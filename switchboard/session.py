@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,17 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return "/".join([base, *parts]) if parts else base
 
 
+def table_path(spark: SparkSession, base: str, *parts: str) -> str:
+    """The lasting place, under the shared work folder, of tables made from the folder ``base``.
+
+    It is the same in every run, so a job that runs again replaces its tables,
+    and readers find them.
+    """
+    base = base.rstrip("/")
+    source = f"{base.rsplit('/', 1)[-1]}-{hashlib.sha256(base.encode()).hexdigest()[:12]}"
+    return "/".join([checkpoint_dir(spark), "tables", source, *parts])
+
+
 def is_local_path(path: str) -> bool:
     """True for plain file-system paths (no URI scheme, or ``file:``)."""
     return "://" not in path or path.startswith("file:")

@@ -7,6 +7,7 @@ every column has the type the cleaners expect.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,23 +43,39 @@ def read_raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {t: read_raw(spark, base, t) for t in RAW_SCHEMAS}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
              header: bool = True) -> DataFrame:
     """Read CSV with a header; empty fields are NULL and padding is kept.
 
-    With ``schema`` the file's header row is matched to it by position after
-    :func:`normalize_headers`; without one the types are inferred.
+    With ``schema`` every file's columns are found by the names in its own
+    header, after :func:`normalize_header`, so files may order them as they
+    like and hold others too. A file that lacks a declared column, or has two
+    of one name, raises :class:`ValueError`. Without a header the schema holds
+    by position; without a schema types are inferred.
     """
     reader = (spark.read.option("header", header).option("escape", '"')
               .option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("mode", "PERMISSIVE"))
-    if schema is not None:
-        df = reader.schema(schema).option("enforceSchema", True).csv(path)
-    else:
-        df = normalize_headers(reader.option("inferSchema", True).csv(path))
-    return df
+    if schema is None:
+        return normalize_headers(reader.option("inferSchema", True).csv(path))
+    if not header:
+        return reader.schema(schema).csv(path)
+    declared = {f.name: f for f in schema.fields}
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    # only the head of each file is read here
+    for file in spark.read.text(path).inputFiles():
+        names = tuple(normalize_header(c) for c in reader.option("inferSchema", False).csv(file).columns)
+        wrong = [c for c in declared if names.count(c) != 1]
+        if wrong:
+            raise ValueError(f"{file}: header must name once each of {wrong}")
+        layouts.setdefault(names, []).append(file)
+    parts = []
+    for names, files in layouts.items():
+        layout = T.StructType([declared.get(c, T.StructField(f"other_{i}", T.StringType())) for i, c in enumerate(names)])
+        parts.append(reader.schema(layout).option("enforceSchema", True).csv(files).select(*declared))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def normalize_header(name: str) -> str:
