@@ -14,13 +14,13 @@ def _col(c) -> Column:
 def round_half_up(c, places: int = 2) -> Column:
     """``x`` to ``places`` places as a double, ties going up.
 
-    The scaled value is first read as a decimal of 6 places, so that a tie such
+    The scaled value is first read as a decimal of 10 places, so that a tie such
     as 75.445 or 3.625, which a double holds slightly too low, still goes up.
     Values beyond the range of that decimal have no such places and stay as they are.
     """
     scale = 10 ** places
     scaled = _col(c).cast("double") * scale
-    exact = F.floor(scaled.try_cast(T.DecimalType(28, 6)) + F.lit("0.5").cast(T.DecimalType(2, 1))).cast("double")
+    exact = F.floor(scaled.try_cast(T.DecimalType(28, 10)) + F.lit("0.5").cast(T.DecimalType(2, 1))).cast("double")
     return F.coalesce(exact, scaled) / scale
 
 

@@ -18,7 +18,7 @@ from switchboard import rules
 from switchboard.functions import (
     map_category, merge_name, normalize_time, parse_dates, parse_months, sentence_case, title_case,
 )
-from switchboard.operators import audit, contacts, directory, kpi, reports, sort, stats
+from switchboard.operators import audit, contacts, directory, kpi, reports, satisfaction, sort, staffing, stats
 from switchboard.operators import faults as fi
 from switchboard.plans import cleaning, eda, publish, quarantine, star, validation
 from switchboard.plans.resumable import clean_interactions_in_batches
@@ -840,8 +840,8 @@ def hourly_contact_volume(spark, base):
 
 
 def repeat_contacts(spark, base, days: int = 7):
-    """Monthly repeat-contact rate: customers contacting again within ``days`` days."""
-    return kpi.repeat_contacts(_t(spark, base).ci, days)
+    """Monthly repeat-contact rate: customers contacting again within ``days`` days; unreadable dates are left out."""
+    return kpi.repeat_contacts(contacts.dated_contacts(_contacts(spark, base)), days)
 
 
 def csat_by_handle_band(spark, base):
@@ -888,3 +888,27 @@ def agent_directory(spark, base):
 def broken_links(spark, base):
     """Rows of the raw tables that point at contacts, agents, customers or teams which exist nowhere."""
     return directory.broken_links(_t(spark, base).raws)
+
+
+def agent_occupancy(spark, base):
+    """Share of the scheduled time that agents spent on contacts, per month."""
+    t = _t(spark, base)
+    raw = cleaning.required_interactions(t.raw("interaction")).withColumn("written_team", F.col("team_name"))
+    rows = cleaning.interaction_columns(raw, SEED, fill_dates=False, carry=("written_team",))
+    return staffing.agent_occupancy(contacts.dated_contacts(rows), t.raw("schedule_adherence"))
+
+
+def contact_forecast(spark, base):
+    """Monthly contacts to expect per service domain, and how the forecast did on the latest months."""
+    return staffing.contact_forecast(contacts.dated_contacts(_contacts(spark, base)))
+
+
+def comment_terms(spark, base):
+    """Words of survey comments and how dissatisfied the customers are who use them."""
+    return satisfaction.comment_terms(_t(spark, base).cs)
+
+
+def csat_drivers(spark, base):
+    """Correlation of agents' performance measures with their customers' satisfaction."""
+    t = _t(spark, base)
+    return satisfaction.csat_drivers(t.cs, t.raw("performance"))

@@ -21,7 +21,7 @@ def _u(name: str, *keys: str) -> str:
 
 def _rhu(x: str, places: int = 2) -> str:
     s = 10 ** places
-    return f"(CAST(floor(CAST(CAST({x} AS DOUBLE) * {s} AS DECIMAL(28, 6)) + 0.5) AS DOUBLE) / {s})"
+    return f"(CAST(floor(CAST(CAST({x} AS DOUBLE) * {s} AS DECIMAL(28, 10)) + 0.5) AS DOUBLE) / {s})"
 
 
 def _dates(c: str) -> str:
@@ -106,7 +106,7 @@ def _asc(cols) -> str:
 
 
 def _interaction_select(src: str, fill: bool = True) -> str:
-    iid = "trim(interaction_id)"
+    iid = "interaction_id"
     date = _dates("interaction_date")
     if fill:
         date = f"coalesce({date}, DATE '2024-01-01' + CAST(floor({_u('interaction_date', iid)} * 820) AS INTEGER))"
@@ -198,7 +198,7 @@ def _survey_select(donor_join: str) -> str:
   {_dec('s.csat_score', 5, 2)} AS csat_score, {_map('s.dsat_flag', DSAT, 'No')} AS dsat_flag,
   trim(s.verbatim_comment) AS verbatim_comment, {_map('s.country', SVY_COUNTRY, 'Other')} AS country,
   coalesce({_sentence('s.manager_name')}, d.manager_name, '{SURVEY_MANAGER}') AS manager_name
-FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY survey_id ORDER BY {_asc(SVY_TIE)}) AS rn
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trim(survey_id) ORDER BY {_asc(SVY_TIE)}) AS rn
         FROM survey_report WHERE employee_id IS NOT NULL AND agent_id IS NOT NULL AND csat_score IS NOT NULL
           AND csat_score <> 0) WHERE rn = 1) s
 {donor_join}"""
@@ -842,7 +842,8 @@ _REPEAT = """SELECT c.d, (c.rn < c.n OR EXISTS (SELECT 1 FROM ci s WHERE s.perso
 _reg("repeat_contacts", with_clean(
     f"SELECT strftime(d, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS contacts, "
     f"CAST(count_if(rep) AS BIGINT) AS repeat_contacts, {_rhu(_rate('count_if(rep)', 'count(*)'))} AS repeat_rate_pct "
-    f"FROM rc GROUP BY 1", "ci", extra={"rc": _REPEAT}))
+    f"FROM rc GROUP BY 1", extra={"ci": f"SELECT * FROM ({_interaction_select(_IXN_RANKED, fill=False)}) "
+                                        "WHERE interaction_date IS NOT NULL", "rc": _REPEAT}))
 
 _BAND = "CASE WHEN h / 60 >= 30 THEN '30+ min' WHEN h / 60 >= 20 THEN '20-30 min' WHEN h / 60 >= 10 THEN '10-20 min' " \
         "WHEN h / 60 >= 5 THEN '5-10 min' WHEN h / 60 >= 0 THEN '0-5 min' ELSE 'unknown' END"
@@ -862,7 +863,7 @@ every AS (
   SELECT 'interaction' AS table_name, CASE WHEN agent_id IS NULL THEN 'no_agent' WHEN person_id IS NULL THEN 'no_customer'
     WHEN interaction_date IS NULL THEN 'no_date' END AS reason, 1 AS n FROM interaction
   UNION ALL SELECT 'survey_report', reason, 1 FROM s
-  UNION ALL SELECT 'survey_report', 'repeated_id', count(*) - count(DISTINCT survey_id) FROM s WHERE reason IS NULL
+  UNION ALL SELECT 'survey_report', 'repeated_id', count(*) - count(DISTINCT trim(survey_id)) FROM s WHERE reason IS NULL
   UNION ALL SELECT 'performance', CASE WHEN employee_id IS NULL THEN 'no_agent' WHEN agent_name IS NULL THEN 'no_name'
     WHEN {_months('month')} IS NULL THEN 'bad_month' END, 1 FROM performance
   UNION ALL SELECT 'schedule_adherence', 'repeated_key', count(*) - 1 FROM schedule_adherence GROUP BY date, lower(team_name)),
@@ -952,3 +953,40 @@ STAR_SCHEMA_SQL = with_clean(" UNION ALL ".join(
                     "UNION SELECT CAST(month || '-01' AS DATE) FROM cp UNION SELECT CAST(unnest(generate_series("
                     "DATE '2024-01-01', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE))"}.items()), *ALL4)
 _reg("publish_star_schema", STAR_SCHEMA_SQL)
+
+_WORDS = """SELECT unnest(list_distinct(list_transform(regexp_extract_all(verbatim_comment, '\\p{L}+'), lambda x: lower(x)))) AS word,
+  csat_score, dsat_flag FROM cs WHERE verbatim_comment IS NOT NULL"""
+_UNHAPPY = "CAST(count(*) FILTER (dsat_flag = 'Yes') AS DOUBLE) * 100 / count(*)"
+COMMENT_TERMS_SQL = with_clean(f"""SELECT word, count(*) AS surveys, {_mean('csat_score')} AS avg_csat, {_UNHAPPY} AS dsat_rate,
+  {_UNHAPPY} / nullif((SELECT {_UNHAPPY} FROM cs WHERE verbatim_comment IS NOT NULL), 0) AS lift FROM words GROUP BY word""",
+                               "cs", extra={"words": _WORDS})
+_reg("comment_terms", COMMENT_TERMS_SQL)
+
+_LIMITS = {c: f"{c} BETWEEN 0 AND 100" for c in ("schedule_adherence_pct", "resource_utilization_pct", "comms_audit_score",
+                                                 "nice_evaluation_score", "kc_quiz_score")}
+_LIMITS |= {c: f"{c} >= 0" for c in ("total_callbacks", "callback_rate_pct", "average_hold_time_seconds")}
+_LIMITS["aht_seconds"] = "aht_seconds >= 0 AND aht_seconds <> 9999"
+CSAT_DRIVERS_SQL = with_clean(" UNION ALL ".join(
+    f"""SELECT '{c}' AS measure, count(*) AS agents, CASE WHEN min(m) < max(m) AND min(csat) < max(csat) THEN corr(m, csat) END AS correlation
+  FROM (SELECT agent_id, {_mean('csat_score')} AS csat FROM cs GROUP BY 1) JOIN
+    (SELECT trim(employee_id) AS agent_id, avg({c}) AS m FROM performance WHERE {good} AND trim(employee_id) <> '' GROUP BY 1)
+  USING (agent_id)""" for c, good in _LIMITS.items()), "cs")
+_reg("csat_drivers", CSAT_DRIVERS_SQL)
+
+_WRITTEN = f"""SELECT trim(agent_id) AS agent_id, {_dates('interaction_date')} AS day, {_vote('team_name')} AS team,
+    CASE WHEN handle_time_seconds >= 0 THEN {_dec('handle_time_seconds')} ELSE 0 END
+      + CASE WHEN wrap_time_seconds >= 0 THEN {_dec('wrap_time_seconds')} ELSE 0 END AS seconds
+  FROM interaction WHERE agent_id IS NOT NULL AND person_id IS NOT NULL AND {_dates('interaction_date')} IS NOT NULL"""
+_TEAM_DAYS = f"""SELECT {_vote('team_name')} AS team, {_dates('date')} AS day, max(scheduled_hours) AS hours
+  FROM schedule_adherence WHERE scheduled_hours >= 0 AND {_dates('date')} IS NOT NULL AND {_blank('team_name')} IS NOT NULL GROUP BY 1, 2"""
+AGENT_OCCUPANCY_SQL = with_clean("""SELECT agent_id, month, team_name, contacts,
+  CASE WHEN scheduled_hours IS NOT NULL THEN coalesce(seconds, 0) / 3600.0 END AS handled_hours, scheduled_hours,
+  CASE WHEN scheduled_hours > 0 THEN coalesce(seconds, 0) / 3600.0 / scheduled_hours * 100 END AS occupancy_pct
+FROM (SELECT m.*, (SELECT count(*) FROM w WHERE w.agent_id = m.agent_id AND strftime(w.day, '%Y-%m') = m.month) AS contacts,
+    (SELECT sum(hours) FROM d WHERE d.team = m.team_name AND strftime(d.day, '%Y-%m') = m.month) AS scheduled_hours,
+    (SELECT CAST(sum(seconds) AS DOUBLE) FROM w JOIN d ON w.day = d.day WHERE d.team = m.team_name AND w.agent_id = m.agent_id
+       AND strftime(w.day, '%Y-%m') = m.month) AS seconds FROM m)""", extra={
+    "w": _WRITTEN, "d": _TEAM_DAYS,
+    "m": """SELECT agent_id, month, arg_min(team, (-n, team)) FILTER (team IS NOT NULL) AS team_name FROM (
+      SELECT agent_id, strftime(day, '%Y-%m') AS month, team, count(*) AS n FROM w GROUP BY 1, 2, 3) GROUP BY 1, 2"""})
+_reg("agent_occupancy", AGENT_OCCUPANCY_SQL)

@@ -44,7 +44,7 @@ def interaction_columns(df: DataFrame, seed: int = rules.DEFAULT_SEED,
 
     ``carry`` names extra input columns passed through unchanged.
     """
-    iid = F.trim(F.col("interaction_id"))
+    iid = F.col("interaction_id")
     parsed = parse_dates("interaction_date")
     date = impute_date(parsed, rules.FILL_START, rules.INTERACTION_FILL_DAYS, seed,
                        "interaction_date", [iid]) if fill_dates else parsed
@@ -165,8 +165,9 @@ def clean_performance(raw: DataFrame, clean_interactions_df: DataFrame,
 
 
 def required_surveys(raw: DataFrame) -> DataFrame:
-    """Surveys with customer, agent and a score other than 0."""
-    return exclude_values(require_columns(raw, ["employee_id", "agent_id"]), "csat_score", [0])
+    """Surveys with customer, agent and a score other than 0, their ids without padding."""
+    kept = exclude_values(require_columns(raw, ["employee_id", "agent_id"]), "csat_score", [0])
+    return kept.withColumn("survey_id", F.trim("survey_id"))
 
 
 def survey_columns(df: DataFrame, seed: int = rules.DEFAULT_SEED,

@@ -22,7 +22,7 @@ def reasons() -> dict[str, tuple[dict[str, Column], str | None, dict[str, Column
                          "no_date": missing("interaction_date")}, None, {}),
         "survey_report": ({"no_customer": missing("employee_id"), "no_agent": missing("agent_id"),
                            "no_score": missing("csat_score"), "zero_score": F.col("csat_score") == 0},
-                          "repeated_id", {"survey_id": F.col("survey_id")}),
+                          "repeated_id", {"survey_id": F.trim("survey_id")}),
         "performance": ({"no_agent": missing("employee_id"), "no_name": missing("agent_name"),
                          "bad_month": parse_months("month").isNull()}, None, {}),
         "schedule_adherence": ({}, "repeated_key", {"day": F.col("date"), "team": F.lower("team_name")}),

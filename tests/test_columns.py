@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
+from switchboard.functions import normalize_flag
 from switchboard.operators import columns as C
+from switchboard.operators.sort import append_rows
 
 
 def test_require_and_exclude(spark):
@@ -40,3 +42,12 @@ def test_melt_drops_incomplete_rows(spark):
     df = spark.createDataFrame([(1, 8.0, 7.5), (2, None, 7.0), (3, 9.0, 8.0)], "id int, a double, b double")
     out = sorted(tuple(r) for r in C.melt_measures(df, ["a", "b"], ["id"]).collect())
     assert out == [(1, "a", 8.0), (1, "b", 7.5), (3, "a", 9.0), (3, "b", 8.0)]
+
+
+def test_flags_and_appended_rows(spark):
+    df = spark.createDataFrame([(" YES ",), ("1",), ("off",), (None,)], "flag string")
+    assert [r[0] for r in df.select(normalize_flag("flag", ["yes", "1"])).collect()] == ["Yes", "Yes", "No", "No"]
+    assert df.select(normalize_flag("flag", ["yes"], ["off"], "Unknown").alias("f")).where("f = 'Unknown'").count() == 2
+    a = spark.createDataFrame([(1, "x")], "n int, t string")
+    both = append_rows(a, spark.createDataFrame([("y", 2), ("x", 1)], "t string, n int"))
+    assert sorted(map(tuple, both.collect())) == [(1, "x"), (1, "x"), (2, "y")]

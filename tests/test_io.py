@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from switchboard.plans import cleaning, publish
 from switchboard.schemas import CLEAN_INTERACTION, RAW_PERFORMANCE
+from switchboard.session import work_path
 from switchboard.sources import io, read_raw
 from tests.compare import diff
 
@@ -70,3 +71,22 @@ def test_database_round_trip_keeps_rows_and_nulls(spark, root):
     back = io.jdbc_read(spark, url, "performance_clean", props)
     back = back.toDF(*[c.lower() for c in back.columns]).select(*cp.columns)
     assert diff([tuple(r) for r in back.collect()], [tuple(r) for r in cp.collect()]) is None
+
+
+def test_tables_are_stored_scanned_and_extended(spark):
+    path = work_path(spark, "levels")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "name string, level int")
+    assert io.materialize(rows, "levels_test").count() == 2 and io.table_scan(spark, "levels_test").count() == 2
+    assert io.materialize(rows, "levels", path, ["name"]).count() == 2
+    more = spark.createDataFrame([("b", "3"), ("c", "many")], "name string, level string")
+    io.typed_append(more, path, rows.schema, ["name"])
+    got = sorted(((r["name"], r["level"]) for r in spark.read.parquet(path).collect()), key=str)
+    assert got == [("a", 1), ("b", 2), ("b", 3), ("c", None)]
+
+
+def test_table_scan_of_a_database_in_parts(spark):
+    url = "jdbc:derby:memory:scan_test;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    io.jdbc_write(spark.range(100).withColumnRenamed("id", "no"), url, "numbers", props)
+    back = io.table_scan(spark, "numbers", url, props, "no", (0, 100), 4)
+    assert back.count() == 100 and back.rdd.getNumPartitions() == 4

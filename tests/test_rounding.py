@@ -38,3 +38,9 @@ def test_stream_reads_every_part_file(spark, root, tmp_path, parts):
         f"parts_{parts}").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table(f"parts_{parts}").count() == raw.count()
+
+
+def test_values_just_below_a_tie_stay_down(spark):
+    rows = spark.createDataFrame([(75, 1_500_001, 0.0), (75, 1_500_000, 0.01), (5, 100_000_001, 0.0)], "a long, b long, want double")
+    got = rows.select(round_half_up(rate_pct(F.col("a"), F.col("b"))).alias("got"), "want").collect()
+    assert [r["got"] for r in got] == [r["want"] for r in got]
