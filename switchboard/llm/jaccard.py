@@ -31,6 +31,7 @@ FREQUENT = 1 << 16  # frequent tokens that get a rank of their own, which bounds
 COUNTED = 3  # times a token stands in one block of texts before it is counted as perhaps frequent
 CHAINED = 12  # first tokens of a set, among those it shares, through which links are sought along chains
 ORDERS = 3  # drawn orders of the chains; tokens of one order mostly bring the same neighbours together
+CROWDED = 32  # sets of a token from which on they are led to their likeliest partners before all are compared
 BITS = 512  # of a set's bitmap, a multiple of 64
 _BLOCK = 1 << 18
 _U = np.uint64
@@ -257,17 +258,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     by_token = Window.partitionBy("token")
     first = _prefixes(texts.select("text"), words, percent, table[:, 0], table[:, 1].astype(float))
     shared = stored(first.withColumn("low", F.min("key").over(by_token)).withColumn("high", F.max("key").over(by_token))
-                    .where("low < high").drop("low", "high").dropDuplicates(["token", "key"]), "shared")
+                    .withColumn("held", F.count("*").over(by_token)).where("low < high").drop("low", "high").dropDuplicates(["token", "key"]), "shared")
 
     def keys_of(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
 
-    def grouped(roots: DataFrame) -> DataFrame:
-        """Rows of the tokens whose sets are still in several groups, with bitmaps."""
-        known = shared.join(bitmaps, "key").join(roots, F.col("key") == F.col("node"), "left").withColumn(
+    def grouped(roots: DataFrame, least: int) -> DataFrame:
+        """Rows of the tokens of ``least`` sets or more that are still in several groups, with bitmaps."""
+        known = shared.where(F.col("held") >= least).join(roots, F.col("key") == F.col("node"), "left").withColumn(
             "root", F.coalesce("root", "key")).drop("node")
-        return known.withColumn("low", F.min("root").over(by_token)).withColumn(
-            "high", F.max("root").over(by_token)).where("low < high")
+        apart = known.withColumn("low", F.min("root").over(by_token)).withColumn(
+            "high", F.max("root").over(by_token)).where("low < high").drop("low", "high", "held")
+        return apart.join(bitmaps, "key").repartition("token").sortWithinPartitions("token")
 
     def chained() -> DataFrame:
         """Pairs of neighbours among the sets that have a token early, in drawn orders."""
@@ -284,7 +286,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if step == "chains":
             pairs = chained()
         else:
-            pairs = _across(grouped(roots), percent, step == "closest").join(tried, ["a", "b"], "left_anti")
+            pairs = _across(grouped(roots, CROWDED if step == "closest" else 2), percent, step == "closest").join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         if tried is not None and pairs.isEmpty():
             continue
