@@ -912,3 +912,8 @@ def csat_drivers(spark, base):
     """Correlation of agents' performance measures with their customers' satisfaction."""
     t = _t(spark, base)
     return satisfaction.csat_drivers(t.cs, t.raw("performance"))
+
+
+def escalation_by_domain(spark, base):
+    """Escalated and transferred contacts and their shares per service domain and team."""
+    return contacts.escalation_by_domain(_t(spark, base).ci)

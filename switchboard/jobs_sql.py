@@ -990,3 +990,10 @@ FROM (SELECT m.*, (SELECT count(*) FROM w WHERE w.agent_id = m.agent_id AND strf
     "m": """SELECT agent_id, month, arg_min(team, (-n, team)) FILTER (team IS NOT NULL) AS team_name FROM (
       SELECT agent_id, strftime(day, '%Y-%m') AS month, team, count(*) AS n FROM w GROUP BY 1, 2, 3) GROUP BY 1, 2"""})
 _reg("agent_occupancy", AGENT_OCCUPANCY_SQL)
+
+ESCALATION_BY_DOMAIN_SQL = with_clean(f"""SELECT domain, team_name, interactions, escalated, transferred,
+  {_rhu(_rate('escalated', 'interactions'))} AS escalation_rate, {_rhu(_rate('transferred', 'interactions'))} AS transfer_rate
+FROM (SELECT domain, {_title('team_name')} AS team_name, count(*) AS interactions,
+    count(*) FILTER (call_disposition = 'Escalated') AS escalated,
+    count(*) FILTER (call_disposition = 'Transferred') AS transferred FROM ci GROUP BY 1, 2)""", "ci")
+_reg("escalation_by_domain", ESCALATION_BY_DOMAIN_SQL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchboard.functions import normalize_time
+from switchboard.functions import normalize_time, rate_pct, round_half_up, title_case
 
 DAY = 86400 * 100  # hundredths of a second, the finest step of a handle time
 
@@ -76,3 +76,14 @@ def peak_load(contacts: DataFrame) -> DataFrame:
         F.sum("began").alias("started"), highest.alias("highest")).select(
         "date", "started", (-F.col("highest.less")).alias("peak"),
         F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60).alias("peak_time"))
+
+
+def escalation_by_domain(contacts: DataFrame) -> DataFrame:
+    """Per service domain and team, how many clean contacts were escalated or transferred, and their shares in percent."""
+    def ended(how: str):
+        return F.count_if(F.col("call_disposition") == how)
+
+    counted = contacts.groupBy("domain", title_case("team_name").alias("team_name")).agg(
+        F.count("*").alias("interactions"), ended("Escalated").alias("escalated"), ended("Transferred").alias("transferred"))
+    rates = {"escalation_rate": "escalated", "transfer_rate": "transferred"}
+    return counted.select("*", *[round_half_up(rate_pct(F.col(c), F.col("interactions"))).alias(n) for n, c in rates.items()])
