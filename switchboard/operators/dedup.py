@@ -2,7 +2,7 @@
 
 Each operator partitions by the key so only rows sharing a key meet.  Keeping
 one row per key thins each key on the map side before the shuffle; ranking
-every copy of a key splits keys with very many rows over several tasks.
+every copy of a key spreads its rows over many tasks.
 Rows with equal order values are broken by every other column, which makes
 the result independent of partitioning.
 """
@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchboard.session import checkpoint_dir
-
 
 def _tie_break(df: DataFrame, used: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
@@ -38,99 +36,42 @@ def dedup_composite(df: DataFrame, keys: list[str], fold_case: list[str] = ()) -
     return dedup_keep_first(df, key_cols)
 
 
-# A key with more rows than this is ranked by the split path of suffix_rank.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are listed; any other key takes the window path.
-MAX_HOT_KEYS = 1000
-
-
-_HOT_SEEN: dict[tuple, list] = {}
+def suffix_rank(df: DataFrame, key: str, by: str) -> DataFrame:
+    """Add ``__rank``: the row's place within its key (from 1), highest ``by`` first, NULLs last.
 
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-             limit: int = MAX_HOT_KEYS) -> list:
-    """The non-NULL keys with more than ``min_rows`` rows, busiest first.
-
-    A one-column scan with a partial count per key; only the listed keys (at
-    most ``limit``) reach the driver.  The list is remembered per input plan
-    for the life of the process: it only steers which path ranks a key, and
-    both paths give the same ranks, so a list that has gone stale costs speed,
-    never correctness.
-    """
-    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, min_rows, limit)
-    if memo not in _HOT_SEEN:
-        counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__kc"))
-        rows = counts.where(F.col("__kc") > min_rows).orderBy(F.desc("__kc")).limit(limit).collect()
-        if len(_HOT_SEEN) > 256:
-            _HOT_SEEN.clear()
-        _HOT_SEEN[memo] = [r[key] for r in rows]
-    return list(_HOT_SEEN[memo])
-
-
-def numbered_runs(df: DataFrame, key: str, order: list[Column], parts: int) -> DataFrame:
-    """Rows range-partitioned and sorted on (key, order, tie-break, row tag), checkpointed.
-
-    Adds ``__p`` (the partition) and ``__i`` (increasing in sorted order
-    within the partition); a key's rows form one run per partition.
-    """
-    ties = _tie_break(df, [key])
-    tagged = df.withColumn("__tag", F.monotonically_increasing_id())
-    sort_cols = [F.col(key), *order, *ties, F.col("__tag")]
-    return (tagged.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
-            .withColumn("__p", F.spark_partition_id())
-            .withColumn("__i", F.monotonically_increasing_id())
-            .checkpoint())
-
-
-def _split_rank(df: DataFrame, key: str, order: list[Column], parts: int) -> DataFrame:
-    """``__rank`` for rows of a few very large keys, spread over ``parts`` tasks.
-
-    Rows are range-partitioned on (key, order, tie-break, row tag) and sorted
-    inside each partition, so a key's rows form consecutive runs across
-    neighbouring partitions.  A row's rank is the rows of its key in earlier
-    partitions plus its place in its own run.  The row tag only separates
-    rows that are equal in every column, whose relative order cannot change
-    the result.  The numbered rows are checkpointed so the run counts and
-    the rows they number come from one evaluation.
-    """
-    numbered = numbered_runs(df, key, order, parts)
-    runs = numbered.groupBy("__p", key).agg(F.count(F.lit(1)).alias("__c"), F.min("__i").alias("__first"))
-    before = F.sum("__c").over(Window.partitionBy(key).orderBy("__p")) - F.col("__c")
-    runs = runs.select("__p", key, "__first", before.alias("__off"))
-    # one row per (partition, hot key): at most parts * MAX_HOT_KEYS rows
-    ranked = numbered.join(F.broadcast(runs), ["__p", key])
-    rank = F.col("__off") + F.col("__i") - F.col("__first") + 1
-    return ranked.withColumn("__rank", rank.cast("int")).drop("__tag", "__p", "__i", "__first", "__off")
-
-
-def suffix_rank(df: DataFrame, key: str, order: list[Column],
-                hot_rows: int | None = HOT_KEY_ROWS, split_parts: int | None = None) -> DataFrame:
-    """Add ``__rank``: the row's position within its key by ``order`` (1-based).
-
-    Keys are ranked by a window partitioned on the key.  A window puts all
-    rows of one key into one task, so keys with more than ``hot_rows`` rows
-    (found by :func:`hot_keys`) are ranked by a range-partitioned split
-    instead, giving the same ranks.  ``hot_rows=None`` (and streaming
-    input) uses the window alone.
+    Equal values of ``by`` are told apart by the other columns in turn.  No
+    task gets all rows of a key: rows are numbered only within a *part*, the
+    rows that agree in key, ``by`` and the next column, and each part starts
+    where the parts ahead of it end.  Those starts come from counts, which are
+    summed before they are shuffled; only keys with several values of ``by`` or
+    several parts have any, so the table joined to the rows is as small as the
+    copies are few.  Spark drops the whole ranking from queries that do not
+    read the key.
     """
-    w = Window.partitionBy(key).orderBy(*order, *_tie_break(df, [key]))
-    if hot_rows is None or df.isStreaming:
-        return df.withColumn("__rank", F.row_number().over(w))
-    hot = hot_keys(df, key, hot_rows)
-    if not hot:
-        return df.withColumn("__rank", F.row_number().over(w))
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    parts = split_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(*hot)
-    rest = df.where(~is_hot | F.col(key).isNull()).withColumn("__rank", F.row_number().over(w))
-    return rest.unionByName(_split_rank(df.where(is_hot), key, order, parts))
-
-
-def dedup_suffix(df: DataFrame, key: str, order: list[Column],
-                 hot_rows: int | None = HOT_KEY_ROWS, split_parts: int | None = None) -> DataFrame:
-    """Keep every row; the n-th copy of a key (n > 1) becomes ``'<key>_<n>'``."""
-    return suffixed(suffix_rank(df, key, order, hot_rows, split_parts), key).drop("__rank")
+    ties = _tie_break(df, [key, by])
+    then = next(c for c in df.columns if c not in (key, by))
+    group, part = F.struct(key, by), F.struct(key, by, then)  # structs with NULL fields are equal, so they can be joined
+    rows = F.count(F.lit(1))
+
+    w = Window.partitionBy("__key").orderBy(F.desc_nulls_last("__by"))
+    groups = df.groupBy(group.alias("__group")).agg(rows.alias("__n")).select(
+        "__group", "__n", F.struct("__group." + key).alias("__key"), F.col("__group." + by).alias("__by"))
+    groups = groups.withColumn("__ahead", F.sum("__n").over(w) - F.col("__n")).where("__ahead > 0 or __n > 1").select(
+        "__group", "__ahead")
+    parts = df.select(group.alias("__group"), part.alias("__part")).join(groups, "__group").groupBy("__part").agg(
+        rows.alias("__n"), F.first("__ahead").alias("__ahead"), F.first("__group").alias("__group"))
+    w = Window.partitionBy("__group").orderBy(F.asc_nulls_last("__part." + then))
+    starts = parts.select("__part", (F.col("__ahead") + F.sum("__n").over(w) - F.col("__n")).alias("__start")).where(
+        "__start > 0")
+
+    numbered = df.withColumn("__part", part).join(starts, "__part", "left").withColumn(
+        "__no", F.row_number().over(Window.partitionBy("__part").orderBy(*ties)))
+    return numbered.select(*df.columns, (F.coalesce("__start", F.lit(0)) + F.col("__no")).cast("int").alias("__rank"))
+
+
+def dedup_suffix(df: DataFrame, key: str, by: str) -> DataFrame:
+    """Keep every row; the n-th copy of a key (n > 1, see :func:`suffix_rank`) becomes ``'<key>_<n>'``."""
+    return suffixed(suffix_rank(df, key, by), key).drop("__rank")
 
 
 def suffixed(ranked: DataFrame, key: str) -> DataFrame:

@@ -18,7 +18,7 @@ from switchboard.functions import (
     parse_dates, parse_months, sentence_case, to_decimal,
 )
 from switchboard.operators.columns import exclude_values, require_columns
-from switchboard.operators.dedup import HOT_KEY_ROWS, dedup_composite, dedup_keep_first, dedup_suffix
+from switchboard.operators.dedup import dedup_composite, dedup_keep_first, dedup_suffix
 from switchboard.operators.impute import (
     band_index, impute_band, impute_date, impute_discrete, impute_group_band,
 )
@@ -78,29 +78,21 @@ def required_interactions(raw: DataFrame) -> DataFrame:
     return require_columns(raw, ["agent_id", "person_id", "interaction_date"])
 
 
-def handle_order():
-    """Copy ranking order: highest handle time first, NULLs last."""
-    return [F.col("handle_time_seconds").desc_nulls_last()]
-
-
 def clean_interactions(raw: DataFrame, seed: int = rules.DEFAULT_SEED,
                        mgr_default: str = rules.MANAGER_DEFAULT,
-                       keep: str = "suffix", fill_dates: bool = True,
-                       hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                       keep: str = "suffix", fill_dates: bool = True) -> DataFrame:
     """Filter, rank copies, standardise: the clean interaction table.
 
     ``keep='suffix'`` keeps every row and renames the n-th copy of an id (by
     handle time, highest first, NULLs last) to ``'<id>_<n>'``;
     ``keep='first'`` keeps only the top copy.  The filter runs before the
-    ranking, which changes which rows count as copies.  Ids with more than
-    ``hot_rows`` copies are ranked over several tasks (see
-    :func:`~switchboard.operators.dedup.suffix_rank`).
+    ranking, which changes which rows count as copies.
     """
     kept = required_interactions(raw)
     if keep == "suffix":
-        ranked = dedup_suffix(kept, "interaction_id", handle_order(), hot_rows)
+        ranked = dedup_suffix(kept, "interaction_id", "handle_time_seconds")
     elif keep == "first":
-        ranked = dedup_keep_first(kept, ["interaction_id"], handle_order())
+        ranked = dedup_keep_first(kept, ["interaction_id"], [F.col("handle_time_seconds").desc_nulls_last()])
     else:
         raise ValueError("keep must be 'suffix' or 'first'")
     return interaction_columns(ranked, seed, mgr_default, fill_dates)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from switchboard import rules
 from switchboard.operators.dedup import suffix_rank, suffixed
 from switchboard.operators.impute import impute_date
-from switchboard.plans.cleaning import handle_order, interaction_columns, required_interactions
+from switchboard.plans.cleaning import interaction_columns, required_interactions
 from switchboard.schemas import CLEAN_INTERACTION
 
 
@@ -77,7 +77,7 @@ def clean_interactions_in_batches(raw: DataFrame, base: str, batch_rows: int = 2
     if plan:
         nb = int(plan[0]["batches"])
     else:
-        ranked = suffixed(suffix_rank(required_interactions(raw), "interaction_id", handle_order()), "interaction_id")
+        ranked = suffixed(suffix_rank(required_interactions(raw), "interaction_id", "handle_time_seconds"), "interaction_id")
         ranked.write.mode("overwrite").parquet(f"{base}/ranked")
         ranked = spark.read.parquet(f"{base}/ranked")
         nb = plan_batches(ranked, batch_rows)

@@ -23,7 +23,7 @@ from switchboard import rules
 from switchboard.operators.dedup import dedup_suffix
 from switchboard.operators.kpi import mom_growth
 from switchboard.plans.cleaning import (
-    SURVEY_DONOR, agent_donor_lookup, handle_order, interaction_columns, required_interactions,
+    SURVEY_DONOR, agent_donor_lookup, interaction_columns, required_interactions,
     required_surveys, survey_columns,
 )
 from switchboard.operators.lookup import lookup_fill
@@ -74,7 +74,7 @@ def process_interaction_batch(batch: DataFrame, epoch: int, state: str,
     log = spark.read.parquet(f"{state}/log").where(F.col("__epoch") <= epoch)
     touched = kept.select("interaction_id").distinct()
     rows = log.join(touched, "interaction_id", "left_semi").drop("__epoch")
-    ranked = dedup_suffix(rows.withColumn("__base", F.col("interaction_id")), "interaction_id", handle_order())
+    ranked = dedup_suffix(rows.withColumn("__base", F.col("interaction_id")), "interaction_id", "handle_time_seconds")
     clean = interaction_columns(ranked, seed, mgr_default, carry=["__base"])
     old = _versions(spark, state)
     clean.withColumn("__epoch", F.lit(epoch)).write.mode("overwrite").parquet(

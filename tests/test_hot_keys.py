@@ -1,46 +1,80 @@
-"""Ranking copies of very busy ids over several tasks gives the window's result."""
+"""Copies of an id are ranked as one window over the id would rank them, without one task holding all of them."""
 
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from switchboard.operators.dedup import dedup_suffix, hot_keys, numbered_runs
+from switchboard.operators.dedup import dedup_suffix, suffix_rank
 from switchboard.plans import cleaning
 from switchboard.sources import read_raw
 from tests.compare import diff
 
+ID, TIME = "interaction_id", "handle_time_seconds"
+SCHEMA = f"{ID} string, agent_id string, {TIME} decimal(10,2)"
 
-def test_split_ranking_matches_window_on_tables(spark, root):
-    for folder in ("sf0.001", "odd"):
-        raw = read_raw(spark, f"{root}/{folder}", "interaction")
-        want = cleaning.clean_interactions(raw, hot_rows=None).collect()
-        got = cleaning.clean_interactions(raw, hot_rows=1).collect()
-        assert diff([tuple(r) for r in got], [tuple(r) for r in want]) is None
+
+def by_window(df):
+    """The plain statement of the ranks: a window that needs all rows of an id in one task."""
+    ties = [F.col(c).asc_nulls_last() for c in df.columns if c not in (ID, TIME)]
+    return df.withColumn("__rank", F.row_number().over(
+        Window.partitionBy(ID).orderBy(F.col(TIME).desc_nulls_last(), *ties)))
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_ranks_equal_a_window_on_tables(spark, root, folder):
+    raw = cleaning.required_interactions(read_raw(spark, f"{root}/{folder}", "interaction"))
+    assert diff(rows_of(suffix_rank(raw, ID, TIME)), rows_of(by_window(raw))) is None
 
 
 def test_one_id_holding_most_rows(spark):
     rows = []
     for i in range(3000):
         h = None if i % 7 == 0 else Decimal(i % 50)          # many equal and NULL handle times
-        rows.append(("HOT", f"agent{i % 3}", h))
+        rows.append(("HOT", f"agent{i % 3}" if i % 11 else None, h))
         if i % 5 == 0:
             rows.append(("HOT", f"agent{i % 3}", h))         # exact copies
     rows += [(f"ID{i}", "agent0", Decimal(1)) for i in range(500)]
     rows += [("PAIR", "agent1", Decimal(2)), ("PAIR", "agent2", Decimal(2))]
-    df = spark.createDataFrame(rows, "interaction_id string, agent_id string, handle_time_seconds decimal(10,2)")
-    order = [F.col("handle_time_seconds").desc_nulls_last()]
-    assert hot_keys(df, "interaction_id", 100) == ["HOT"]
-    want = dedup_suffix(df, "interaction_id", order, hot_rows=None).collect()
-    got = dedup_suffix(df, "interaction_id", order, hot_rows=100, split_parts=7).collect()
-    assert diff([tuple(r) for r in got], [tuple(r) for r in want]) is None
-    ids = [r["interaction_id"] for r in got]
-    assert len(ids) == len(set(ids)) == len(rows)
+    rows += [(None, "agent1", Decimal(2)), (None, "agent2", None), ("", None, None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert diff(rows_of(suffix_rank(df, ID, TIME)), rows_of(by_window(df))) is None
+    ids = [r[ID] for r in dedup_suffix(df, ID, TIME).collect() if r[ID] is not None]
+    assert len(ids) == len(set(ids)) == len(rows) - 2
+
+
+def test_empty_table(spark):
+    assert dedup_suffix(spark.createDataFrame([], SCHEMA), ID, TIME).collect() == []
 
 
 def test_hot_id_spreads_over_partitions(spark):
-    rows = [("HOT", f"a{i}", Decimal(i % 97)) for i in range(5000)] + [("HOT", "same", Decimal(1))] * 2000
-    df = spark.createDataFrame(rows, "interaction_id string, agent_id string, handle_time_seconds decimal(10,2)")
-    numbered = numbered_runs(df, "interaction_id", [F.col("handle_time_seconds").desc_nulls_last()], 8)
-    sizes = [r["count"] for r in numbered.groupBy("__p").count().collect()]
-    # one id, yet no partition holds much more than its share, exact copies included
-    assert len(sizes) >= 6 and max(sizes) < 2 * len(rows) / 8
+    rows = [("HOT", f"a{i}", Decimal(i % 97)) for i in range(5000)] + [("HOT", f"a{i}", None) for i in range(2000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = suffix_rank(df, ID, TIME).select("__rank", F.spark_partition_id().alias("p"))
+        sizes = [r["count"] for r in ranked.groupBy("p").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # one id, half of it with equal handle times, yet no partition holds much more than its share
+    assert len(sizes) == 8 and max(sizes) < 2 * len(rows) / 8
+
+
+def test_planning_runs_nothing_and_unread_ids_cost_nothing(spark, root):
+    raw = read_raw(spark, f"{root}/sf0.001", "interaction")
+    spark.sparkContext.setJobGroup("planning", "build the clean table's plan")
+    clean = cleaning.clean_interactions(raw)
+    channels = clean.groupBy("channel").count()
+    plan = channels._jdf.queryExecution().optimizedPlan().toString()
+    jobs = list(spark.sparkContext.statusTracker().getJobIdsForGroup("planning"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs == []
+    assert "Window" not in plan and "Join" not in plan

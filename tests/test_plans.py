@@ -1,4 +1,6 @@
-"""Plan shape: no Python in the hot path, pushed-down scans, one shuffle to clean interactions."""
+"""Plan shape: no Python in the hot path, pushed-down scans, whole interactions shuffled once."""
+
+import re
 
 import pytest
 
@@ -22,9 +24,20 @@ def test_no_python_udf(spark, root, name):
 
 def test_interactions_shuffle_once_and_prune(spark, root):
     ci = cleaning.clean_interactions(read_raw(spark, f"{root}/sf0.001", "interaction"))
-    text = plan_text(ci.select("interaction_id", "handle_time_seconds"))
-    assert text.count("Exchange hashpartitioning") == 1
-    assert "PushedFilters: [IsNotNull(agent_id), IsNotNull(interaction_date)]" in text
+    text = plan_text(ci)
+    # whole rows are read once and shuffled once; what counts the copies of ids reads and shuffles few columns
+    read = re.findall(r"FileScan parquet \[([^\]]*)\]", text)
+    wide = [c for c in read if c.count(",") >= 5]
+    assert len(wide) == 1 and len(read) == 3
+    line = text.splitlines()
+    at = next(i for i, row in enumerate(line) if wide[0] in row)
+    above, depth = 0, line[at].index("FileScan")
+    for row in reversed(line[:at]):
+        start = len(row) - len(row.lstrip(" :+-"))
+        if start < depth:
+            above, depth = above + ("Exchange hashpartitioning" in row), start
+    assert above == 1
+    assert text.count("PushedFilters: [IsNotNull(agent_id), IsNotNull(interaction_date)]") == 3
 
 
 def test_kpi_reads_only_needed_columns(spark, root):
