@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchboard.llm.store import stored
+from switchboard.llm.store import discard, stored
 
 BLOCK = 8192  # vectors of a block
 QUERY_BLOCK = 1024
@@ -102,6 +102,26 @@ def best_products(q: np.ndarray, q_ids: np.ndarray, floor: np.ndarray, v: np.nda
     return *best, floor
 
 
+def least_length(q: np.ndarray, floor: np.ndarray) -> float:
+    """The length below which no vector reaches the floor of any query (Cauchy-Schwarz), a little less for rounding."""
+    floor = np.maximum(floor, 0)
+    bound = (floor - 1e-6 * (1 + floor)) / np.maximum(np.linalg.norm(q, axis=1), 1e-300)
+    return float(max(bound.min(), 0))
+
+
+def block_pairs(floors: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each query block (``block``, ``reach``) with the vector blocks whose ``longest`` vector reaches it (``v_block``).
+
+    Sorted by length in one list, the vector blocks ahead of a query block are
+    those that it needs; one row stands for thousands of vectors.
+    """
+    lengths = blocks.select(F.lit(0).alias("asks"), "block", F.col("longest").alias("length"))
+    ahead = Window.orderBy(F.desc("length"), "asks", "block").rowsBetween(Window.unboundedPreceding, 0)
+    placed = lengths.union(floors.select(F.lit(1), "block", "reach")).withColumn("no", F.sum(1 - F.col("asks")).over(ahead))
+    needed = placed.where("asks = 1 and no > 0").select("block", F.explode(F.sequence(F.lit(1).cast("long"), "no")).alias("no"))
+    return needed.join(placed.where("asks = 0").select(F.col("block").alias("v_block"), "no"), "no").select("block", "v_block")
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                  vector_col: str = "embedding") -> DataFrame:
     """The k rows of largest inner product with every row that ``is_query`` holds for.
@@ -109,7 +129,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_col: str = "ve
     Returns ``query_id``, ``rank`` from 1, the id column and ``score``; rows of
     the query's own id are no candidates, and ties go to the smaller id. Null
     ids, and vectors that are null or hold null or non-finite numbers, take no
-    part; shorter vectors count as filled up with zeros. Whole numbers give
+    part; shorter vectors count as filled up with zeros. Rows that repeat an id
+    and its vector are candidates each, and queries each. Whole numbers give
     exact scores while they stay below 2 ** 53.
     """
     x = F.col(vector_col)
@@ -123,18 +144,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_col: str = "ve
     depth = max(1, depth or 1)
     rotation = _rotation(valid.select("id", "v"), depth)
 
-    # blocks by descending length: number them by their longest vector
-    by_length = valid.repartitionByRange(max(1, -(-count // BLOCK)), F.desc("length")).sortWithinPartitions(
+    by_length = valid.repartitionByRange(max(1, -(-count // BLOCK)), F.desc("length"), "id").sortWithinPartitions(
         F.desc("length"), "id").select("id", "v")
-    numbered = Window.orderBy(F.desc("longest"), F.xxhash64("ids"))
-    packed = stored(_packed(by_length, depth, BLOCK), "packed")
-    order = packed.select("longest", F.xxhash64("ids").alias("key"), "ids").select(
-        "longest", "key", F.row_number().over(numbered).alias("no"))
-    blocks = stored(packed.withColumn("key", F.xxhash64("ids")).join(order, ["longest", "key"])
-                    .withColumn("block", F.col("no").cast("long")).select(packed.columns), "blocks")
-    asked = stored(_packed(valid.where("asks").select("id", "v"), depth, QUERY_BLOCK)
-                   .withColumn("block", F.monotonically_increasing_id()), "queries")
-
+    blocks, asked = (stored(_packed(rows, depth, size).withColumn("block", F.monotonically_increasing_id()), name)
+                     for rows, size, name in ((by_length, BLOCK, "blocks"),
+                                              (valid.where("asks").select("id", "v"), QUERY_BLOCK, "queries")))
+    discard(valid)
 
     def search(only_floors: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,24 +160,24 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_col: str = "ve
                     q, v = (np.frombuffer(b).reshape(-1, depth) for b in (q, v))
                     rows, cols, scores, floors = best_products(q, q_ids, np.frombuffer(floor), v, v_ids, k, rotation)
                     if only_floors:
-                        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([floors.tobytes()], pa.binary())],
-                                                         ["block", "floor"])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([block]), pa.array([least_length(q, floors)]), pa.array([floors.tobytes()], pa.binary())],
+                            ["block", "reach", "floor"])
                     else:
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.full(len(rows), block)), pa.array(rows), pa.array(q_ids[rows]),
                              pa.array(v_ids[cols]), pa.array(scores)], ["block", "row", "query_id", "id", "score"])
         return run
 
-    them = blocks.select(F.col("block").alias("v_block"), F.col("longest").alias("v_longest"),
-                         F.col("ids").alias("v_ids"), F.col("vectors").alias("v_vectors"))
+    them = blocks.select(F.col("block").alias("v_block"), F.col("ids").alias("v_ids"), F.col("vectors").alias("v_vectors"))
     columns = [*asked.columns, "v_block", "v_ids", "v_vectors"]
-    # the longest vectors give every query a floor to start from; then each pair of blocks is on its own
-    first = asked.withColumn("v_block", F.lit(1).cast("long")).join(
-        F.broadcast(them.where("v_block = 1")), "v_block").select(columns)
-    floors = first.mapInArrow(search(True), "block long, floor binary")
-    ready = stored(asked.drop("floor").join(floors, "block").select(asked.columns), "floors")
-    total = blocks.count()
-    pairs = ready.withColumn("v_block", F.explode(F.sequence(F.lit(1), F.lit(max(1, total))).cast("array<long>"))).join(
+    # the block of the longest vector gives every query a floor to start from, and tells which blocks can reach it
+    longest = blocks.orderBy(F.desc("longest"), "block").select("block").first()
+    start = longest[0] if longest else 0
+    first = asked.withColumn("v_block", F.lit(start).cast("long")).join(
+        F.broadcast(them.where(F.col("v_block") == start)), "v_block").select(columns)
+    floors = stored(first.mapInArrow(search(True), "block long, reach double, floor binary"), "floors")
+    pairs = asked.drop("floor").join(floors, "block").join(block_pairs(floors, blocks), "block").join(
         them, "v_block").select(columns)
     found = pairs.mapInArrow(search(False), "block long, row long, query_id long, id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(
