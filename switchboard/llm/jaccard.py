@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.components import components
 from switchboard.llm.filters import key_filter, may_hold
-from switchboard.llm.store import stored
+from switchboard.llm.store import discard, stored
 from switchboard.llm.words import mixed, text_blocks, words_of
 
 WORDS, PERCENT = 5, 75
@@ -191,7 +191,9 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep)) for k in (0, 1)], ["a", "b"])
 
     likely = stored(_attached(pairs, sets, ["n", "first_2", "first_3"]).mapInArrow(sifted, "a long, b long"), "likely")
-    return _attached(likely, sets, ["tokens"]).mapInArrow(compare, "a long, b long")
+    links = stored(_attached(likely, sets, ["tokens"]).mapInArrow(compare, "a long, b long"), "links")
+    discard(likely)
+    return links
 
 
 def _across(shared: DataFrame, percent: int, closest: bool) -> DataFrame:
@@ -260,9 +262,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = stored(first.withColumn("low", F.min("key").over(by_token)).withColumn("high", F.max("key").over(by_token))
                     .withColumn("held", F.count("*").over(by_token)).where("low < high").drop("low", "high").dropDuplicates(["token", "key"]), "shared")
 
-    def keys_of(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-
     def grouped(roots: DataFrame, least: int) -> DataFrame:
         """Rows of the tokens of ``least`` sets or more that are still in several groups, with bitmaps."""
         known = shared.where(F.col("held") >= least).join(roots, F.col("key") == F.col("node"), "left").withColumn(
@@ -281,25 +280,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return near.where((100 + percent) * possible >= percent * (F.col("n") + F.col("other_n"))).select(
             F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct()
 
-    tried = sets = links = roots = None
+    tried = links = roots = None
+    used = [shared, described]
     for step in ("chains", "closest", "full lists"):
         if step == "chains":
             pairs = chained()
         else:
             pairs = _across(grouped(roots, CROWDED if step == "closest" else 2), percent, step == "closest").join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
+        used.append(pairs)
         if tried is not None and pairs.isEmpty():
             continue
-        new = keys_of(pairs) if sets is None else keys_of(pairs).join(sets, "key", "left_anti")
-        new = stored(new, "keys")
-        found = stored(_sets(texts.select("text"), new, words, percent), "sets")
-        sets = found if sets is None else sets.union(found)
-        linked = stored(_links(pairs, sets, percent), "links")
+        keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "keys")
+        sets = stored(_sets(texts.select("text"), keys, words, percent), "sets")
+        linked = _links(pairs, sets, percent)
+        discard(keys, sets)
         tried, links = (pairs, linked) if tried is None else (tried.union(pairs), links.union(linked))
         roots = components(links)
+        used += [linked, roots]
 
     labelled = stored(rows.join(roots, F.col("key") == F.col("node"), "left").select(
         "id", "n", F.coalesce("root", "key").alias("root")), "labelled")
+    discard(*used)
     least = labelled.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return labelled.join(least, "root", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
