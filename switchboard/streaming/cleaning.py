@@ -48,8 +48,11 @@ def latest_interactions(spark: SparkSession, state: str) -> DataFrame:
     v = _versions(spark, state)
     if v is None:
         return spark.createDataFrame([], CLEAN_INTERACTION)
-    newest = v.groupBy("__base").agg(F.max("__epoch").alias("__epoch"))
-    return v.join(newest, ["__base", "__epoch"]).select(*CLEAN_INTERACTION.fieldNames())
+    # ids of a single version, nearly all as a rule, need no lookup
+    newest = v.groupBy("__base").agg(F.max("__epoch").alias("__newest"), F.min("__epoch").alias("__oldest")) \
+              .where("__oldest < __newest").drop("__oldest")
+    return v.join(newest, "__base", "left").where(F.coalesce("__newest", "__epoch") == F.col("__epoch")) \
+            .select(*CLEAN_INTERACTION.fieldNames())
 
 
 def _monthly_delta(rows: DataFrame, sign: int) -> DataFrame:
@@ -70,10 +73,12 @@ def process_interaction_batch(batch: DataFrame, epoch: int, state: str,
     """Fold one micro-batch of raw interactions into the stored state."""
     spark = batch.sparkSession
     kept = required_interactions(conform(batch, RAW_INTERACTION))
-    kept.withColumn("__epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{state}/log/__epoch={epoch}")
-    log = spark.read.parquet(f"{state}/log").where(F.col("__epoch") <= epoch)
-    touched = kept.select("interaction_id").distinct()
-    rows = log.join(touched, "interaction_id", "left_semi").drop("__epoch")
+    kept.write.mode("overwrite").parquet(f"{state}/log/__epoch={epoch}")
+    added = spark.read.schema(RAW_INTERACTION).parquet(f"{state}/log/__epoch={epoch}")
+    touched = added.select("interaction_id").distinct()
+    # only earlier rows must be searched for the ids of this batch
+    before = spark.read.parquet(f"{state}/log").where(F.col("__epoch") < epoch).drop("__epoch")
+    rows = added.unionByName(before.join(touched, "interaction_id", "left_semi")) if epoch else added
     ranked = dedup_suffix(rows.withColumn("__base", F.col("interaction_id")), "interaction_id", "handle_time_seconds")
     clean = interaction_columns(ranked, seed, mgr_default, carry=["__base"])
     old = _versions(spark, state)

@@ -1,7 +1,8 @@
 """Streaming jobs over a folder of raw tables: run to completion, return the result.
 
-The raw table file is read as a file stream (``maxFilesPerTrigger`` splits a
-folder of files into micro-batches).  Progress and state live under the
+The raw table file is read as a file stream.  All files that have arrived are
+taken together, up to ``BATCH_BYTES`` in one micro-batch, because each
+micro-batch looks through the stored state once.  Progress and state live under the
 session's shared work folder, so a stopped job restarted on the same
 folders resumes where it stopped.
 """
@@ -19,18 +20,24 @@ from switchboard.sources.io import conform
 from switchboard.streaming import cleaning as sc
 
 
-def raw_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream of one raw table: the file, or all part files of the folder, ``<table>*.parquet`` in ``folder``."""
+BATCH_BYTES = 8 << 30  # of raw files in one micro-batch; a stopped run repeats at most so much
+
+
+def raw_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A file stream of one raw table: the file, or all part files of the folder, ``<table>*.parquet`` in ``folder``.
+
+    A micro-batch takes ``files_per_batch`` files or, with None, files of ``BATCH_BYTES`` together.
+    """
     schema = {"interaction": RAW_INTERACTION, "survey_report": RAW_SURVEY}[table]
-    return conform(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                   .parquet(f"{folder}/{table}*.parquet"), schema)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return conform(spark.readStream.schema(schema).option(*limit).parquet(f"{folder}/{table}*.parquet"), schema)
 
 
 def stream_clean_interactions(spark: SparkSession, base: str, seed: int = rules.DEFAULT_SEED,
                               state: str | None = None) -> DataFrame:
     """Clean raw interactions as a stream; return the final clean table."""
     root = state or work_path(spark, "stream_interactions")
-    sc.run_interaction_stream(raw_stream(spark, base, "interaction"), f"{root}/state", f"{root}/checkpoint", seed)
+    sc.run_interaction_stream(raw_stream(spark, base, "interaction", None), f"{root}/state", f"{root}/checkpoint", seed)
     return sc.latest_interactions(spark, f"{root}/state")
 
 
