@@ -56,5 +56,5 @@ def stream_clean_surveys(spark: SparkSession, base: str, seed: int = rules.DEFAU
     # written once, so that no micro-batch cleans the interactions again
     clean_interactions(read_raw(spark, base, "interaction"), seed).write.mode("overwrite").parquet(f"{root}/contacts")
     ci = spark.read.parquet(f"{root}/contacts")
-    sc.run_survey_stream(raw_stream(spark, base, "survey_report"), ci, f"{root}/out", f"{root}/checkpoint", seed)
+    sc.run_survey_stream(raw_stream(spark, base, "survey_report", None), ci, f"{root}/out", f"{root}/checkpoint", seed)
     return sc.read_survey_output(spark, f"{root}/out")
