@@ -2,11 +2,12 @@
 
 The copies of every id are ranked once, over all kept rows.  The ranked rows are
 staged, partitioned by a batch number taken from a hash of id and rank, so an id
-with more copies than a batch holds spreads over several.  Each batch then reads only its own
-staged partition, is cleaned, written to its own partition of the typed
-table (overwriting, so a batch re-run after a crash never doubles rows), and
-recorded in a commit log.  A restart skips committed batches.  Missing dates
-are filled once every batch is in.
+with more copies than a batch holds spreads over several.  As many batches as the
+cluster can work on go side by side: they read only their own staged partitions,
+are cleaned, written each to its own partition of the typed table (overwriting,
+so a batch re-run after a crash never doubles rows), and recorded in a commit
+log.  A restart skips committed batches.  Missing dates are filled once every
+batch is in.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ class Stopped(RuntimeError):
     """Raised when a run is told to stop after a number of batches."""
 
 
+BATCHES_PER_CORE = 4  # written by one job; a stopped run repeats at most these
 PLAN, COMMIT = "batches int, batch_rows int", "batch int, rows long"
 
 
@@ -86,21 +88,20 @@ def clean_interactions_in_batches(raw: DataFrame, base: str, batch_rows: int = 2
         spark.createDataFrame([(nb, batch_rows)], PLAN) \
              .coalesce(1).write.mode("overwrite").json(f"{base}/plan")
     done = committed(spark, base)
-    staged_all = spark.read.parquet(f"{base}/staged")
-    new = 0
-    for b in range(nb):
-        if b in done:
-            continue
-        part = staged_all.where(F.col("batch") == b).drop("batch")
-        cleaned = interaction_columns(part, seed, mgr_default, fill_dates=False)
-        path = f"{base}/table/batch={b}"
-        cleaned.write.mode("overwrite").parquet(path)
-        rows = spark.read.parquet(path).count()
-        spark.createDataFrame([(b, rows)], COMMIT).coalesce(1) \
+    left = [b for b in range(nb) if b not in done]
+    now = left if stop_after is None else left[:stop_after]
+    staged = spark.read.parquet(f"{base}/staged")
+    together = BATCHES_PER_CORE * spark.sparkContext.defaultParallelism
+    for i in range(0, len(now), together):
+        group = now[i:i + together]
+        part = staged.where(F.col("batch").isin(group))
+        interaction_columns(part, seed, mgr_default, fill_dates=False, carry=["batch"]).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{base}/table")
+        rows = dict(spark.read.parquet(f"{base}/table").where(F.col("batch").isin(group)).groupBy("batch").count().collect())
+        spark.createDataFrame([(b, rows.get(b, 0)) for b in group], COMMIT).coalesce(1) \
              .write.mode("append").json(f"{base}/commits")
-        new += 1
-        if stop_after is not None and new >= stop_after and len(done) + new < nb:
-            raise Stopped(f"stopped after {new} batches")
+    if len(now) < len(left):
+        raise Stopped(f"stopped after {len(now)} batches")
     table = spark.read.parquet(f"{base}/table")
     filled = table.withColumn("interaction_date", impute_date(
         F.col("interaction_date"), rules.FILL_START, rules.INTERACTION_FILL_DAYS, seed, "interaction_date",

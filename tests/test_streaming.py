@@ -101,3 +101,22 @@ def test_stream_resumes_from_its_state_folder(spark, root):
         got = jobs.stream_clean_interactions(spark, base, state=state)
     want = cleaning.clean_interactions(read_raw(spark, base, "interaction"))
     assert diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
+def test_files_that_have_arrived_are_taken_together(spark, root):
+    base = tempfile.mkdtemp(prefix="arrived-", dir=spark.conf.get("spark.checkpoint.dir"))
+    for table in ("interaction", "survey_report"):
+        spark.read.parquet(f"{root}/sf0.001/{table}.parquet").repartition(5).write.parquet(f"{base}/{table}.parquet")
+    for job in (jobs.stream_clean_interactions, jobs.stream_monthly_interactions, jobs.stream_clean_surveys):
+        state = tempfile.mkdtemp(prefix="state-", dir=spark.conf.get("spark.checkpoint.dir"))
+        assert job(spark, base, state=state).count() > 0
+        assert [f for f in os.listdir(f"{state}/checkpoint/offsets") if not f.startswith(".")] == ["0"]
+
+
+def test_batches_are_committed_side_by_side(spark, root):
+    raw = read_raw(spark, f"{root}/sf0.001", "interaction")
+    work = tempfile.mkdtemp(prefix="batches-", dir=spark.conf.get("spark.checkpoint.dir"))
+    resumable.clean_interactions_in_batches(raw, work, batch_rows=200)
+    assert len(resumable.committed(spark, work)) > 4
+    assert len([f for f in os.listdir(f"{work}/commits") if f.startswith("part-")]) == 1
+    assert resumable.commit_log_matches(spark, work)
