@@ -90,3 +90,12 @@ def test_table_scan_of_a_database_in_parts(spark):
     io.jdbc_write(spark.range(100).withColumnRenamed("id", "no"), url, "numbers", props)
     back = io.table_scan(spark, "numbers", url, props, "no", (0, 100), 4)
     assert back.count() == 100 and back.rdd.getNumPartitions() == 4
+
+
+def test_contents_tell_tables_apart(spark):
+    def of(*rows):
+        return publish.contents(spark.createDataFrame(rows, "a string, b string"))
+
+    assert of(("x", None), ("y", "z")) == of(("y", "z"), ("x", None))
+    others = [of(("x", None)), of((None, "x")), of(("x", "")), of(("x", None), ("x", None)), of()]
+    assert len(set(others)) == len(others)
