@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from switchboard import jobs
 from switchboard.plans import cleaning, publish
 from switchboard.schemas import CLEAN_INTERACTION, RAW_PERFORMANCE
 from switchboard.session import work_path
@@ -99,3 +100,15 @@ def test_contents_tell_tables_apart(spark):
     assert of(("x", None), ("y", "z")) == of(("y", "z"), ("x", None))
     others = [of(("x", None)), of((None, "x")), of(("x", "")), of(("x", None), ("x", None)), of()]
     assert len(set(others)) == len(others)
+
+
+def test_final_tables_are_made_from_stored_clean_tables(spark, root, monkeypatch):
+    made = {}
+
+    def publish_only(tables, base):
+        made.update(tables)
+        return tables["interaction_final"]
+
+    monkeypatch.setattr(jobs.publish, "publish_final_tables", publish_only)
+    jobs.publish_final_tables(spark, f"{root}/sf0.001")
+    assert len(made) == 4 and not any("sf0.001" in f for df in made.values() for f in df.inputFiles())
