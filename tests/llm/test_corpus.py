@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -222,6 +223,19 @@ def test_language_and_toxicity_hold_on_unseen_documents(spark, root):
     assert scored.where("predicted = toxic").count() >= 0.93 * scored.count()
 
 
+def test_every_labelled_document_teaches_toxicity(spark):
+    # texts and labels made up for the test: each text has a word of its own
+    rows = [(i, f"plain words {'rude' if i % 2 else 'kind'} own{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}",
+             "en", i % 2) for i in range(1800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = train_toxicity(docs, docs.select("doc_id", "toxic"))
+    taught = [r[1].encode() for r in rows if zlib.crc32(str(r[0]).encode()) % 5]
+    for text in taught:
+        buckets, _ = model.buckets(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        assert model.tongue[buckets[0][-1], 0] > model.tongue.min()  # the least stands for words never seen
+    assert score_toxicity(docs, model).join(docs, "doc_id").where("predicted <> toxic").count() == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for found in (near_duplicates(none), remove_repeats(none), repeated_stretches(none), mix_sources(none),
