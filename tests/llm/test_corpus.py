@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import in_pieces, mixed_sources
 from switchboard.llm.fingerprints import edited_neighbours
-from switchboard.llm.jaccard import near_duplicates
+from switchboard.llm.jaccard import bits_apart, meetings, near_duplicates, wide_bitmap
 from switchboard.llm.language import identify_language, train_models
 from switchboard.llm.mixing import mix_sources, source_targets, split_quotas
 from switchboard.llm.phrases import remove_repeats
@@ -72,6 +72,25 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("sets", [2, 40])
+def test_sets_that_share_many_tokens_meet_once(sets):
+    # every set has the same 20 first tokens, and bitmaps that allow every pair
+    token, key = (x.ravel() for x in np.meshgrid(np.arange(20) + 100, np.arange(sets), indexing="ij"))
+    before = np.where(token > 100, token - 1, key)
+    rows = [token, key, np.full(len(key), 80), token - 100, before, key, np.zeros((len(key), 8), np.uint64)]
+    met = collections.Counter((min(p), max(p)) for x, y in meetings(rows) for p in zip(x.tolist(), y.tolist()))
+    assert met == {(a, b): 1 for b in range(sets) for a in range(b)}
+
+
+def test_wide_bitmaps_tell_long_sets_apart():
+    rng = np.random.default_rng(5)
+    tokens = np.unique(rng.integers(0, 1 << 63, 9000).astype(np.uint64))
+    for x, y in ((tokens[:4000], tokens[2000:6000]), (tokens[:4000], tokens[1000:6200]), (tokens[:4000], tokens[100:4100])):
+        differ = len(np.setxor1d(x, y))
+        apart = bits_apart(*(np.frombuffer(wide_bitmap(s), np.uint8) for s in (x, y)))
+        assert 0.6 * differ < apart <= differ
+
+
 def windows(rows, n):
     return collections.Counter(tuple(w[k:k + n]) for w in (split(r[1]) for r in rows) for k in range(len(w) - n + 1))
 
