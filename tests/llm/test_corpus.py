@@ -255,6 +255,16 @@ def test_every_labelled_document_teaches_toxicity(spark):
     assert score_toxicity(docs, model).join(docs, "doc_id").where("predicted <> toxic").count() == 0
 
 
+def test_training_leaves_no_copy_of_the_texts(spark):
+    # texts and labels made up for the test
+    docs = spark.createDataFrame([(i, f"plain {'rude' if i % 2 else 'kind'}", "en", i % 2) for i in range(40)],
+                                 "doc_id long, text string, lang string, toxic int")
+    work = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(work))
+    train_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert set(os.listdir(work)) == before
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for found in (near_duplicates(none), remove_repeats(none), repeated_stretches(none), mix_sources(none),
